@@ -1,9 +1,12 @@
-"""Column expressions that read JSON payloads through Spark's VARIANT type.
-
-A payload is parsed once with ``try_parse_json`` (null for malformed text);
-fields are then looked up by path and their JSON type is checked with
-``schema_of_variant``, so a number is never mistaken for a string.  All of it
-runs in the JVM inside whole-stage code generation.
+"""Column expressions that read JSON payloads with exact JSON types.
+
+A payload is parsed once with ``from_json`` into a struct whose fields are
+typed ``VARIANT``: the parser streams over the text, skips fields nobody asked
+for (such as multi-KB referrers) and keeps each wanted field's JSON type.
+Malformed text lands in a corrupt-record column.  Each field is then rendered
+back to compact JSON text with ``to_json``, and type checks become cheap tests
+on that text: a JSON string starts with a quote, a number with a digit or a
+minus sign.  All of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -11,87 +14,80 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Type names that schema_of_variant reports for JSON numbers without a fraction.
-_INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-# ...and for any JSON number.
-_NUMBER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
+CORRUPT = "_corrupt"
 
 # Epoch milliseconds that fit a Spark timestamp (microseconds in a long).
 MAX_EPOCH_MS = 9_000_000_000_000_000
 
 
-def parse(payload: str) -> Column:
-    """Parse a JSON text column into a VARIANT; null when it is not valid JSON."""
-    return F.expr(f"try_parse_json({payload})")
-
-
-def type_of(variant: str, path: str | None = None) -> Column:
-    """The JSON type of a value (or of the value at ``path``), as reported by Spark."""
-    target = variant if path is None else f"variant_get({variant}, '{path}')"
-    return F.expr(f"schema_of_variant({target})")
-
+def parse_fields(payload: str, fields: list[str]) -> Column:
+    """Struct of the top-level ``fields`` of a JSON object, each as a VARIANT.
 
-def is_object(variant: str) -> Column:
-    return F.coalesce(type_of(variant).startswith("OBJECT<") | (type_of(variant) == "OBJECT<>"),
-                      F.lit(False))
+    The struct is null for null or empty text; its ``_corrupt`` field holds
+    the text when it is not a single well-formed JSON object.
+    """
+    schema = ", ".join([f"`{f}` variant" for f in fields] + [f"{CORRUPT} string"])
+    return F.from_json(F.col(payload), schema,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_string(variant: str, path: str) -> Column:
-    return F.coalesce(type_of(variant, path) == "STRING", F.lit(False))
+def is_object(parsed: Column, payload: str) -> Column:
+    """The payload parsed as one JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull()
+                      & F.ltrim(F.col(payload)).startswith("{"), F.lit(False))
 
 
-def _sql_is_integer(type_sql: str) -> str:
-    return (f"({type_sql} IN {_INTEGER_TYPES} OR "
-            f"coalesce({type_sql} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$', false))")
+def text(v: Column, path: str | None = None) -> Column:
+    """Compact JSON text of a VARIANT (or of the value at ``path`` inside it); null when absent."""
+    target = v if path is None else F.variant_get(v, path, "variant")
+    return F.to_json(target)
 
 
-def _sql_is_number(type_sql: str) -> str:
-    return f"({type_sql} IN {_NUMBER_TYPES} OR coalesce({type_sql} LIKE 'DECIMAL(%', false))"
+def is_string(t: Column) -> Column:
+    return F.coalesce(t.startswith('"'), F.lit(False))
 
 
-def is_integer(variant: str, path: str) -> Column:
-    """True when the value at ``path`` is a JSON number without a fraction."""
-    t = f"schema_of_variant(variant_get({variant}, '{path}'))"
-    return F.coalesce(F.expr(_sql_is_integer(t)), F.lit(False))
+def is_integer(t: Column) -> Column:
+    return F.coalesce(t.rlike("^-?[0-9]+$"), F.lit(False))
 
 
-def is_number(variant: str, path: str) -> Column:
-    t = f"schema_of_variant(variant_get({variant}, '{path}'))"
-    return F.coalesce(F.expr(_sql_is_number(t)), F.lit(False))
+def is_number(t: Column) -> Column:
+    return F.coalesce(t.rlike("^-?[0-9]"), F.lit(False))
 
 
-def get(variant: str, path: str, sql_type: str) -> Column:
-    """Value at ``path`` cast to ``sql_type``; null when absent or not castable."""
-    return F.expr(f"try_variant_get({variant}, '{path}', '{sql_type}')")
+def string_value(v: Column) -> Column:
+    """The string held by a VARIANT that is a JSON string (null otherwise)."""
+    return F.try_variant_get(v, "$", "string")
 
 
-def number(variant: str, path: str, sql_type: str) -> Column:
-    """Value at ``path`` when it is a JSON number, cast to ``sql_type``; else null."""
-    return F.when(is_number(variant, path), get(variant, path, sql_type))
+def number_value(t: Column, sql_type: str) -> Column:
+    """The number whose JSON text is ``t`` cast to ``sql_type``; null when not a number."""
+    return F.when(is_number(t), t.try_cast(sql_type))
 
 
-def integer_or_digits(variant: str, path: str, signed: bool = False) -> Column:
-    """A long from a JSON integer or a string of decimal digits; null otherwise."""
-    pattern = "^-?[0-9]+$" if signed else "^[0-9]+$"
-    text = get(variant, path, "string")
-    return (F.when(is_integer(variant, path), get(variant, path, "bigint"))
-            .when(is_string(variant, path) & text.rlike(pattern), text.try_cast("bigint")))
+def integer_or_digits(t: Column, signed: bool = False) -> Column:
+    """A long from JSON text holding an integer or a string of decimal digits; else null."""
+    quoted = '^"-?[0-9]+"$' if signed else '^"[0-9]+"$'
+    return (F.when(is_integer(t), t.try_cast("bigint"))
+            .when(F.coalesce(t.rlike(quoted), F.lit(False)),
+                  F.regexp_replace(t, '"', "").try_cast("bigint")))
 
 
-def numeric_map(variant: str, path: str) -> Column:
-    """Entries of the object at ``path`` whose values are JSON numbers, as doubles."""
-    m = f"try_variant_get({variant}, '{path}', 'map<string,variant>')"
-    return F.expr(
-        f"transform_values(map_filter(coalesce({m}, cast(map() as map<string,variant>)), "
-        f"(k, x) -> {_sql_is_number('schema_of_variant(x)')}), (k, x) -> cast(x as double))")
+def numeric_map(v: Column) -> Column:
+    """Entries of a JSON object whose values are numbers, as doubles (empty when not an object)."""
+    m = F.coalesce(F.try_variant_get(v, "$", "map<string,variant>"),
+                   F.create_map().cast("map<string,variant>"))
+    return F.transform_values(
+        F.map_filter(m, lambda k, x: is_number(F.to_json(x))),
+        lambda k, x: F.to_json(x).try_cast("double"))
 
 
-def string_map(variant: str, path: str) -> Column:
-    """Entries of the object at ``path`` whose values are JSON strings."""
-    m = f"try_variant_get({variant}, '{path}', 'map<string,variant>')"
-    return F.expr(
-        f"transform_values(map_filter(coalesce({m}, cast(map() as map<string,variant>)), "
-        f"(k, x) -> schema_of_variant(x) = 'STRING'), (k, x) -> cast(x as string))")
+def string_map(v: Column) -> Column:
+    """Entries of a JSON object whose values are strings (empty when not an object)."""
+    m = F.coalesce(F.try_variant_get(v, "$", "map<string,variant>"),
+                   F.create_map().cast("map<string,variant>"))
+    return F.transform_values(F.map_filter(m, lambda k, x: is_string(F.to_json(x))),
+                              lambda k, x: F.try_variant_get(x, "$", "string"))
 
 
 def millis_to_ts(ms: Column) -> Column:

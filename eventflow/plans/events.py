@@ -16,9 +16,11 @@ from eventflow.operators.lateness import with_watermark
 from eventflow.operators.paths import annotate_paths, summarize_paths, type_counts
 from eventflow.operators.ranking import top_n
 from eventflow.operators.windows import session_agg, window_agg
+from eventflow.session import scratch_path
 from eventflow.sources import codecs
 from eventflow.sources.codecs import DEFAULT_CONFIG, EVENT_TYPES, PURCHASE
 from eventflow.sources.tables import RECORD_KEY, TOPIC_ORDER, dedupe_records, read_table
+from eventflow.sources.upsert import UpsertTable
 
 USER = ["user_id", "channel"]
 # Width of the time blocks that split one user's history for ordered scans.
@@ -360,3 +362,22 @@ def latest_configs(cfg: DataFrame) -> DataFrame:
             .select("channel", "_l.register_date", "_l.history_purchase_times",
                     "_l.max_purchase_path_length", F.col("_l.ingest_ts").alias("updated_at"),
                     F.col("_l.kafka_offset").alias("updated_offset")))
+
+
+def merge_configs(table: UpsertTable, cfg: DataFrame) -> None:
+    """Merge valid config messages into the current-config table keyed by channel."""
+    table.apply(cfg.select("channel", "register_date", "history_purchase_times",
+                           "max_purchase_path_length", F.col("ingest_ts").alias("updated_at"),
+                           F.col("kafka_offset").alias("updated_offset")))
+
+
+def config_table(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, ["channel"], ["updated_at", "updated_offset"])
+
+
+def upsert_channel_configs(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Current config per channel after merging every config message; replays change nothing."""
+    table = config_table(spark, path or scratch_path(spark, "channel-configs"))
+    merge_configs(table, configs(spark, base))
+    return table.read().select("channel", "register_date", "history_purchase_times",
+                               "max_purchase_path_length", "updated_at")

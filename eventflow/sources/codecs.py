@@ -38,52 +38,69 @@ def user_event_fields(records: DataFrame) -> DataFrame:
 
     Checks, first failure wins: null payload, not a JSON object, userId not a
     string, channel not a string, eventType not one of :data:`EVENT_TYPES`,
-    eventTime neither a JSON integer nor a string of decimal digits.
+    eventTime neither a JSON integer nor a string of decimal digits.  The
+    JSON text of each field is computed once, below the filter on ``reason``.
     """
-    parsed = records.withColumn(_V, J.parse("payload"))
-    event_ms = J.integer_or_digits(_V, "$.eventTime")
-    event_time = J.millis_to_ts(event_ms)
-    event_type = J.get(_V, "$.eventType", "string")
+    j = J.parse_fields("payload", ["userId", "channel", "eventType", "eventTime", "data"])
+    parsed = records.withColumn(_V, j)
+    v = F.col(_V)
+    texts = parsed.select(
+        *records.columns, v.alias(_V), J.is_object(v, "payload").alias("_obj"),
+        J.text(v["userId"]).alias("_uid"), J.text(v["channel"]).alias("_ch"),
+        J.text(v["eventType"]).alias("_et"), J.text(v["eventTime"]).alias("_tm"),
+        J.text(v["data"], "$.productId").alias("_pid"), J.text(v["data"], "$.price").alias("_pr"),
+        J.text(v["data"], "$.amount").alias("_am"))
+    event_time = J.millis_to_ts(J.integer_or_digits(F.col("_tm")))
+    quoted_types = [f'"{t}"' for t in EVENT_TYPES]
     reason = _first_failure([
         ("null_payload", F.col("payload").isNull()),
-        ("bad_json", ~J.is_object(_V)),
-        ("bad_user", ~J.is_string(_V, "$.userId")),
-        ("bad_channel", ~J.is_string(_V, "$.channel")),
-        ("bad_type", ~F.coalesce(J.is_string(_V, "$.eventType") & event_type.isin(*EVENT_TYPES),
-                                 F.lit(False))),
+        ("bad_json", ~F.col("_obj")),
+        ("bad_user", ~J.is_string(F.col("_uid"))),
+        ("bad_channel", ~J.is_string(F.col("_ch"))),
+        ("bad_type", ~F.coalesce(F.col("_et").isin(*quoted_types), F.lit(False))),
         ("bad_time", event_time.isNull()),
     ])
-    return (parsed
+    return (texts
             .withColumn("reason", reason)
-            .withColumn("user_id", J.get(_V, "$.userId", "string"))
-            .withColumn("channel", J.get(_V, "$.channel", "string"))
-            .withColumn("event_type", event_type)
+            .withColumn("user_id", J.string_value(v["userId"]))
+            .withColumn("channel", J.string_value(v["channel"]))
+            .withColumn("event_type", J.string_value(v["eventType"]))
             .withColumn("event_time", event_time)
-            .withColumn("product_id", J.number(_V, "$.data.productId", "int"))
-            .withColumn("price", J.number(_V, "$.data.price", "double"))
-            .withColumn("amount", J.number(_V, "$.data.amount", "int"))
-            .drop(_V))
+            .withColumn("product_id", J.number_value(F.col("_pid"), "int"))
+            .withColumn("price", J.number_value(F.col("_pr"), "double"))
+            .withColumn("amount", J.number_value(F.col("_am"), "int"))
+            .drop(_V, "_obj", "_uid", "_ch", "_et", "_tm", "_pid", "_pr", "_am"))
 
 
 USER_EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "ingest_ts", "user_id", "channel",
                       "event_type", "event_time", "product_id", "price", "amount"]
 
 
+def _events_with_reason(records: DataFrame, dedupe: bool) -> DataFrame:
+    f = user_event_fields(records)
+    typed = f.select("kafka_partition", "kafka_offset", "ingest_ts", "reason",
+                     F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+                     *USER_EVENT_COLUMNS[3:])
+    # The reason filter is applied after the de-duplicating aggregate: above it,
+    # Catalyst cannot push the filter down and re-evaluate every field expression.
+    return dedupe_records(typed) if dedupe else typed
+
+
 def decode_user_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed, valid user events: one row per distinct topic position.
 
     Parsing and projection happen before the de-duplicating shuffle, so only
-    typed columns (not multi-KB payloads) cross the network.
+    typed columns cross the network (payloads only for the few invalid records).
     """
-    typed = user_event_fields(records).where(F.col("reason").isNull()).select(*USER_EVENT_COLUMNS)
-    return dedupe_records(typed) if dedupe else typed
+    t = _events_with_reason(records, dedupe)
+    return t.where(F.col("reason").isNull()).select(*USER_EVENT_COLUMNS)
 
 
 def rejected_user_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """The quarantine: records failing validation, with the first failed check."""
-    bad = (user_event_fields(records).where(F.col("reason").isNotNull())
-           .select("kafka_partition", "kafka_offset", "ingest_ts", "reason", "payload"))
-    return dedupe_records(bad) if dedupe else bad
+    t = _events_with_reason(records, dedupe)
+    return (t.where(F.col("reason").isNotNull())
+            .select("kafka_partition", "kafka_offset", "ingest_ts", "reason", "payload"))
 
 
 def config_fields(records: DataFrame) -> DataFrame:
@@ -93,21 +110,24 @@ def config_fields(records: DataFrame) -> DataFrame:
     integers, as JSON numbers or as strings of an optional minus sign and digits.
     registerDate becomes a date only in the form yyyy-MM-dd; it never decides validity.
     """
-    parsed = records.withColumn(_V, J.parse("payload"))
-    history = J.integer_or_digits(_V, "$.historyPurchaseTimes", signed=True).try_cast("int")
-    limit = J.integer_or_digits(_V, "$.maxPurchasePathLength", signed=True).try_cast("int")
-    date_text = F.when(J.is_string(_V, "$.registerDate"), J.get(_V, "$.registerDate", "string"))
+    j = J.parse_fields("payload", ["channel", "registerDate", "historyPurchaseTimes",
+                                   "maxPurchasePathLength"])
+    parsed = records.withColumn(_V, j)
+    v = F.col(_V)
+    history = J.integer_or_digits(J.text(v["historyPurchaseTimes"]), signed=True).try_cast("int")
+    limit = J.integer_or_digits(J.text(v["maxPurchasePathLength"]), signed=True).try_cast("int")
+    date_text = F.when(J.is_string(J.text(v["registerDate"])), J.string_value(v["registerDate"]))
     register_date = F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                            F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd")).cast("date"))
-    valid = (J.is_object(_V) & J.is_string(_V, "$.channel")
+    valid = (J.is_object(v, "payload") & J.is_string(J.text(v["channel"]))
              & history.isNotNull() & limit.isNotNull())
     valid = F.coalesce(valid, F.lit(False))
     return (parsed
             .withColumn("valid", valid)
-            .withColumn("channel", F.when(valid, J.get(_V, "$.channel", "string")))
-            .withColumn("register_date", F.when(valid, register_date))
-            .withColumn("history_purchase_times", F.when(valid, history))
-            .withColumn("max_purchase_path_length", F.when(valid, limit))
+            .withColumn("channel", F.when(F.col("valid"), J.string_value(v["channel"])))
+            .withColumn("register_date", F.when(F.col("valid"), register_date))
+            .withColumn("history_purchase_times", F.when(F.col("valid"), history))
+            .withColumn("max_purchase_path_length", F.when(F.col("valid"), limit))
             .drop(_V))
 
 
@@ -132,17 +152,20 @@ def metric_fields(records: DataFrame) -> DataFrame:
     epoch milliseconds.  ``fields`` keeps numeric entries as doubles, ``tags``
     keeps string entries; host_ip and cluster repeat those tags.
     """
-    parsed = records.withColumn(_V, J.parse("payload"))
-    ts = J.millis_to_ts(F.when(J.is_integer(_V, "$.timeStamp"), J.get(_V, "$.timeStamp", "bigint")))
-    valid = F.coalesce(J.is_object(_V) & J.is_string(_V, "$.name") & ts.isNotNull(), F.lit(False))
-    tags = J.string_map(_V, "$.tags")
-    return (parsed
-            .withColumn("valid", valid)
-            .withColumn("name", F.when(valid, J.get(_V, "$.name", "string")))
-            .withColumn("ts", F.when(valid, ts))
-            .withColumn("fields", F.when(valid, J.numeric_map(_V, "$.fields")))
-            .withColumn("tags", F.when(valid, tags))
-            .withColumn("host_ip", F.try_element_at("tags", F.lit("host_ip")))
+    j = J.parse_fields("payload", ["name", "timeStamp", "fields", "tags"])
+    parsed = records.withColumn(_V, j)
+    v = F.col(_V)
+    ts_text = J.text(v["timeStamp"])
+    ts = J.millis_to_ts(F.when(J.is_integer(ts_text), ts_text.try_cast("bigint")))
+    valid = F.coalesce(J.is_object(v, "payload") & J.is_string(J.text(v["name"])) & ts.isNotNull(),
+                       F.lit(False))
+    out = (parsed
+           .withColumn("valid", valid)
+           .withColumn("name", F.when(F.col("valid"), J.string_value(v["name"])))
+           .withColumn("ts", F.when(F.col("valid"), ts))
+           .withColumn("fields", F.when(F.col("valid"), J.numeric_map(v["fields"])))
+           .withColumn("tags", F.when(F.col("valid"), J.string_map(v["tags"]))))
+    return (out.withColumn("host_ip", F.try_element_at("tags", F.lit("host_ip")))
             .withColumn("cluster", F.try_element_at("tags", F.lit("cluster")))
             .drop(_V))
 

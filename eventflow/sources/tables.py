@@ -92,9 +92,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one landed table with its explicit schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one landed table with its explicit schema (no inference).
+
+    With ``spread``, a table stored in fewer splits than the session can run
+    at once (for example one large row group) is dealt round-robin over that
+    many partitions, so per-row work such as JSON parsing runs in parallel.
+    Tables already split finer are returned as scanned, with no shuffle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Repartition round-robin when the input has fewer partitions than available cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,

@@ -31,8 +31,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     s = builder.getOrCreate()
-    if not (s.conf.get("spark.checkpoint.dir", None)):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventflow-ckpt-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventflow-ckpt-"))
     apply_settings(s)
     s.sparkContext.setLogLevel("ERROR")
     yield s
