@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventflow.plans.events import revenue_by_window
+from eventflow.operators.joins import allowlist_filter
+from eventflow.operators.ranking import windowed_top_n
+from eventflow.plans.events import USER, encode_results, report_long_paths, revenue_by_window
+from eventflow.plans.text import tokenize
 from eventflow.session import scratch_path
 from eventflow.sources import codecs
 from eventflow.sources.kv import TableStore, latest_writes, version_of
-from eventflow.sources.tables import RECORD_KEY, read_table
+from eventflow.sources.codecs import EVENT_TYPES, PURCHASE
+from eventflow.sources.tables import RECORD_KEY, TOPIC_ORDER, SCHEMAS, read_table
 from eventflow.streaming import state as S
 from eventflow.streaming.replay import Replay
 
@@ -239,3 +243,165 @@ def metric_topic_relay(spark: SparkSession, base: str, slices: int = 3) -> DataF
     rp.run(lambda: [relay_query(rp.stream("metric_msgs"), rp.input_path("metric_msgs"), topic, "parquet",
                                 {"path": topic}, rp.checkpoint("relay"))])
     return spark.read.parquet(topic).dropDuplicates(["source_partition", "source_offset"])
+
+
+# --- allowlist ----------------------------------------------------------------
+
+def land_query(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Append a stream to a table (exactly once), for other queries to read per batch."""
+    return stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+
+
+def allowlist_query(rows: DataFrame, control_path: str, out: str, checkpoint: str) -> DataStreamWriter:
+    """Keep rows whose key landed on the control table at or before the row's arrival.
+
+    Every batch reads the landed control keys afresh, so a key admits rows
+    from the batch after it lands; the control side is reduced to one row per
+    key and broadcast by adaptive execution when small.
+    """
+    spark = rows.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        control = spark.read.schema(SCHEMAS["allow_keys"]).parquet(control_path)
+        kept = allowlist_filter(batch, control, "key", "arrival_ts", "ts")
+        write_batch(kept.select("seq", "key", "value", "event_ts", "arrival_ts"), out, batch_id)
+
+    return rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+
+
+def allowlist_filter_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "allowlist-filter-stream",
+                 {"tuples": "arrival_ts", "allow_keys": "ts"}, slices)
+    control, out = rp.output("allow_keys"), rp.output("rows")
+
+    def jobs():
+        # The control stream lands first, so each batch of rows sees every key
+        # that arrived up to its own slice.
+        return [land_query(rp.stream("allow_keys"), control, rp.checkpoint("control")),
+                allowlist_query(rp.stream("tuples"), control, out, rp.checkpoint("rows"))]
+    rp.run(jobs)
+    return spark.read.parquet(out).select("seq", "key", "value", "event_ts", "arrival_ts")
+
+
+# --- trending words -------------------------------------------------------------
+
+TREND_SIZE, TREND_SLIDE, TREND_N = "30 seconds", "10 seconds", 10
+
+
+def trending_counts(lines: DataFrame) -> DataFrame:
+    t = tokenize(lines, keep=["arrival_ts"]).withColumnRenamed("token", "word")
+    return t.withWatermark("arrival_ts", "0 seconds")
+
+
+def trending_query(lines: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
+    """Rank each arrival-time window once, when the watermark closes it.
+
+    Counts per (window, word) are final in append mode; every window closes
+    in one batch, so ranking inside the batch sees all its words.
+    """
+    w = F.window("arrival_ts", TREND_SIZE, TREND_SLIDE)
+    counts = (trending_counts(lines).groupBy(w.alias("_w"), "word").agg(F.count(F.lit(1)).alias("count")))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        flat = batch.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                            "word", "count")
+        ranked = top_ranked(flat)
+        write_batch(ranked, out, batch_id)
+
+    return counts.writeStream.outputMode("append").foreachBatch(step).option("checkpointLocation", checkpoint)
+
+
+def top_ranked(counts: DataFrame) -> DataFrame:
+    from eventflow.operators.ranking import top_n
+    r = top_n(counts, ["window_start"], [F.col("count").desc(), F.col("word").asc()], TREND_N)
+    return r.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count")
+
+
+def close_open_windows(lines: DataFrame, closed_before: DataFrame) -> DataFrame:
+    """At end of input, rank the windows the watermark never closed.
+
+    Those are the windows ending after the last arrival time; only the input's
+    last window-length of arrival time can reach them.
+    """
+    last = lines.agg(F.max("arrival_ts").alias("_last"))
+    tail = lines.join(last, F.col("arrival_ts") > F.col("_last") - F.expr(f"INTERVAL {TREND_SIZE}"))
+    t = tokenize(tail.drop("_last"), keep=["arrival_ts"]).withColumnRenamed("token", "word")
+    ranked = windowed_top_n(t, "word", "arrival_ts", TREND_SIZE, TREND_SLIDE, TREND_N)
+    return ranked.join(closed_before.select("window_start").distinct(), "window_start", "left_anti")
+
+
+def trending_words_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "trending-words-stream", {"text_lines": "arrival_ts"}, slices)
+    out = rp.output("rankings")
+    rp.run(lambda: [trending_query(rp.stream("text_lines"), out, rp.checkpoint("rankings"))])
+    emitted = spark.read.parquet(out).drop("batch_id")
+    landed = spark.read.schema(SCHEMAS["text_lines"]).parquet(rp.input_path("text_lines"))
+    final = close_open_windows(landed, emitted)
+    return emitted.unionByName(final).select("window_start", "window_end", "rank", "word", "count")
+
+
+# --- purchase paths -------------------------------------------------------------
+
+PATH_KEEP = ["kafka_partition", "kafka_offset", "user_id", "channel", "ingest_ts"]
+
+
+def closed_paths_query(events: DataFrame) -> DataFrame:
+    """Closed purchase paths from a stream of valid events; open paths stay in state per user."""
+    ev = events.select(*PATH_KEEP, "event_type")
+    out_schema = T.StructType(
+        [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
+         T.StructField("user_id", T.StringType()), T.StructField("channel", T.StringType()),
+         T.StructField("ingest_ts", T.TimestampType())]
+        + [T.StructField(f"n_{t}", T.IntegerType()) for t in EVENT_TYPES])
+    state = T.StructType([T.StructField("counts", T.ArrayType(T.LongType()))])
+    folded = S.ordered_fold(ev, USER, TOPIC_ORDER, S.path_fold("event_type", EVENT_TYPES, PURCHASE, PATH_KEEP),
+                            out_schema, state)
+    n = [F.col(f"n_{t}") for t in EVENT_TYPES]
+    counts = F.map_filter(F.map_from_arrays(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.array(*n)),
+                          lambda k, v: v > 0)
+    total = n[0]
+    for c in n[1:]:
+        total = total + c
+    return folded.select(F.col("kafka_partition").alias("purchase_partition"),
+                         F.col("kafka_offset").alias("purchase_offset"), *USER,
+                         total.cast("int").alias("path_length"),
+                         F.col("ingest_ts").alias("purchase_arrival"), counts.alias("event_type_counts"))
+
+
+def path_tracker_queries(events: DataFrame, configs: DataFrame, config_path: str, topic: str,
+                         checkpoint: str) -> list[DataStreamWriter]:
+    """The flagship job as two queries: land valid configs, then report long paths.
+
+    Each batch of closed paths is joined as-of with the landed configs (a
+    config applies from its arrival on) and written as JSON messages to the
+    output topic, at least once.
+    """
+    spark = events.sparkSession
+    valid_cfg = codecs.decode_configs(distinct_records(configs), dedupe=False).where("valid").drop("valid")
+    paths = closed_paths_query(codecs.decode_user_events(distinct_records(events), dedupe=False))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        cfg = spark.read.parquet(config_path)
+        reported = report_long_paths(batch, cfg)
+        write_batch(encode_results(reported), topic, batch_id)
+
+    return [land_query(valid_cfg, config_path, f"{checkpoint}/configs"),
+            paths.writeStream.foreachBatch(step).option("checkpointLocation", f"{checkpoint}/paths")]
+
+
+def purchase_path_tracker_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    from eventflow.session import check_settings
+    check_settings(spark)
+    rp = _replay(spark, base, "purchase-path-tracker-stream",
+                 {"event_msgs": "ingest_ts", "config_msgs": "ingest_ts"}, slices)
+    cfg, topic = rp.output("configs"), rp.output("reported")
+    rp.run(lambda: path_tracker_queries(rp.stream("event_msgs"), rp.stream("config_msgs"), cfg, topic,
+                                        rp.checkpoint("tracker")))
+    msgs = spark.read.parquet(topic).dropDuplicates(["purchase_partition", "purchase_offset"])
+    body = F.from_json("value", "userId string, channel string, configChannel string, "
+                                "purchasePathLength int, eventTypeCounts map<string,int>")
+    return msgs.select("purchase_partition", "purchase_offset", body.alias("m")).select(
+        "purchase_partition", "purchase_offset", F.col("m.userId").alias("user_id"),
+        F.col("m.channel").alias("channel"), F.col("m.configChannel").alias("config_channel"),
+        F.col("m.purchasePathLength").alias("purchase_path_length"),
+        F.col("m.eventTypeCounts").alias("event_type_counts"))

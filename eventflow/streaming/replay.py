@@ -21,13 +21,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventflow.sources.tables import SCHEMAS
 
 
-def arrival_slices(df: DataFrame, ts: str, n: int) -> list[DataFrame]:
-    """Cut ``df`` into ``n`` slices by arrival time, in arrival order."""
-    t = F.unix_micros(F.col(ts))
+def arrival_cuts(df: DataFrame, ts: str, n: int) -> list[int]:
+    """Approximate ``1/n`` quantiles of the arrival column, in epoch microseconds."""
     if n <= 1:
-        return [df]
+        return []
     probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(df.select(t.alias("_t")).approxQuantile("_t", probs, 0.001)))
+    t = F.unix_micros(F.col(ts)).alias("_t")
+    return sorted({int(c) for c in df.select(t).approxQuantile("_t", probs, 0.001)})
+
+
+def arrival_slices(df: DataFrame, ts: str, cuts: list[int]) -> list[DataFrame]:
+    """Cut ``df`` at the arrival times ``cuts``: ``len(cuts) + 1`` slices in arrival order."""
+    t = F.unix_micros(F.col(ts))
     bounds = [None, *cuts, None]
     out = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -53,7 +58,9 @@ class Replay:
 
     ``tables`` maps a table name to ``(DataFrame, arrival column)``.  Each
     table's slices go to ``<root>/input/<name>``; :meth:`stream` reads that
-    folder as a file stream with the table's explicit schema.
+    folder as a file stream with the table's explicit schema.  All tables are
+    cut at the same arrival times, taken from the first table, so a slice
+    holds everything of every table that arrived in its time span.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, str]],
@@ -84,8 +91,10 @@ class Replay:
         Building the writers again for every slice is a true restart: state,
         source offsets and sink commits come back from the checkpoints only.
         """
-        sliced = {name: arrival_slices(df, ts, self.slices) for name, (df, ts) in self.tables.items()}
-        for i in range(self.slices):
+        first_df, first_ts = next(iter(self.tables.values()))
+        cuts = arrival_cuts(first_df, first_ts, self.slices)
+        sliced = {name: arrival_slices(df, ts, cuts) for name, (df, ts) in self.tables.items()}
+        for i in range(len(cuts) + 1):
             for name, parts in sliced.items():
                 parts[i].write.mode("append").parquet(self.input_path(name))
             for writer in start_jobs():
