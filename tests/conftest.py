@@ -89,7 +89,7 @@ def _norm(v):
     if isinstance(v, np.generic):
         return v.item()
     if isinstance(v, dt.date):
-        return v
+        return pd.Timestamp(v).to_datetime64()
     return v
 
 
