@@ -43,8 +43,10 @@ def ordered_fold(stream: DataFrame, keys: list[str], order: list[str], fold: Fol
     output rows and the new state tuple.
     """
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        rows = rows.reset_index(drop=True)
+        parts = list(chunks)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        idx = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
+        rows = rows.take(idx).reset_index(drop=True)
         prev = state.get if state.exists else None
         out, new = fold(rows, prev)
         state.update(new)
@@ -134,12 +136,13 @@ def path_fold(type_col: str, types: tuple[str, ...], end_type: str, keep_end: li
     The state holds the counts of the path still open after the batch.
     """
     k = len(types)
-    code = {t: i for i, t in enumerate(types)}
+    names = np.array(types, dtype=object)
 
     def fold(rows: pd.DataFrame, prev: tuple | None):
         carried = np.array(prev[0] if prev else [0] * k, dtype="int64")
-        t = rows[type_col].map(code).to_numpy()
-        ends = (rows[type_col] == end_type).to_numpy()
+        values = rows[type_col].to_numpy(dtype=object)
+        t = np.argmax(values[:, None] == names[None, :], axis=1)
+        ends = values == end_type
         path = np.concatenate([[0], np.cumsum(ends)[:-1]])  # ends strictly before each row
         n_paths = int(path[-1]) + 1 if len(path) else 1
         counts = np.zeros((n_paths, k), dtype="int64")
