@@ -405,3 +405,134 @@ def purchase_path_tracker_stream(spark: SparkSession, base: str, slices: int = 3
         F.col("m.channel").alias("channel"), F.col("m.configChannel").alias("config_channel"),
         F.col("m.purchasePathLength").alias("purchase_path_length"),
         F.col("m.eventTypeCounts").alias("event_type_counts"))
+
+
+# --- sequence pattern ---------------------------------------------------------------
+
+def pattern_pairs_query(events: DataFrame, out: str, checkpoint: str, first_id: int = 42,
+                        then_above: int = 15, within_seconds: int = 3,
+                        lateness: str | None = None) -> DataStreamWriter:
+    """Every (42, then above 15 within 3 s) pair per name, emitted once when its second row arrives.
+
+    A stream-stream inner join of the two sides on ``(name, time bucket)``
+    with the range and arrival-order conditions; each side's rows wait in the
+    join state for partners.  Without ``lateness`` no row is ever dropped, so
+    the state keeps every candidate; with it, a watermark on event time lets
+    Spark evict candidates older than ``lateness`` plus the 3 s range, and
+    rows later than that are dropped.
+    """
+    if lateness:
+        events = events.withWatermark("ts", lateness)
+    width = within_seconds * 1_000_000
+    bucket = F.floor(F.unix_micros("ts") / F.lit(width))
+    xs = (events.where(F.col("id") == first_id)
+          .select(F.col("name").alias("x_name"), F.col("seq").alias("x_seq"), F.col("ts").alias("x_ts"),
+                  F.col("arrival_ts").alias("x_arrival"),
+                  F.explode(F.array(bucket, bucket + 1)).alias("x_bucket")))
+    ys = (events.where(F.col("id") > then_above)
+          .select(F.col("name").alias("y_name"), F.col("seq").alias("y_seq"), F.col("ts").alias("y_ts"),
+                  F.col("arrival_ts").alias("y_arrival"), F.col("id").alias("y_id"),
+                  bucket.alias("y_bucket")))
+    after = (F.col("y_arrival") > F.col("x_arrival")) | (
+        (F.col("y_arrival") == F.col("x_arrival")) & (F.col("y_seq") > F.col("x_seq")))
+    cond = ((F.col("x_name") == F.col("y_name")) & (F.col("x_bucket") == F.col("y_bucket"))
+            & (F.col("y_ts") >= F.col("x_ts"))
+            & (F.col("y_ts") < F.col("x_ts") + F.expr(f"INTERVAL {within_seconds} SECONDS")) & after)
+    pairs = xs.join(ys, cond, "inner").select(
+        F.col("x_seq").alias("first_seq"), F.col("y_seq").alias("then_seq"), F.col("x_name").alias("name"),
+        F.col("x_ts").alias("first_ts"), F.col("y_ts").alias("then_ts"), F.col("y_id").alias("then_id"))
+    return pairs.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+
+
+def pattern_pairs_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "pattern-pairs-stream", {"pattern_events": "arrival_ts"}, slices)
+    out = rp.output("pairs")
+    rp.run(lambda: [pattern_pairs_query(rp.stream("pattern_events"), out, rp.checkpoint("pairs"))])
+    return spark.read.parquet(out).select("first_seq", "then_seq", "name", "first_ts", "then_ts", "then_id")
+
+
+# --- event-time word count under a watermark -------------------------------------------
+
+WC_SIZE, WC_SLIDE, WC_DELAY_MS = "10 seconds", "5 seconds", 1000
+_MARKS = T.StructType([T.StructField("max_ms", T.LongType())])
+
+
+def _carried_max(spark: SparkSession, marks: str, below: int | None = None) -> int | None:
+    """Greatest event time (ms) of all batches before ``below`` (all when None); one number."""
+    try:
+        m = spark.read.parquet(marks)
+    except Exception:  # no batch has landed yet
+        return None
+    if below is not None:
+        m = m.where(F.col("batch_id") < below)
+    return m.agg(F.max("max_ms")).first()[0]
+
+
+def _closed_windows(partials: DataFrame, lo_ms: int | None, hi_ms: int | None) -> DataFrame:
+    """Summed counts of windows whose last instant lies in ``(lo, hi]`` of watermark time."""
+    last = F.unix_millis("window_end") - 1
+    cond = F.lit(True)
+    if lo_ms is not None:
+        cond = cond & (last > F.lit(lo_ms))
+    if hi_ms is not None:
+        cond = cond & (last <= F.lit(hi_ms))
+    return (partials.where(cond).groupBy("word", "window_start", "window_end")
+            .agg(F.sum("count").cast("bigint").alias("count")))
+
+
+def word_count_query(lines: DataFrame, partials: str, marks: str, closed: str,
+                     checkpoint: str) -> DataStreamWriter:
+    """Word counts per event-time window where a line's watermark is exact per line.
+
+    Each line meets the greatest event time of all lines before it (earlier
+    batches carried as one number per batch, the current batch by a blocked
+    prefix scan) minus 1 s; a token counts in a window only while that
+    watermark is before the window's last instant.  Every batch adds its
+    counted tokens as partial counts and emits, once, the windows its
+    watermark closed.  The per-batch maximum is stored under the batch id,
+    so a re-run batch sees the same watermark.
+    """
+    spark = lines.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        from eventflow.operators.lateness import with_watermark
+        from eventflow.plans.text import tokenize
+        from eventflow.functions.text import ascii_lower
+        timed = (batch.where(F.col("event_ms").isNotNull())
+                 .withColumn("event_time", F.timestamp_millis("event_ms")))
+        before = _carried_max(spark, marks, below=batch_id)
+        wm = with_watermark(timed, ["arrival_ts", "line_id"], "event_time", WC_DELAY_MS / 1000.0, out="_wm")
+        if before is not None:
+            carried = F.timestamp_millis(F.lit(before - WC_DELAY_MS))
+            wm = wm.withColumn("_wm", F.greatest(F.col("_wm"), carried))
+        win = F.window("event_time", WC_SIZE, WC_SLIDE)
+        toks = tokenize(wm, keep=["event_time", "_wm"]).withColumn("word", ascii_lower(F.col("token")))
+        counted = (toks.groupBy("word", win.alias("_w"), "_wm").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("_wm").isNull() | (F.col("_wm") < F.col("_w.end") - F.expr("INTERVAL 1 MILLISECOND")))
+                   .groupBy("word", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
+                   .agg(F.sum("n").cast("bigint").alias("count")))
+        write_batch(counted, partials, batch_id)
+        mx = timed.agg(F.max("event_ms").alias("max_ms"))
+        write_batch(mx, marks, batch_id)
+        after = _carried_max(spark, marks, below=batch_id + 1)
+        if after is not None:
+            p = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
+            lo = before - WC_DELAY_MS if before is not None else None
+            done = _closed_windows(p, lo, after - WC_DELAY_MS)
+            write_batch(done, closed, batch_id)
+
+    return lines.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+
+
+def windowed_word_count_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "windowed-word-count-stream", {"text_lines": "arrival_ts"}, slices)
+    partials, marks, closed = rp.output("partials"), rp.output("marks"), rp.output("closed")
+    rp.run(lambda: [word_count_query(rp.stream("text_lines"), partials, marks, closed,
+                                     rp.checkpoint("counts"))])
+    # End of input: the windows no watermark closed are emitted from their partial counts.
+    final_ms = _carried_max(spark, marks)
+    still_open = _closed_windows(spark.read.parquet(partials),
+                                 final_ms - WC_DELAY_MS if final_ms is not None else None, None)
+    emitted = spark.read.parquet(closed).drop("batch_id")
+    return emitted.unionByName(still_open).where(F.col("count") > 0).select(
+        "word", "window_start", "window_end", "count")

@@ -6,6 +6,7 @@ import math
 import pytest
 
 from eventflow.plans import events as EV
+from eventflow.plans import pairs as PA
 from eventflow.plans import streams as ST
 from eventflow.plans import text as TX
 from eventflow.plans import tuples as TU
@@ -20,6 +21,7 @@ CASES = [
     ("land_user_events", EV.decode_user_events),
     ("hourly_revenue_stream", EV.hourly_channel_revenue),
     ("purchase_path_tracker_stream", EV.purchase_path_tracker),
+    ("pattern_pairs_stream", PA.pattern_pairs),
 ]
 
 
