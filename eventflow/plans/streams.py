@@ -536,3 +536,65 @@ def windowed_word_count_stream(spark: SparkSession, base: str, slices: int = 3)
     emitted = spark.read.parquet(closed).drop("batch_id")
     return emitted.unionByName(still_open).where(F.col("count") > 0).select(
         "word", "window_start", "window_end", "count")
+
+
+# --- late data: window sums with allowed lateness and a side output -----------------------
+
+def late_data_query(tuples: DataFrame, partials: str, marks: str, emitted: str, late: str,
+                    checkpoint: str) -> DataStreamWriter:
+    """Sliding-window sums under a per-row watermark with allowed lateness.
+
+    Each row meets the greatest event time of all earlier rows minus the
+    delay: earlier batches contribute the maximum stored under their batch id
+    (so a re-run batch sees the same watermark), the current batch a blocked
+    prefix scan.  A batch adds its kept (row, window) pairs as partial sums,
+    emits the updated totals of every window it touched, and writes the rows
+    too late for all their windows to the side output.
+    """
+    from eventflow.operators.lateness import too_late_rows, window_pairs, window_sums_with_lateness
+    from eventflow.operators.lateness import with_watermark
+    from eventflow.plans.tuples import LATE_DELAY, LATE_LATENESS, LATE_SIZE, LATE_SLIDE
+    spark = tuples.sparkSession
+    keys = ["key", "window_start", "window_end"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.where(F.col("event_ts").isNotNull())
+        before = _carried_max(spark, marks, below=batch_id)
+        wm = with_watermark(timed, ORDER, "event_ts", LATE_DELAY, out="wm")
+        if before is not None:
+            carried = F.timestamp_millis(F.lit(before - LATE_DELAY * 1000))
+            wm = wm.withColumn("wm", F.greatest(F.col("wm"), carried))
+        wm = wm.persist()
+        pairs = window_pairs(wm, "event_ts", "wm", LATE_SIZE, LATE_SLIDE, LATE_LATENESS)
+        write_batch(window_sums_with_lateness(pairs, ["key"], "value"), partials, batch_id)
+        write_batch(too_late_rows(wm, "event_ts", "wm", LATE_SIZE, LATE_SLIDE, LATE_LATENESS)
+                    .select("seq", "key", "value", "event_ts", "arrival_ts", "wm"), late, batch_id)
+        write_batch(timed.agg(F.max(F.unix_millis("event_ts")).alias("max_ms")), marks, batch_id)
+        wm.unpersist()
+        p = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
+        touched = p.where(F.col("batch_id") == batch_id).select(*keys)
+        totals = (p.join(touched, keys, "left_semi").groupBy(*keys)
+                  .agg(F.sum("on_time_rows").cast("bigint").alias("on_time_rows"),
+                       F.sum("late_rows").cast("bigint").alias("late_rows"),
+                       F.sum("total").cast("bigint").alias("total")))
+        write_batch(totals, emitted, batch_id)
+
+    return tuples.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+
+
+def late_data_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "late-data-stream", {"tuples": "arrival_ts"}, slices)
+    paths = {n: rp.output(n) for n in ("partials", "marks", "emitted", "late")}
+    rp.run(lambda: [late_data_query(rp.stream("tuples"), paths["partials"], paths["marks"],
+                                    paths["emitted"], paths["late"], rp.checkpoint("windows"))])
+    return latest_per_key(paths["emitted"], spark, ["key", "window_start"]).select(
+        "key", "window_start", "window_end", "on_time_rows", "late_rows", "total")
+
+
+def late_data_stream_side_output(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    """The side output of :func:`late_data_stream`: rows too late for every window."""
+    rp = _replay(spark, base, "late-data-stream", {"tuples": "arrival_ts"}, slices)
+    paths = {n: rp.output(n) for n in ("partials", "marks", "emitted", "late")}
+    rp.run(lambda: [late_data_query(rp.stream("tuples"), paths["partials"], paths["marks"],
+                                    paths["emitted"], paths["late"], rp.checkpoint("windows"))])
+    return spark.read.parquet(paths["late"]).drop("batch_id")

@@ -13,6 +13,7 @@ UNIQUE_VISITORS_STREAM = tuples_sql.UNIQUE_VALUES_RUNNING
 ALLOWLIST_FILTER_STREAM = tuples_sql.ALLOWLIST_FILTER
 TRENDING_WORDS_STREAM = text_sql.TRENDING_WORDS
 PATTERN_PAIRS_STREAM = pairs_sql.PATTERN_PAIRS
+LATE_DATA_STREAM = tuples_sql.LATE_DATA_WINDOW_SUMS
 HOURLY_REVENUE_STREAM = events_sql.HOURLY_CHANNEL_REVENUE
 PURCHASE_PATH_TRACKER_STREAM = events_sql.PURCHASE_PATH_TRACKER
 LAND_USER_EVENTS = events_sql._EVENTS + """

@@ -22,6 +22,8 @@ CASES = [
     ("hourly_revenue_stream", EV.hourly_channel_revenue),
     ("purchase_path_tracker_stream", EV.purchase_path_tracker),
     ("pattern_pairs_stream", PA.pattern_pairs),
+    ("late_data_stream", TU.late_data_window_sums),
+    ("late_data_stream_side_output", TU.late_rows_side_output),
 ]
 
 
