@@ -34,11 +34,14 @@ def summarize_paths(annotated: DataFrame, keys: list[str], aggs: list[Column],
     ``closed=True`` keeps paths that ended; ``closed=False`` keeps the open
     tail of each key (rows after its last end), which never expires.
     """
-    end = F.max(F.when(F.col(IS_END) == 1, F.struct(*[F.col(c) for c in end_fields])))
+    # A path has at most one end row, so each end field is the maximum over the
+    # path's end rows; fixed-width maxima keep the aggregate a hash aggregate.
+    ends = [F.max(F.when(F.col(IS_END) == 1, F.col(c))).alias(f"_end_{c}") for c in end_fields]
     g = (annotated.groupBy(*keys, PATH_NO)
-         .agg(end.alias("end"), F.max(IS_END).alias("_ended"), *aggs))
+         .agg(*ends, F.max(IS_END).alias("_ended"), *aggs))
     g = g.where(F.col("_ended") == 1) if closed else g.where(F.col("_ended") == 0)
-    return g.drop("_ended")
+    end = F.struct(*[F.col(f"_end_{c}").alias(c) for c in end_fields])
+    return g.withColumn("end", end).drop("_ended", *[f"_end_{c}" for c in end_fields])
 
 
 def type_counts(type_col: str, types: tuple[str, ...]) -> Column:

@@ -117,8 +117,9 @@ def metric_bucket_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_time_buckets(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write each valid record's payload under ``out/bucket=<hour>/``; count rows per bucket."""
-    valid = dedupe_records(codecs.metric_fields(records(spark, base)).where("valid")
-                           .select(*RECORD_KEY, "ts", "payload"))
+    fields = codecs.evaluate_once(codecs.metric_fields(records(spark, base))
+                                  .select(*RECORD_KEY, "valid", "ts", "payload"))
+    valid = dedupe_records(fields.where("valid").drop("valid"))
     target = out or scratch_path(spark, "metric-buckets")
     write_time_buckets(valid.select("ts", "payload"), target, "ts", *HOUR_BUCKET)
     return bucket_counts(spark, target)

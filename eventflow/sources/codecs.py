@@ -81,9 +81,23 @@ def _events_with_reason(records: DataFrame, dedupe: bool) -> DataFrame:
     typed = f.select("kafka_partition", "kafka_offset", "ingest_ts", "reason",
                      F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
                      *USER_EVENT_COLUMNS[3:])
-    # The reason filter is applied after the de-duplicating aggregate: above it,
-    # Catalyst cannot push the filter down and re-evaluate every field expression.
-    return dedupe_records(typed) if dedupe else typed
+    # The reason filter must stay above the projection that parses: pushed
+    # below it, a filter evaluates the parse again for every field it names.
+    # The de-duplicating aggregate keeps it above; without it, a one-row
+    # generator does.
+    return dedupe_records(typed) if dedupe else evaluate_once(typed)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept above the projection computing them.
+
+    Catalyst pushes a filter on a computed column below the projection by
+    inlining the column's expression, and a filter does not share common
+    subexpressions, so an expensive expression (a JSON parse) would run once
+    per reference.  Filters are never pushed through a generator's output;
+    ``inline`` over a one-element array is such a generator and costs nothing.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def decode_user_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -138,7 +152,7 @@ CONFIG_COLUMNS = ["kafka_partition", "kafka_offset", "ingest_ts", "valid", "chan
 def decode_configs(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct config record with ``valid`` and its typed fields."""
     out = config_fields(records).select(*CONFIG_COLUMNS)
-    return dedupe_records(out) if dedupe else out
+    return dedupe_records(out) if dedupe else evaluate_once(out)
 
 
 def valid_configs(records: DataFrame) -> DataFrame:
@@ -176,7 +190,7 @@ METRIC_COLUMNS = ["kafka_partition", "kafka_offset", "ingest_ts", "valid", "name
 
 def decode_metrics(records: DataFrame, dedupe: bool = True) -> DataFrame:
     out = metric_fields(records).select(*METRIC_COLUMNS)
-    return dedupe_records(out) if dedupe else out
+    return dedupe_records(out) if dedupe else evaluate_once(out)
 
 
 def valid_metrics(records: DataFrame) -> DataFrame:
