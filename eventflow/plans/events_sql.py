@@ -193,3 +193,110 @@ SELECT purchase_partition, purchase_offset, user_id, channel, config_channel,
          lambda e: e.v > 0)) AS event_type_counts
 FROM r WHERE path_length > lim AND hist < 10
 """
+
+UNIQUE_VISITORS_PER_PRODUCT = _EVENTS + """,
+fv AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY product_id, user_id
+        ORDER BY ingest_ts, kafka_partition, kafka_offset) = 1 THEN 1 ELSE 0 END AS first_visit
+      FROM ev WHERE product_id IS NOT NULL)
+SELECT kafka_partition, kafka_offset, product_id, user_id,
+       sum(first_visit) OVER (PARTITION BY product_id ORDER BY ingest_ts, kafka_partition, kafka_offset
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS visitors_so_far
+FROM fv
+"""
+
+USER_SESSIONS = _EVENTS + """,
+l AS (SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, kafka_partition, kafka_offset)
+        AS prev FROM ev),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY user_id ORDER BY event_time, kafka_partition, kafka_offset
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM l)
+SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*)::BIGINT AS events, count(*) FILTER (WHERE event_type = 'PURCHASE')::BIGINT AS purchases
+FROM s GROUP BY user_id, sid
+"""
+
+TOP_VIEWED_PRODUCTS = _EVENTS + """,
+w AS (SELECT product_id, ((epoch_us(event_time) // 900000000) - k) * 900000000 AS ws
+      FROM ev, range(0, 4) AS r(k) WHERE event_type = 'VIEW_PRODUCT' AND product_id IS NOT NULL),
+c AS (SELECT ws, product_id, count(*)::BIGINT AS views FROM w GROUP BY ws, product_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY views DESC, product_id ASC) AS rank FROM c)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       rank::INTEGER AS rank, product_id, views
+FROM r WHERE rank <= 10
+"""
+
+USER_EVENT_WATERMARKS = _EVENTS + """,
+m AS (SELECT *, max(event_time) OVER (ORDER BY ingest_ts, kafka_partition, kafka_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 24 HOUR AS watermark FROM ev)
+SELECT kafka_partition, kafka_offset, user_id, event_time, watermark,
+       coalesce(event_time <= watermark, false) AS is_late
+FROM m
+"""
+
+OPEN_PURCHASE_PATHS = _EVENTS + """,
+n AS (SELECT *, count(*) FILTER (WHERE event_type = 'PURCHASE') OVER (
+        PARTITION BY user_id, channel ORDER BY ingest_ts, kafka_partition, kafka_offset
+        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS purchases_from_here FROM ev)
+SELECT user_id, channel, count(*)::BIGINT AS pending_events, min(ingest_ts) AS first_arrival,
+       max(ingest_ts) AS last_arrival
+FROM n WHERE purchases_from_here = 0 GROUP BY user_id, channel
+"""
+
+EVENTS_WITH_CONFIG = _EVENTS + ", " + _CONFIGS + """,
+vc AS (SELECT * FROM cfg WHERE valid),
+ec AS (SELECT ev.*, (SELECT struct_pack(ch := vc.ch, rd := vc.rd, t_rd := vc.t_rd, h := vc.h, m := vc.m)
+                     FROM vc WHERE vc.ch = ev.channel AND vc.ingest_ts <= ev.ingest_ts
+                     ORDER BY vc.ingest_ts DESC, vc.kafka_offset DESC LIMIT 1) AS c FROM ev)
+SELECT kafka_partition, kafka_offset, user_id, channel, event_type,
+       CASE WHEN c IS NULL THEN 'APP' ELSE c.ch END AS config_channel,
+       CASE WHEN c IS NULL THEN DATE '2018-01-01'
+            WHEN c.t_rd = 'VARCHAR' AND regexp_full_match(c.rd, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(c.rd AS DATE) END AS register_date,
+       CASE WHEN c IS NULL THEN 0 ELSE c.h END AS history_purchase_times,
+       CASE WHEN c IS NULL THEN 3 ELSE c.m END AS max_purchase_path_length,
+       c IS NULL AS is_default
+FROM ec
+"""
+
+CHANNEL_CONFIG_HISTORY = "WITH " + _CONFIGS + """,
+d AS (SELECT kafka_partition, kafka_offset, ingest_ts, ch AS channel, h AS history_purchase_times,
+        m AS max_purchase_path_length,
+        CASE WHEN t_rd = 'VARCHAR' AND regexp_full_match(rd, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN TRY_CAST(rd AS DATE) END AS register_date
+      FROM cfg WHERE valid)
+SELECT kafka_partition, kafka_offset, channel, history_purchase_times, max_purchase_path_length,
+       register_date, ingest_ts AS valid_from,
+       lead(ingest_ts) OVER (PARTITION BY channel ORDER BY ingest_ts, kafka_offset) AS valid_to
+FROM d
+"""
+
+UPSERT_CHANNEL_CONFIGS = "WITH " + _CONFIGS + """,
+d AS (SELECT *, row_number() OVER (PARTITION BY ch ORDER BY ingest_ts DESC, kafka_offset DESC) AS rn
+      FROM cfg WHERE valid)
+SELECT ch AS channel,
+       CASE WHEN t_rd = 'VARCHAR' AND regexp_full_match(rd, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(rd AS DATE) END AS register_date,
+       h AS history_purchase_times, m AS max_purchase_path_length, ingest_ts AS updated_at
+FROM d WHERE rn = 1
+"""
+
+ORDERED_PATH_EVENTS = _EVENTS + """,
+n AS (SELECT *, coalesce(sum(CASE WHEN event_type = 'PURCHASE' THEN 1 ELSE 0 END) OVER (
+        PARTITION BY user_id, channel ORDER BY ingest_ts, kafka_partition, kafka_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS path_no FROM ev)
+SELECT max(CASE WHEN event_type = 'PURCHASE' THEN kafka_partition END) AS purchase_partition,
+       max(CASE WHEN event_type = 'PURCHASE' THEN kafka_offset END) AS purchase_offset,
+       user_id, channel,
+       list(event_type ORDER BY event_time, ingest_ts, kafka_partition, kafka_offset) AS event_types,
+       list(event_time ORDER BY event_time, ingest_ts, kafka_partition, kafka_offset) AS event_times
+FROM n GROUP BY user_id, channel, path_no
+HAVING count(*) FILTER (WHERE event_type = 'PURCHASE') = 1
+"""
+
+PURCHASE_PATH_LENGTH_STATS = _PATHS + """,
+pd AS (SELECT p.*, e.event_time::DATE AS day FROM p JOIN ev e
+         ON e.kafka_partition = p.purchase_partition AND e.kafka_offset = p.purchase_offset)
+SELECT channel, day, count(*)::BIGINT AS paths, avg(path_length) AS avg_length,
+       max(path_length)::INTEGER AS max_length, count(*) FILTER (WHERE path_length > 3)::BIGINT AS longer_than_3
+FROM pd GROUP BY channel, day
+"""

@@ -83,3 +83,9 @@ SELECT kafka_partition, kafka_offset, ts,
        strftime(make_timestamp(((ms // 86400000) * 86400000 + 28800000) * 1000), '%Y-%m-%d--%H') AS bucket_day_cn
 FROM b
 """
+
+METRIC_TIME_BUCKETS = _METRICS + """
+SELECT strftime(make_timestamp((epoch_ms(ts) // 3600000) * 3600000 * 1000), '%Y-%m-%d--%H') AS bucket,
+       count(*)::BIGINT AS rows
+FROM dm WHERE valid GROUP BY 1
+"""

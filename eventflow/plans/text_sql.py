@@ -46,3 +46,8 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS wind
        rank::INTEGER AS rank, word, count
 FROM r WHERE rank <= 10
 """
+
+APPROX_HEAVY_HITTER_WORDS = _TOKENS + """,
+c AS (SELECT lower(token) AS word, count(*)::BIGINT AS estimated_count FROM tok GROUP BY lower(token))
+SELECT word, estimated_count FROM c WHERE estimated_count >= 0.001 * (SELECT count(*) FROM tok)
+"""

@@ -22,6 +22,16 @@ CASES = [
     ("purchase_paths", ["purchase_partition", "purchase_offset"]),
     ("decode_config_msgs", ["kafka_partition", "kafka_offset"]),
     ("purchase_path_tracker", ["purchase_partition", "purchase_offset"]),
+    ("unique_visitors_per_product", ["kafka_partition", "kafka_offset"]),
+    ("user_sessions", ["user_id", "session_start"]),
+    ("top_viewed_products", ["window_start", "rank"]),
+    ("user_event_watermarks", ["kafka_partition", "kafka_offset"]),
+    ("open_purchase_paths", ["user_id", "channel"]),
+    ("events_with_config", ["kafka_partition", "kafka_offset"]),
+    ("channel_config_history", ["kafka_partition", "kafka_offset"]),
+    ("upsert_channel_configs", ["channel"]),
+    ("ordered_path_events", ["purchase_partition", "purchase_offset"]),
+    ("purchase_path_length_stats", ["channel", "day"]),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     ("metric_event_rate", ["name", "span_start"]),
     ("metric_minute_rollup", ["name", "host_ip", "field", "window_start"]),
     ("metric_bucket_labels", ["kafka_partition", "kafka_offset"]),
+    ("metric_time_buckets", ["bucket"]),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (X, XQ, "windowed_word_count", ["word", "window_start"]),
     (X, XQ, "token_length_routing", ["line_id", "position"]),
     (X, XQ, "trending_words", ["window_start", "rank"]),
+    (X, XQ, "approx_heavy_hitter_words", ["word"]),
 ]
 
 
