@@ -469,13 +469,16 @@ def _carried_max(spark: SparkSession, marks: str, below: int | None = None) -> i
 
 
 def _closed_windows(partials: DataFrame, lo_ms: int | None, hi_ms: int | None) -> DataFrame:
-    """Summed counts of windows whose last instant lies in ``(lo, hi]`` of watermark time."""
-    last = F.unix_millis("window_end") - 1
+    """Summed counts of windows whose last instant lies in ``(lo, hi]`` of watermark time.
+
+    The bounds are compared with ``window_end`` itself (last instant plus
+    1 ms), so they reach the Parquet scan and skip older batches' files.
+    """
     cond = F.lit(True)
     if lo_ms is not None:
-        cond = cond & (last > F.lit(lo_ms))
+        cond = cond & (F.col("window_end") > F.timestamp_millis(F.lit(lo_ms + 1)))
     if hi_ms is not None:
-        cond = cond & (last <= F.lit(hi_ms))
+        cond = cond & (F.col("window_end") <= F.timestamp_millis(F.lit(hi_ms + 1)))
     return (partials.where(cond).groupBy("word", "window_start", "window_end")
             .agg(F.sum("count").cast("bigint").alias("count")))
 
@@ -573,6 +576,11 @@ def late_data_query(tuples: DataFrame, partials: str, marks: str, emitted: str,
         wm.unpersist()
         p = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
         touched = p.where(F.col("batch_id") == batch_id).select(*keys)
+        # Only windows this batch touched are re-emitted; their earliest start
+        # bounds the read of earlier partials (pushed to the Parquet scan).
+        first = touched.agg(F.min("window_start")).first()[0]
+        if first is not None:
+            p = p.where(F.col("window_start") >= F.lit(first))
         totals = (p.join(touched, keys, "left_semi").groupBy(*keys)
                   .agg(F.sum("on_time_rows").cast("bigint").alias("on_time_rows"),
                        F.sum("late_rows").cast("bigint").alias("late_rows"),
