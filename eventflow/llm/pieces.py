@@ -196,7 +196,7 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "text", into: str
     def run(batches):
         pieces = _load(model)
         for batch in batches:
-            for start, end in text_slices(batch[column]):
+            for start, end in text_slices(batch[column], 4 << 20):
                 part = batch.slice(start, end - start)
                 ids = pieces.encode(part[column])
                 columns = [part[f.name] for f in kept] + [ids] + ([pieces.decode(ids)] if decoded else [])

@@ -46,7 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(column: pa.Array, max_bytes: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+def text_slices(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of ``column`` holding about ``max_bytes`` of text each, at least one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
