@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
 
-# Epoch milliseconds that fit a Spark timestamp (microseconds in a long).
-MAX_EPOCH_MS = 9_000_000_000_000_000
+# The last epoch millisecond that a timestamp (microseconds in a long) can hold.
+LAST_MILLISECOND = (2**63 - 1) // 1000
 
 
 def parse_fields(payload: str, fields: list[str]) -> Column:
@@ -28,13 +28,19 @@ def parse_fields(payload: str, fields: list[str]) -> Column:
     """
     schema = ", ".join([f"`{f}` variant" for f in fields] + [f"{CORRUPT} string"])
     return F.from_json(F.col(payload), schema,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                        "allowSingleQuotes": "false"})
 
 
 def is_object(parsed: Column, payload: str) -> Column:
-    """The payload parsed as one JSON object."""
+    """The payload is one JSON object with nothing but white space around it.
+
+    The parser stops at the end of the first object; as the only element of an
+    array, the payload must end there too.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull()
-                      & F.ltrim(F.col(payload)).startswith("{"), F.lit(False))
+                      & F.col(payload).rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
 
 
 def text(v: Column, path: str | None = None) -> Column:
@@ -47,8 +53,12 @@ def is_string(t: Column) -> Column:
     return F.coalesce(t.startswith('"'), F.lit(False))
 
 
-def is_integer(t: Column) -> Column:
-    return F.coalesce(t.rlike("^-?[0-9]+$"), F.lit(False))
+def is_integer(v: Column) -> Column:
+    """The VARIANT is a JSON number written without a fraction or exponent.
+
+    Integers beyond a long are held as decimals of 19 or more digits.
+    """
+    return F.coalesce(F.schema_of_variant(v).rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$"), F.lit(False))
 
 
 def is_number(t: Column) -> Column:
@@ -65,10 +75,11 @@ def number_value(t: Column, sql_type: str) -> Column:
     return F.when(is_number(t), t.try_cast(sql_type))
 
 
-def integer_or_digits(t: Column, signed: bool = False) -> Column:
-    """A long from JSON text holding an integer or a string of decimal digits; else null."""
+def integer_or_digits(v: Column, signed: bool = False) -> Column:
+    """A long from a VARIANT holding an integer or a string of decimal digits; else null."""
     quoted = '^"-?[0-9]+"$' if signed else '^"[0-9]+"$'
-    return (F.when(is_integer(t), t.try_cast("bigint"))
+    t = text(v)
+    return (F.when(is_integer(v), t.try_cast("bigint"))
             .when(F.coalesce(t.rlike(quoted), F.lit(False)),
                   F.regexp_replace(t, '"', "").try_cast("bigint")))
 
@@ -92,4 +103,4 @@ def string_map(v: Column) -> Column:
 
 def millis_to_ts(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp; null when outside the timestamp range."""
-    return F.when(F.abs(ms) < F.lit(MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-LAST_MILLISECOND, LAST_MILLISECOND), F.timestamp_millis(ms))

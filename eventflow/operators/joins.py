@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest right side (rows) that an as-of lookup broadcasts; beyond it the
-# lookup becomes an equi-join on (keys, time bucket).
-ASOF_BROADCAST_ROWS = 200_000
-
 
 def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None,
                 prefix: str = "window") -> DataFrame:
@@ -59,43 +55,40 @@ def validity_ranges(right: DataFrame, keys: list[str], order: list[str], start:
 
 def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
               right_order: list[str], right_start: str, right_cols: list[str],
-              broadcast_rows: int = ASOF_BROADCAST_ROWS, bucket_seconds: int = 86_400) -> DataFrame:
+              bucket_seconds: int = 86_400) -> DataFrame:
     """Left rows with the latest right row of the same keys started at or before them.
 
     "Latest" is the greatest ``right_order``; the right row applies from its
     ``right_start`` until the next one starts.  Unmatched left rows keep null
     right columns plus ``_matched`` false.
 
-    The right side is turned into validity ranges.  When it holds at most
-    ``broadcast_rows`` rows (checked with a bounded count) it is broadcast and
-    joined on keys plus the range.  Otherwise both sides are keyed by
-    ``(keys, time bucket)``: each range is repeated in every bucket it covers,
-    so the join stays an equi-join and no single key gathers the whole side.
+    Each closed validity range is repeated in every time bucket it covers, so
+    rows meet it by ``(keys, bucket)`` and no key gathers a whole side; the one
+    range per key that is still open is joined by key.  Adaptive execution
+    broadcasts either when it is small.
     """
     ranges = validity_ranges(right, keys, right_order, right_start, "_from", "_to")
     ranges = ranges.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_from", "_to",
-                           *right_cols, F.lit(True).alias("_matched"))
+                           F.struct(*right_cols).alias("_found"))
+    usec = bucket_seconds * 1_000_000
+
+    def bucket(ts: str) -> Column:
+        return F.floor(F.unix_micros(ts) / usec)
+
+    closed = (ranges.where("_to IS NOT NULL AND _from < _to")
+              .withColumn("_r_bucket", F.explode(F.sequence(bucket("_from"), bucket("_to")))))
+    current = ranges.where("_to IS NULL").withColumnRenamed("_found", "_current").drop("_to")
 
-    def in_range(l: DataFrame, r: DataFrame) -> Column:
-        cond = (r["_from"] <= l[left_time]) & (r["_to"].isNull() | (l[left_time] < r["_to"]))
+    def same_keys(r: DataFrame, since: Column) -> Column:
+        cond = since
         for k in keys:
-            cond = cond & (l[k] == r[f"_r_{k}"])
+            cond = cond & (F.col(k) == r[f"_r_{k}"])
         return cond
 
-    small = ranges.limit(broadcast_rows + 1).count() <= broadcast_rows
-    if small:
-        r = F.broadcast(ranges)
-        out = left.join(r, in_range(left, r), "left")
-    else:
-        usec = bucket_seconds * 1_000_000
-        lb = left.withColumn("_bucket", F.floor(F.unix_micros(left_time) / usec))
-        hi = lb.agg(F.max("_bucket")).first()[0]
-        rb = ranges.withColumn("_bucket", F.explode(F.sequence(
-            F.floor(F.unix_micros("_from") / usec),
-            F.coalesce(F.floor(F.unix_micros("_to") / usec), F.greatest(
-                F.lit(hi if hi is not None else 0).cast("bigint"),
-                F.floor(F.unix_micros("_from") / usec))))))
-        cond = in_range(lb, rb) & (lb["_bucket"] == rb["_bucket"])
-        out = lb.join(rb, cond, "left").drop(lb["_bucket"]).drop(rb["_bucket"])
-    out = out.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
-    return out.drop(*[f"_r_{k}" for k in keys], "_from", "_to")
+    out = left.withColumn("_bucket", bucket(left_time))
+    out = out.join(closed, same_keys(closed, (F.col("_bucket") == closed["_r_bucket"])
+                                     & (closed["_from"] <= out[left_time]) & (out[left_time] < closed["_to"])), "left")
+    out = out.drop(*[f"_r_{k}" for k in keys], "_from", "_to", "_bucket", "_r_bucket")
+    out = out.join(current, same_keys(current, current["_from"] <= out[left_time]), "left")
+    found = F.coalesce("_found", "_current")
+    return out.select(*left.columns, *[found[c].alias(c) for c in right_cols], found.isNotNull().alias("_matched"))

@@ -27,7 +27,7 @@ d AS (SELECT *,
              WHEN coalesce(t_channel, '') <> 'VARCHAR' THEN 'bad_channel'
              WHEN coalesce(t_type, '') <> 'VARCHAR'
                OR s_type NOT IN ('VIEW_PRODUCT', 'ADD_TO_CART', 'REMOVE_FROM_CART', 'PURCHASE') THEN 'bad_type'
-             WHEN ms IS NULL OR abs(ms) >= 9000000000000000 THEN 'bad_time'
+             WHEN ms IS NULL OR abs(ms) > 9223372036854775 THEN 'bad_time'
         END AS reason
       FROM t),
 ev AS (SELECT kafka_partition, kafka_offset, ingest_ts,

@@ -8,14 +8,15 @@ _METRICS = """
 WITH rec AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM metric_msgs),
 j AS (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM rec),
 f AS (SELECT *,
+        coalesce(json_type(j, '$.timeStamp') IN ('UBIGINT', 'BIGINT', 'HUGEINT'), false) AS is_time,
         CASE WHEN json_type(j, '$.timeStamp') IN ('UBIGINT', 'BIGINT')
              THEN TRY_CAST(j ->> '$.timeStamp' AS BIGINT) END AS ms
       FROM j),
 v AS (SELECT *, coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.name') = 'VARCHAR'
-                         AND ms IS NOT NULL AND abs(ms) < 9000000000000000, false) AS valid FROM f),
+                         AND is_time, false) AS valid FROM f),
 m AS (SELECT kafka_partition, kafka_offset, ingest_ts, valid,
         CASE WHEN valid THEN j ->> '$.name' END AS name,
-        CASE WHEN valid THEN make_timestamp(ms * 1000) END AS ts,
+        CASE WHEN valid AND abs(ms) <= 9223372036854775 THEN make_timestamp(ms * 1000) END AS ts,
         CASE WHEN valid THEN coalesce(map_from_entries(list_transform(list_filter(json_keys(j, '$.fields'),
                lambda x: json_type(j, '$.fields."' || x || '"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
                lambda x: struct_pack(k := x, v := (j ->> ('$.fields."' || x || '"'))::DOUBLE))),

@@ -34,11 +34,6 @@ from eventflow.streaming import state as S
 from eventflow.streaming.replay import Replay
 
 ORDER = ["arrival_ts", "seq"]
-# Replayed copies of a topic record share its ingest time; copies arriving
-# within this delay are removed by state, later ones fall behind the
-# watermark and are dropped as late.  New records are read in arrival order,
-# so they are never behind it.
-DEDUPE_DELAY = "1 hour"
 
 
 def _replay(spark: SparkSession, base: str, job: str, tables: dict[str, str],
@@ -152,9 +147,31 @@ def unique_visitors_stream_store(spark: SparkSession, base: str, slices: int = 3
 
 # --- topics -------------------------------------------------------------------
 
-def distinct_records(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop replayed copies of a topic record across batches (see :data:`DEDUPE_DELAY`)."""
-    return records.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Drop replayed copies of a topic record, however late they or the first copy arrive.
+
+    The position of every record stays in state; jobs that write in batches use
+    :func:`new_records`, which keeps one offset per partition.
+    """
+    return records.dropDuplicates(RECORD_KEY)
+
+
+def new_records(batch: DataFrame, marks: str, batch_id: int) -> DataFrame:
+    """The batch's records that no earlier batch held, each once.
+
+    Offsets rise within a partition, so a record is new when it lies above the
+    partition's highest offset so far.  The highest offsets are written under
+    the batch id: a batch that runs again compares with the same ones.  A
+    partition may lag behind others by any time.
+    """
+    spark, key = batch.sparkSession, "kafka_partition"
+    top = F.max("kafka_offset").alias("top")
+    seen = spark.createDataFrame([], "kafka_partition int, top long")
+    if batch_id:
+        seen = spark.read.schema(seen.schema).parquet(f"{marks}/batch_id={batch_id - 1}")
+    write_batch(batch.groupBy(key).agg(top).unionByName(seen).groupBy(key).agg(F.max("top").alias("top")), marks, batch_id)
+    return (batch.dropDuplicates(RECORD_KEY).join(seen, key, "left")
+            .where("top IS NULL OR kafka_offset > top").drop("top"))
 
 
 LANDED_EVENTS = T.StructType([
@@ -167,51 +184,49 @@ LANDED_EVENTS = T.StructType([
 ])
 
 
-def land_events_queries(records: DataFrame, table: str, quarantine: str,
-                        checkpoint: str) -> list[DataStreamWriter]:
-    """Land valid typed events partitioned by event date; invalid records go to quarantine.
+def land_events_query(records: DataFrame, table: str, quarantine: str, checkpoint: str) -> DataStreamWriter:
+    """Land valid typed events partitioned by event date, and invalid records in quarantine, in one pass.
 
-    Two queries over the same topic, each with its own checkpoint and an
-    exactly-once file sink; both drop replayed copies before writing.
+    Each batch writes a folder of its own in both tables; a batch that runs
+    again replaces its folders.
     """
-    valid = (codecs.decode_user_events(distinct_records(records), dedupe=False)
-             .withColumn("event_date", F.to_date("event_time")))
-    rejected = codecs.rejected_user_events(distinct_records(records), dedupe=False)
-    return [
-        valid.writeStream.format("parquet").partitionBy("event_date").option("path", table)
-        .option("checkpointLocation", f"{checkpoint}/events"),
-        rejected.writeStream.format("parquet").option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoint}/quarantine"),
-    ]
+    def land(batch: DataFrame, batch_id: int) -> None:
+        new = codecs.events_with_reason(new_records(batch, f"{checkpoint}/offsets", batch_id)).persist()
+        valid = codecs.valid_events(new).withColumn("event_date", F.to_date("event_time"))
+        (valid.repartition("event_date").write.mode("overwrite").partitionBy("event_date")
+         .parquet(f"{table}/batch_id={batch_id}"))
+        write_batch(codecs.invalid_events(new), quarantine, batch_id)
+        new.unpersist()
+
+    return records.writeStream.foreachBatch(land).option("checkpointLocation", f"{checkpoint}/events")
 
 
 def land_user_events(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
     rp = _replay(spark, base, "land-user-events", {"event_msgs": "ingest_ts"}, slices)
     table, quarantine = rp.output("user_events"), rp.output("quarantine")
-    rp.run(lambda: land_events_queries(rp.stream("event_msgs"), table, quarantine, rp.checkpoint("land")))
+    rp.run(lambda: [land_events_query(rp.stream("event_msgs"), table, quarantine, rp.checkpoint("land"))])
     return spark.read.schema(LANDED_EVENTS).parquet(table).select(*[f.name for f in LANDED_EVENTS.fields])
 
 
 def hourly_revenue_query(records: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
-    """Hourly purchase revenue per channel, updated as events arrive; no event is late.
+    """Purchase revenue per channel and hour of each batch's new events; no event is late.
 
-    Windows have no watermark, so a window keeps accepting events however late
-    they come (state is one row per channel and hour).  Each batch writes the
-    windows it changed.
+    The revenue of a window is the sum over all batches, however late they
+    come, so nothing but the partitions' offsets is kept between batches.
     """
-    ev = codecs.decode_user_events(distinct_records(records), dedupe=False)
-    agg = revenue_by_window(ev)
-    return (agg.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: write_batch(df, out, bid))
-            .option("checkpointLocation", checkpoint))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = codecs.decode_user_events(new_records(batch, f"{checkpoint}/offsets", batch_id), dedupe=False)
+        write_batch(revenue_by_window(new), out, batch_id)
+
+    return records.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/windows")
 
 
 def hourly_revenue_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
     rp = _replay(spark, base, "hourly-revenue-stream", {"event_msgs": "ingest_ts"}, slices)
     out = rp.output("windows")
     rp.run(lambda: [hourly_revenue_query(rp.stream("event_msgs"), out, rp.checkpoint("windows"))])
-    return latest_per_key(out, spark, ["channel", "window_start"]).select(
-        "channel", "window_start", "window_end", "purchases", "priced", "revenue")
+    return (spark.read.parquet(out).groupBy("channel", "window_start", "window_end")
+            .agg(F.sum("purchases").alias("purchases"), F.sum("priced").alias("priced"), F.sum("revenue").alias("revenue")))
 
 
 def relay_query(records: DataFrame, input_topic: str, output_topic: str, sink_format: str,
@@ -381,7 +396,7 @@ def path_tracker_queries(events: DataFrame, configs: DataFrame, config_path: str
     paths = closed_paths_query(codecs.decode_user_events(distinct_records(events), dedupe=False))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        cfg = spark.read.parquet(config_path)
+        cfg = spark.read.schema(valid_cfg.schema).parquet(config_path)
         reported = report_long_paths(batch, cfg)
         write_batch(encode_results(reported), topic, batch_id)
 

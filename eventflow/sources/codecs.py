@@ -47,10 +47,10 @@ def user_event_fields(records: DataFrame) -> DataFrame:
     texts = parsed.select(
         *records.columns, v.alias(_V), J.is_object(v, "payload").alias("_obj"),
         J.text(v["userId"]).alias("_uid"), J.text(v["channel"]).alias("_ch"),
-        J.text(v["eventType"]).alias("_et"), J.text(v["eventTime"]).alias("_tm"),
+        J.text(v["eventType"]).alias("_et"), J.integer_or_digits(v["eventTime"]).alias("_tm"),
         J.text(v["data"], "$.productId").alias("_pid"), J.text(v["data"], "$.price").alias("_pr"),
         J.text(v["data"], "$.amount").alias("_am"))
-    event_time = J.millis_to_ts(J.integer_or_digits(F.col("_tm")))
+    event_time = J.millis_to_ts(F.col("_tm"))
     quoted_types = [f'"{t}"' for t in EVENT_TYPES]
     reason = _first_failure([
         ("null_payload", F.col("payload").isNull()),
@@ -76,7 +76,8 @@ USER_EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "ingest_ts", "user_id",
                       "event_type", "event_time", "product_id", "price", "amount"]
 
 
-def _events_with_reason(records: DataFrame, dedupe: bool) -> DataFrame:
+def events_with_reason(records: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Every record with its first failed check, and its typed fields or its payload."""
     f = user_event_fields(records)
     typed = f.select("kafka_partition", "kafka_offset", "ingest_ts", "reason",
                      F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
@@ -106,14 +107,20 @@ def decode_user_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     Parsing and projection happen before the de-duplicating shuffle, so only
     typed columns cross the network (payloads only for the few invalid records).
     """
-    t = _events_with_reason(records, dedupe)
-    return t.where(F.col("reason").isNull()).select(*USER_EVENT_COLUMNS)
+    return valid_events(events_with_reason(records, dedupe))
+
+
+def valid_events(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).select(*USER_EVENT_COLUMNS)
 
 
 def rejected_user_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """The quarantine: records failing validation, with the first failed check."""
-    t = _events_with_reason(records, dedupe)
-    return (t.where(F.col("reason").isNotNull())
+    return invalid_events(events_with_reason(records, dedupe))
+
+
+def invalid_events(checked: DataFrame) -> DataFrame:
+    return (checked.where(F.col("reason").isNotNull())
             .select("kafka_partition", "kafka_offset", "ingest_ts", "reason", "payload"))
 
 
@@ -128,8 +135,8 @@ def config_fields(records: DataFrame) -> DataFrame:
                                    "maxPurchasePathLength"])
     parsed = records.withColumn(_V, j)
     v = F.col(_V)
-    history = J.integer_or_digits(J.text(v["historyPurchaseTimes"]), signed=True).try_cast("int")
-    limit = J.integer_or_digits(J.text(v["maxPurchasePathLength"]), signed=True).try_cast("int")
+    history = J.integer_or_digits(v["historyPurchaseTimes"], signed=True).try_cast("int")
+    limit = J.integer_or_digits(v["maxPurchasePathLength"], signed=True).try_cast("int")
     date_text = F.when(J.is_string(J.text(v["registerDate"])), J.string_value(v["registerDate"]))
     register_date = F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                            F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd")).cast("date"))
@@ -163,16 +170,15 @@ def metric_fields(records: DataFrame) -> DataFrame:
     """Add ``valid`` and typed metric columns.
 
     Valid: a JSON object with a string name and an integer timeStamp, read as
-    epoch milliseconds.  ``fields`` keeps numeric entries as doubles, ``tags``
+    epoch milliseconds; ``ts`` is null where a timestamp cannot hold it.  ``fields`` keeps numeric entries as doubles, ``tags``
     keeps string entries; host_ip and cluster repeat those tags.
     """
     j = J.parse_fields("payload", ["name", "timeStamp", "fields", "tags"])
     parsed = records.withColumn(_V, j)
     v = F.col(_V)
-    ts_text = J.text(v["timeStamp"])
-    ts = J.millis_to_ts(F.when(J.is_integer(ts_text), ts_text.try_cast("bigint")))
-    valid = F.coalesce(J.is_object(v, "payload") & J.is_string(J.text(v["name"])) & ts.isNotNull(),
-                       F.lit(False))
+    is_time = J.is_integer(v["timeStamp"])
+    ts = J.millis_to_ts(F.when(is_time, J.text(v["timeStamp"]).try_cast("bigint")))
+    valid = F.coalesce(J.is_object(v, "payload") & J.is_string(J.text(v["name"])) & is_time, F.lit(False))
     out = (parsed
            .withColumn("valid", valid)
            .withColumn("name", F.when(F.col("valid"), J.string_value(v["name"])))
