@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventflow.llm.store import materialize
 
 SAMPLE = 4096        # vectors that set where each hash bit divides the data
-PAGE = 4096
+PAGE = 16384
 
 
 def _first(rows: DataFrame, key: list[str], order: list, k: int) -> DataFrame:
