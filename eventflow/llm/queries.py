@@ -28,7 +28,11 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     found = pii.find_pii(docs, pii.learn_spans(docs)).select("doc_id", "spans")
     base_spans = F.filter("spans", lambda s: s["base"])
     told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+
+    def strict(kind: str):
+        return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [strict(kind) for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(told(base_spans), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
 
 
