@@ -166,8 +166,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
             .where("p.v is not null")
             .select(F.greatest("p.u", "p.v").alias("u"), F.least("p.u", "p.v").alias("v"))
             .distinct().join(best, ["u", "v"], "left_anti"))
-    links = links.unionByName(_confirmed(rest, sets, min_percent))
-    group = connected_components(links)
+    # the groups found so far go on as stars, so only the new links are followed again
+    more = materialize(_confirmed(rest, sets, min_percent), "more-links")
+    group = connected_components(group.select(F.col("id").alias("u"), F.col("component").alias("v")).unionByName(more))
 
     members = (nodes.select("print_a", "print_b", "node")
                .join(group.withColumnRenamed("id", "node"), "node", "left")
