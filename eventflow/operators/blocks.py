@@ -64,13 +64,15 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
 
 
 def keyed_prefix(df: DataFrame, keys: list[str], order: list[str], block: Column | None,
-                 specs: list[Prefix]) -> DataFrame:
+                 specs: list[Prefix], blocks_per_span: int | None = None) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     With ``block`` None this is a plain window per key (fine when keys are
     many and small).  With a block column, the scan is split as described in
     the module docstring; ``block`` must not decrease along ``order`` within a
     key.  ``keys`` may be empty for a global scan (for example a watermark).
+    With ``blocks_per_span`` the block table is itself scanned in spans of that
+    many block numbers, for scans with many narrow blocks.
     Sum results count a missing value as 0; max/min results are null when no
     value has been seen.
     """
@@ -93,9 +95,16 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list[str], block: Column
     totals = b.groupBy(*part_keys).agg(*[
         _AGG[s.kind](f"_val_{i}").alias(f"_bt_{i}") for i, s in enumerate(specs)])
     # 2. exclusive prefix over blocks of the same key: the small block table
-    wb = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part_keys, *[
-        _AGG[s.kind](f"_bt_{i}").over(wb).alias(f"_off_{i}") for i, s in enumerate(specs)])
+    if blocks_per_span:
+        before = [Prefix(f"_before_{i}", F.col(f"_bt_{i}"), s.kind, inclusive=False) for i, s in enumerate(specs)]
+        spans = keyed_prefix(totals.withColumnRenamed(BLOCK, "_narrow"), keys, ["_narrow"],
+                             F.floor(F.col("_narrow") / F.lit(blocks_per_span)), before)
+        offsets = spans.select(*keys, F.col("_narrow").alias(BLOCK),
+                               *[F.col(f"_before_{i}").alias(f"_off_{i}") for i in range(len(specs))])
+    else:
+        wb = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(*part_keys, *[
+            _AGG[s.kind](f"_bt_{i}").over(wb).alias(f"_off_{i}") for i, s in enumerate(specs)])
     # 3. scan within the block and combine with the offset
     joined = _null_safe_join(b, offsets, part_keys)
     w = Window.partitionBy(*part_keys).orderBy(*ordering)

@@ -4,8 +4,9 @@ The watermark a row meets is the greatest event time among rows that arrived
 strictly before it, minus a delay; it advances after every row, so results
 are deterministic.  This global running maximum is computed as a blocked scan
 with no key (:mod:`eventflow.operators.blocks`): arrival time is cut into
-blocks, each block's maximum is taken in parallel, a prefix runs over the
-small block table, and rows are scanned only inside their block.
+blocks of a second, each block's maximum is taken in parallel, the blocks are
+scanned in spans of an hour, and rows only inside their block, so no task gets
+more than a second of the input.
 
 A ``(row, window)`` pair is *on time* when there is no watermark yet or the
 watermark is before the window's last instant (end minus 1 ms), a *late
@@ -21,7 +22,8 @@ from eventflow.operators.blocks import Prefix, keyed_prefix, time_block
 from eventflow.operators.joins import with_window
 
 # Width of the arrival-time blocks used for the running maximum.
-WATERMARK_BLOCK_SECONDS = 3600
+WATERMARK_BLOCK_SECONDS = 1
+BLOCKS_PER_SPAN = 3600
 
 ON_TIME, LATE_UPDATE, DROPPED = "on_time", "late_update", "dropped"
 
@@ -40,7 +42,8 @@ def with_watermark(df: DataFrame, order: list[str], ts: str, delay_seconds: floa
     removed first: they are rejected and do not move the watermark.
     """
     block = time_block(order[0], block_seconds)
-    scanned = keyed_prefix(df, [], order, block, [Prefix("_max_before", F.col(ts), "max", False)])
+    scanned = keyed_prefix(df, [], order, block, [Prefix("_max_before", F.col(ts), "max", False)],
+                           BLOCKS_PER_SPAN)
     return (scanned.withColumn(out, F.col("_max_before") - _interval_us(delay_seconds))
             .drop("_max_before"))
 

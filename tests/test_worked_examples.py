@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from eventflow.operators.joins import asof_join
+from eventflow.operators.lateness import with_watermark
 from eventflow.operators.running import running_list
 from eventflow.plans import streams
 from eventflow.sources import codecs
@@ -74,3 +75,13 @@ def test_landing_keeps_lagging_partitions_and_drops_replayed_records(spark, tmp_
     whole = ([(0, i) for i in range(6)] + [(1, i) for i in range(1, 6)], [0])
     assert land(behind) == whole
     assert land(ahead[2:] + behind[:3]) == whole
+
+
+@pytest.mark.parametrize("block_seconds", [1, 7, 3600])
+def test_watermark_does_not_depend_on_the_block_width(spark, block_seconds):
+    minutes = [5, 3, None, 9, 2, 200, 100, 300]
+    rows = [(i, AT + dt.timedelta(minutes=25 * (i // 2)), AT + dt.timedelta(minutes=m)) for i, m in enumerate(minutes) if m is not None]
+    df = spark.createDataFrame(rows, "seq int, arrival_ts timestamp, event_ts timestamp")
+    got = with_watermark(df, ["arrival_ts", "seq"], "event_ts", 60, block_seconds=block_seconds).collect()
+    after = {0: None, 1: 4, 3: 4, 4: 8, 5: 8, 6: 199, 7: 199}
+    assert {r.seq: r.watermark for r in got} == {i: m and AT + dt.timedelta(minutes=m) for i, m in after.items()}
