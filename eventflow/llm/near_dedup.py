@@ -5,10 +5,12 @@ a Jaccard similarity of at least ``min_percent``.  Documents with equal shingle
 sets are one node.  Each tree of the forest sorts all nodes by its own sequence
 of signature values; the nodes standing next to each other there share the
 longest prefixes, so how deep a prefix is compared adapts to how dense its
-region is.  Neighbours whose sketches agree enough are confirmed on the full
-sets, and links are closed to groups.  Every order is sorted over all
-partitions, so a large group of copies never meets in one task, and a node has
-at most ``2 * trees * reach`` candidates.
+region is.  Neighbours whose sketches agree enough are candidates; each node's
+most promising one is confirmed on the full sets, and links are closed to
+groups.  The nodes with candidates are then sorted once more, and only those
+neighbours are confirmed that lie in different groups, so members of a large
+group are not paired again.  Every order is sorted over all partitions, so a
+large group of copies never meets in one task.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from eventflow.llm.store import materialize
 
 HASHES = 96        # values in a signature
 DEPTH = 6          # signature values in a tree's sort key
-SKETCH = 48        # signature values of which a byte travels with the sort key
+SKETCH = 48        # signature values of which four bits travel with the sort key
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -58,7 +60,8 @@ def _per_text(size: int, with_sets: bool) -> Callable[[Iterator[pa.RecordBatch]]
                     continue
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v)]) for v in (words.mix(values), words.mix(~values))]
                 prints = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
-                signed = _signatures(values, bounds).astype(">u4")
+                # the low half tells values apart; the high half of a minimum is mostly zeros
+                signed = _signatures(values, bounds).astype(np.uint16).astype(">u2")
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(bounds)),
                      pa.array(prints[:, 0].view(np.int64)), pa.array(prints[:, 1].copy().view(np.int64)),
@@ -75,40 +78,55 @@ def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             for start in range(0, len(batch), 4096):
                 part = batch.slice(start, 4096)
                 ids = part["node"].to_numpy()
-                signed = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint8).reshape(len(part), HASHES, 4)
-                sketch = pa.array([row.tobytes() for row in signed[:, :SKETCH, 3]], pa.binary())
+                signed = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint8).reshape(len(part), HASHES, 2)
+                low = signed[:, :SKETCH, 1] & 15
+                sketch = pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())
                 for t, order in enumerate(orders):
                     # equal prefixes are ordered by a value of the tree's own, so that each tree pairs them anew
                     tie = words.mix(ids.view(np.uint64) + np.uint64(t << 48)).astype(">u8").view(np.uint8).reshape(-1, 8)
                     keys = np.concatenate([np.full((len(part), 1), t, np.uint8),
                                            signed[:, order].reshape(len(part), -1), tie[:, :4]], axis=1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row.tobytes() for row in keys], pa.binary()), part["node"], sketch],
-                        ["key", "node", "sketch"])
+                        [pa.array([row.tobytes() for row in keys], pa.binary()), part["node"], part["component"], sketch],
+                        ["key", "node", "component", "sketch"])
     return run
 
 
 def _neighbours(reach: int, least_equal: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, trees, sketches = np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros((0, SKETCH), np.uint8)
+        kept = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros((0, SKETCH // 2), np.uint8)]
         for batch in batches:
             if not len(batch):
                 continue
-            new = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
-            tree = np.fromiter((k[0] for k in batch["key"].to_pylist()), np.uint8, len(batch))
-            ids = np.concatenate([ids, batch["node"].to_numpy()])
-            trees, sketches = np.concatenate([trees, tree]), np.concatenate([sketches, new])
+            new = [batch["node"].to_numpy(), batch["component"].to_numpy(),
+                   np.fromiter((k[0] for k in batch["key"].to_pylist()), np.uint8, len(batch)),
+                   np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH // 2)]
+            ids, groups, trees, sketches = kept = [np.concatenate(both) for both in zip(kept, new)]
             for step in range(1, reach + 1):
-                equal = (sketches[:-step] == sketches[step:]).sum(axis=1)
-                hit = np.flatnonzero((equal >= least_equal) & (trees[:-step] == trees[step:]))
-                a, b = ids[hit], ids[hit + step]
+                apart = np.flatnonzero((groups[:-step] != groups[step:]) & (trees[:-step] == trees[step:]))
+                differ = sketches[apart] ^ sketches[apart + step]
+                equal = (differ < 16).sum(axis=1) + (differ & 15 == 0).sum(axis=1)
+                close = equal >= least_equal
+                a, b = apart[close], apart[close] + step
+                a, b = np.where(ids[a] > ids[b], a, b), np.where(ids[a] > ids[b], b, a)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(equal[hit].astype(np.int32))],
-                    ["u", "v", "equal"])
-            ids, trees, sketches = ids[-reach:], trees[-reach:], sketches[-reach:]
+                    [pa.array(ids[a]), pa.array(ids[b]), pa.array(groups[a]), pa.array(groups[b]),
+                     pa.array(equal[close].astype(np.int32))], ["u", "v", "cu", "cv", "equal"])
+            kept = [values[-reach:] for values in kept]
     return run
 
 
+def _candidates(nodes: DataFrame, trees: int, reach: int, min_percent: int) -> DataFrame:
+    """Pairs of nodes of different components that stand close in a tree and may be similar enough."""
+    order = nodes.select("node", "component", "signature").mapInArrow(
+        _tree_rows(trees), "key binary, node long, component long, sketch binary")
+    # five standard deviations below the agreement expected at the lowest similarity; one in 16 others agrees by chance
+    share = min_percent / 100 + (1 - min_percent / 100) / 16
+    least_equal = int(SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5)
+    return (order.repartitionByRange("key").sortWithinPartitions("key")
+            .mapInArrow(_neighbours(reach, least_equal), "u long, v long, cu long, cv long, equal int"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     a = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
@@ -141,31 +159,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
         "doc_id long, n_shingles long, print_a long, print_b long, signature binary"), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     nodes = known.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
-    order = nodes.select("node", "signature").mapInArrow(_tree_rows(trees), "key binary, node long, sketch binary")
-    # six standard deviations below the agreement expected at the lowest similarity
-    share = min_percent / 100
-    least_equal = int(SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5)
-    pairs = (order.repartitionByRange("key").sortWithinPartitions("key")
-             .mapInArrow(_neighbours(reach, least_equal), "u long, v long, equal int"))
+    pairs = _candidates(nodes.withColumn("component", F.col("node")), trees, reach, min_percent)
     pairs = materialize(pairs.groupBy("u", "v").agg(F.max("equal").alias("equal")), "pairs")
 
     ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    sets = materialize(docs.join(ends, "doc_id", "left_semi").mapInArrow(
-        _per_text(shingle_words, with_sets=True), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
+    sets = materialize(docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        _per_text(shingle_words, with_sets=True), "doc_id long, shingles array<long>"), "sets")
     # each node's most promising link first; the rest only where it would still join two groups
     best = pairs.groupBy("u").agg(F.max_by("v", F.struct("equal", "v")).alias("v"))
     links = materialize(_confirmed(best, sets, min_percent), "links")
     group = connected_components(links)
-    in_group = group.join(_centres(links, group), "component", "left")
-    rest = (pairs.join(in_group.select(F.col("id").alias("u"), F.col("component").alias("cu"), F.col("centre").alias("hu")), "u", "left")
-            .join(in_group.select(F.col("id").alias("v"), F.col("component").alias("cv"), F.col("centre").alias("hv")), "v", "left")
-            .where("coalesce(cu, u) != coalesce(cv, v)"))
+    placed = (ends.select(F.col("doc_id").alias("node")).join(group.withColumnRenamed("id", "node"), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component")))
+    across = materialize(_candidates(nodes.join(placed, "node"), trees, reach, min_percent).drop("equal").distinct(), "across")
     # a document that its neighbours in a group are too far from may still be close to the text they were copied from
-    rest = (rest.select(F.explode(F.array(F.struct("u", "v"), F.struct("u", F.col("hv").alias("v")),
-                                          F.struct(F.col("v").alias("u"), F.col("hu").alias("v")))).alias("p"))
-            .where("p.v is not null")
-            .select(F.greatest("p.u", "p.v").alias("u"), F.least("p.u", "p.v").alias("v"))
-            .distinct().join(best, ["u", "v"], "left_anti"))
+    centred = (across.select(F.col("u").alias("id"), F.col("cv").alias("component")).union(across.select("v", "cu")).distinct()
+               .join(_centres(links, group), "component")
+               .select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")))
+    rest = across.select("u", "v").union(centred).distinct().join(best, ["u", "v"], "left_anti")
     # the groups found so far go on as stars, so only the new links are followed again
     more = materialize(_confirmed(rest, sets, min_percent), "more-links")
     group = connected_components(group.select(F.col("id").alias("u"), F.col("component").alias("v")).unionByName(more))
