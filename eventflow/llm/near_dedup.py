@@ -162,7 +162,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     pairs = _candidates(nodes.withColumn("component", F.col("node")), trees, reach, min_percent)
     pairs = materialize(pairs.groupBy("u", "v").agg(F.max("equal").alias("equal")), "pairs")
 
-    ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
+    # written first, so that Spark knows its size before it chooses how to join the texts with it
+    ends = materialize(pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct(), "candidates")
     sets = materialize(docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _per_text(shingle_words, with_sets=True), "doc_id long, shingles array<long>"), "sets")
     # each node's most promising link first; the rest only where it would still join two groups
