@@ -7,15 +7,20 @@ of signature values; the nodes standing next to each other there share the
 longest prefixes, so how deep a prefix is compared adapts to how dense its
 region is.  Neighbours whose sketches agree enough are candidates; each node's
 most promising one is confirmed on the full sets, and links are closed to
-groups.  The nodes with candidates are then sorted once more, and only those
-neighbours are confirmed that lie in different groups, so members of a large
-group are not paired again.  Every order is sorted over all partitions, so a
-large group of copies never meets in one task.
+groups.  Copies of one text, each edited by itself, are often close to that
+text only and not to each other, so a candidate in another group is first
+compared with its neighbour's hub, the text that most links lead to, and then
+with the neighbour itself.  The nodes with candidates are sorted again by new
+sequences, now looking past members of their own group, until that adds no
+link.  Every order is sorted over all partitions, so a large group of copies
+never meets in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +75,8 @@ def _per_text(size: int, with_sets: bool) -> Callable[[Iterator[pa.RecordBatch]]
     return run
 
 
-def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    orders = [np.random.default_rng(100 + t).permutation(HASHES)[:DEPTH] for t in range(trees)]
+def _tree_rows(trees: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    orders = [np.random.default_rng(100 + turn * trees + t).permutation(HASHES)[:DEPTH] for t in range(trees)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +88,12 @@ def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 sketch = pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())
                 for t, order in enumerate(orders):
                     # equal prefixes are ordered by a value of the tree's own, so that each tree pairs them anew
-                    tie = words.mix(ids.view(np.uint64) + np.uint64(t << 48)).astype(">u8").view(np.uint8).reshape(-1, 8)
+                    tie = words.mix(ids.view(np.uint64) + np.uint64((turn * trees + t) << 48)).astype(">u8").view(np.uint8).reshape(-1, 8)
                     keys = np.concatenate([np.full((len(part), 1), t, np.uint8),
                                            signed[:, order].reshape(len(part), -1), tie[:, :4]], axis=1)
+                    if t % 2:
+                        # nodes look back only, so every other tree is sorted the other way round
+                        keys[:, 1:] ^= 0xFF
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row.tobytes() for row in keys], pa.binary()), part["node"], part["component"], sketch],
                         ["key", "node", "component", "sketch"])
@@ -93,6 +101,7 @@ def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _neighbours(reach: int, least_equal: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pair every row with the last ``reach`` rows of other components before it, however many of its own lie between."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros((0, SKETCH // 2), np.uint8)]
         for batch in batches:
@@ -101,30 +110,42 @@ def _neighbours(reach: int, least_equal: int) -> Callable[[Iterator[pa.RecordBat
             new = [batch["node"].to_numpy(), batch["component"].to_numpy(),
                    np.fromiter((k[0] for k in batch["key"].to_pylist()), np.uint8, len(batch)),
                    np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH // 2)]
+            at = np.arange(len(kept[0]), len(kept[0]) + len(batch))
             ids, groups, trees, sketches = kept = [np.concatenate(both) for both in zip(kept, new)]
-            for step in range(1, reach + 1):
-                apart = np.flatnonzero((groups[:-step] != groups[step:]) & (trees[:-step] == trees[step:]))
-                differ = sketches[apart] ^ sketches[apart + step]
+            starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+            lengths = np.diff(np.append(starts, len(ids)))
+            first = np.repeat(starts, lengths)
+            before = at - 1
+            for _ in range(reach):
+                before = np.where(groups[before] == groups[at], first[before] - 1, before)
+                there = (before >= 0) & (trees[before] == trees[at])
+                at, before = at[there], before[there]
+                differ = sketches[at] ^ sketches[before]
                 equal = (differ < 16).sum(axis=1) + (differ & 15 == 0).sum(axis=1)
                 close = equal >= least_equal
-                a, b = apart[close], apart[close] + step
-                a, b = np.where(ids[a] > ids[b], a, b), np.where(ids[a] > ids[b], b, a)
+                a, b = ids[at[close]], ids[before[close]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[a]), pa.array(ids[b]), pa.array(groups[a]), pa.array(groups[b]),
-                     pa.array(equal[close].astype(np.int32))], ["u", "v", "cu", "cv", "equal"])
-            kept = [values[-reach:] for values in kept]
+                    [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(equal[close].astype(np.int32))],
+                    ["u", "v", "equal"])
+                there = before > 0
+                at, before = at[there], before[there] - 1
+            # of 2 * reach runs of a component, at least every other one is not the next row's own
+            left = first + np.repeat(lengths, lengths) - np.arange(len(ids))
+            last = (left <= reach) & (first >= starts[-2 * reach:][0])
+            kept = [values[last] for values in kept]
     return run
 
 
-def _candidates(nodes: DataFrame, trees: int, reach: int, min_percent: int) -> DataFrame:
+def _candidates(nodes: DataFrame, trees: int, turn: int, reach: int, min_percent: int) -> DataFrame:
     """Pairs of nodes of different components that stand close in a tree and may be similar enough."""
     order = nodes.select("node", "component", "signature").mapInArrow(
-        _tree_rows(trees), "key binary, node long, component long, sketch binary")
+        _tree_rows(trees, turn), "key binary, node long, component long, sketch binary")
     # five standard deviations below the agreement expected at the lowest similarity; one in 16 others agrees by chance
     share = min_percent / 100 + (1 - min_percent / 100) / 16
     least_equal = int(SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5)
     return (order.repartitionByRange("key").sortWithinPartitions("key")
-            .mapInArrow(_neighbours(reach, least_equal), "u long, v long, cu long, cv long, equal int"))
+            .mapInArrow(_neighbours(reach, least_equal), "u long, v long, equal int")
+            .groupBy("u", "v").agg(F.max("equal").alias("equal")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -136,11 +157,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
             .where(100 * shared >= min_percent * (F.size("a") + F.size("b") - shared)).select("u", "v"))
 
 
-def _centres(links: DataFrame, group: DataFrame) -> DataFrame:
-    """The document with the most links of each group, as ``component, centre``."""
-    degree = (links.select(F.col("u").alias("id")).union(links.select("v")).groupBy("id").count())
-    return (degree.join(group, "id").groupBy("component")
-            .agg(F.max_by("id", F.struct("count", "id")).alias("centre")))
+def _merge(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` (``node``, ``component``) after joining the components that ``links`` connect."""
+    ends = [placed.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")) for end in "uv"]
+    edges = links.join(ends[0], "u").join(ends[1], "v").select(F.col("cu").alias("u"), F.col("cv").alias("v"))
+    joined = connected_components(edges).select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return materialize(placed.join(joined, "component", "left")
+                       .select("node", F.coalesce("into", "component").alias("component")), "placed")
+
+
+def _toward_hubs(apart: DataFrame, links: DataFrame) -> DataFrame:
+    """Each end of the pairs with the other end's hub: of that node and those it is linked with, the one with most links."""
+    both = links.select("u", "v").union(links.select("v", "u"))
+    degree = both.groupBy("v").count()
+    hubs = (both.union(degree.select("v", "v")).join(degree, "v").groupBy("u")
+            .agg(F.max_by("v", F.struct("count", "v")).alias("hub")).withColumnRenamed("u", "other"))
+    return (apart.select(F.col("u").alias("id"), F.col("v").alias("other")).union(apart.select("v", "u"))
+            .join(hubs, "other").select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct())
+
+
+def _link_groups(nodes: DataFrame, pairs: DataFrame, sets: DataFrame, placed: DataFrame, trees: int, reach: int,
+                 min_percent: int) -> DataFrame:
+    """``node, component`` of every node in ``placed``, after following ``pairs`` and those of new orders to the end."""
+    # each node's most promising link first; the rest only where it would still join two groups
+    trial = materialize(pairs.groupBy("u").agg(F.max_by("v", F.struct("equal", "v")).alias("v")), "trial")
+    trials, links = [trial], [materialize(_confirmed(trial, sets, min_percent), "links")]
+    placed = _merge(placed, links[0])
+    for turn in count(1):
+        known, by_hub = len(links), True
+        while True:
+            ends = [placed.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")) for end in "uv"]
+            apart = pairs.join(ends[0], "u").join(ends[1], "v").where("cu != cv").select("u", "v")
+            trial = _toward_hubs(apart, reduce(DataFrame.union, links)) if by_hub else apart
+            trial = materialize(trial.join(reduce(DataFrame.union, trials), ["u", "v"], "left_anti"), "trial")
+            more = None if trial.isEmpty() else materialize(_confirmed(trial, sets, min_percent), "links")
+            if more is not None:
+                trials.append(trial)
+            if more is not None and not more.isEmpty():
+                links.append(more)
+                placed, by_hub = _merge(placed, more), True
+            elif by_hub:
+                by_hub = False
+            else:
+                break
+        if turn > 1 and len(links) == known:
+            return placed
+        pairs = materialize(_candidates(nodes.join(placed, "node"), trees, turn, reach, min_percent), "pairs")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
@@ -159,31 +221,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
         "doc_id long, n_shingles long, print_a long, print_b long, signature binary"), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     nodes = known.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
-    pairs = _candidates(nodes.withColumn("component", F.col("node")), trees, reach, min_percent)
-    pairs = materialize(pairs.groupBy("u", "v").agg(F.max("equal").alias("equal")), "pairs")
+    pairs = materialize(_candidates(nodes.withColumn("component", F.col("node")), trees, 0, reach, min_percent), "pairs")
 
     # written first, so that Spark knows its size before it chooses how to join the texts with it
     ends = materialize(pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct(), "candidates")
     sets = materialize(docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _per_text(shingle_words, with_sets=True), "doc_id long, shingles array<long>"), "sets")
-    # each node's most promising link first; the rest only where it would still join two groups
-    best = pairs.groupBy("u").agg(F.max_by("v", F.struct("equal", "v")).alias("v"))
-    links = materialize(_confirmed(best, sets, min_percent), "links")
-    group = connected_components(links)
-    placed = (ends.select(F.col("doc_id").alias("node")).join(group.withColumnRenamed("id", "node"), "node", "left")
-              .select("node", F.coalesce("component", "node").alias("component")))
-    across = materialize(_candidates(nodes.join(placed, "node"), trees, reach, min_percent).drop("equal").distinct(), "across")
-    # a document that its neighbours in a group are too far from may still be close to the text they were copied from
-    centred = (across.select(F.col("u").alias("id"), F.col("cv").alias("component")).union(across.select("v", "cu")).distinct()
-               .join(_centres(links, group), "component")
-               .select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")))
-    rest = across.select("u", "v").union(centred).distinct().join(best, ["u", "v"], "left_anti")
-    # the groups found so far go on as stars, so only the new links are followed again
-    more = materialize(_confirmed(rest, sets, min_percent), "more-links")
-    group = connected_components(group.select(F.col("id").alias("u"), F.col("component").alias("v")).unionByName(more))
+    placed = ends.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    group = _link_groups(nodes, pairs, sets, placed, trees, reach, min_percent)
 
     members = (nodes.select("print_a", "print_b", "node")
-               .join(group.withColumnRenamed("id", "node"), "node", "left")
+               .join(group, "node", "left")
                .select("print_a", "print_b", F.coalesce("component", "node").alias("component")))
     found = (signed.select("doc_id", "n_shingles", "print_a", "print_b")
              .join(members, ["print_a", "print_b"], "left"))

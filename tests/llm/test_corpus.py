@@ -49,6 +49,21 @@ def test_near_duplicates_match_comparing_all_pairs(spark, size):
     assert kept.columns == ["doc_id", "text", "lang", "part"] and kept.count() == len(set(group))
 
 
+def test_copies_close_to_their_original_only_form_one_group(spark):
+    rng, original = random.Random(8), [f"word{i}" for i in range(110)]
+
+    def edited():
+        words = list(original)
+        for i in rng.sample(range(1, 109, 2), 5):
+            words[i] = f"edit{rng.random()}"
+        return " ".join(words)
+
+    texts = [edited() for _ in range(50000)]
+    texts[30000] = " ".join(original)
+    groups = near_dedup.near_duplicate_groups(docs_of(spark, texts), 2).groupBy("component_id").count().collect()
+    assert [tuple(g) for g in groups] == [(0, 50000)]
+
+
 def test_perplexity_separates_junk_from_text(spark):
     good, junk = sentences(400), [t.upper().replace(" ", "!! ") for t in sentences(20, 2)] + ["bridge " * 60] * 5
     docs = docs_of(spark, good + junk + [None, ""])
