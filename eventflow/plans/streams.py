@@ -209,14 +209,23 @@ def land_user_events(spark: SparkSession, base: str, slices: int = 3) -> DataFra
 
 
 def hourly_revenue_query(records: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
-    """Purchase revenue per channel and hour of each batch's new events; no event is late.
+    """Purchase revenue per channel and hour so far, for the windows that each batch changes; no event is late.
 
-    The revenue of a window is the sum over all batches, however late they
-    come, so nothing but the partitions' offsets is kept between batches.
+    The totals of all windows are written under the batch id, so a batch that
+    runs again adds to the same ones.
     """
+    keys, sums = ["channel", "window_start", "window_end"], ["purchases", "priced", "revenue"]
+
     def add(batch: DataFrame, batch_id: int) -> None:
         new = codecs.decode_user_events(new_records(batch, f"{checkpoint}/offsets", batch_id), dedupe=False)
-        write_batch(revenue_by_window(new), out, batch_id)
+        totals = revenue_by_window(new).withColumn("changed", F.lit(True))
+        if batch_id:
+            before = new.sparkSession.read.schema(totals.schema).parquet(f"{checkpoint}/totals/batch_id={batch_id - 1}")
+            totals = totals.unionByName(before.withColumn("changed", F.lit(False)))
+        totals = totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("changed").alias("changed"))
+        write_batch(totals, f"{checkpoint}/totals", batch_id)
+        written = new.sparkSession.read.schema(totals.schema).parquet(f"{checkpoint}/totals/batch_id={batch_id}")
+        write_batch(written.where("changed").drop("changed"), out, batch_id)
 
     return records.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/windows")
 
@@ -225,8 +234,7 @@ def hourly_revenue_stream(spark: SparkSession, base: str, slices: int = 3) -> Da
     rp = _replay(spark, base, "hourly-revenue-stream", {"event_msgs": "ingest_ts"}, slices)
     out = rp.output("windows")
     rp.run(lambda: [hourly_revenue_query(rp.stream("event_msgs"), out, rp.checkpoint("windows"))])
-    return (spark.read.parquet(out).groupBy("channel", "window_start", "window_end")
-            .agg(F.sum("purchases").alias("purchases"), F.sum("priced").alias("priced"), F.sum("revenue").alias("revenue")))
+    return latest_per_key(out, spark, ["channel", "window_start", "window_end"])
 
 
 def relay_query(records: DataFrame, input_topic: str, output_topic: str, sink_format: str,

@@ -45,6 +45,15 @@ def test_stream_matches_table_form(spark, request, folder, name, table_form):
     assert _rows(got, cols) == _rows(expected, cols)
 
 
+def test_latest_revenue_row_holds_the_whole_window(spark, small_dir):
+    rp = ST._replay(spark, small_dir, "revenue-test", {"event_msgs": "ingest_ts"}, 3)
+    out = rp.output("windows")
+    rp.run(lambda: [ST.hourly_revenue_query(rp.stream("event_msgs"), out, rp.checkpoint("windows"))])
+    expected = EV.hourly_channel_revenue(spark, small_dir)
+    latest = ST.latest_per_key(out, spark, ["channel", "window_start"])
+    assert _rows(latest, expected.columns) == _rows(expected, expected.columns)
+
+
 def test_relay_copies_every_payload_once_per_position(spark, small_dir):
     from eventflow.sources.tables import read_table
     got = ST.metric_topic_relay(spark, small_dir)
