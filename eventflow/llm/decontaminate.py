@@ -1,9 +1,8 @@
 """Find benchmark passages in training documents, edited copies included.
 
-Runs of a few words that a benchmark item shares with a document are seeds; the
-rarer half of an item's runs, counted over all documents, decides which
-documents meet the item.  The words around the seeds are then aligned with the
-item (Smith-Waterman), which tolerates replaced, missing and added words.
+Runs of a few words that a benchmark item shares with a document are seeds.  The
+words around them are aligned with every item that shares a seed
+(Smith-Waterman), which tolerates replaced, missing and added words.
 """
 
 from __future__ import annotations
@@ -134,11 +133,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, seed_words: int =
         "doc_id long, start long, region array<long>, grams array<long>"))
     found = materialize(found.withColumn("key", F.xxhash64("doc_id", "start", "region")), "regions")
     shared = found.select("key", F.explode("grams").alias("gram"))
-    often = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("uses"))
-    used = grams.join(often, "gram")
-    usual = used.groupBy("item_id").agg(F.percentile("uses", 0.5).alias("usual"))
-    seeds = used.join(usual, "item_id").where("uses <= usual").select("item_id", "gram")
-    pairs = shared.join(seeds, "gram").select("key", "item_id").distinct()
+    pairs = shared.join(grams, "gram").select("key", "item_id").distinct()
     aligned = (pairs.join(found.drop("grams").dropDuplicates(["key"]), "key").join(items.select("item_id", "item"), "item_id")
                .select("doc_id", "item_id", "start", "region", "item")
                .mapInArrow(_align_batches, "doc_id long, item_id long, score int, item_words int, end_word long"))

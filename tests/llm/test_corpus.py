@@ -92,6 +92,14 @@ def test_benchmark_copies_are_found_with_edits(spark):
     assert left.count() == len(texts) - 3
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    item, other = sentences(1, 3, 48)[0], sentences(2, 4)
+    edited = " ".join("replaced" if i % 6 == 5 else w for i, w in enumerate(item.split()))
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = decontaminate.benchmark_passages(docs_of(spark, [other[0], item, other[1] + " " + edited]), bench)
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
 def strict_spans(text):
     def digits(m):
         return re.sub("[^0-9]", "", m.group())
