@@ -4,7 +4,8 @@ A template is looked up by MinHash: each of several hash functions picks the
 template's smallest word shingle, and a window of a document matches if its
 smallest shingle under the same function is that one.  Windows overlap, so one
 of them covers every copy with little around it.  Matches are then checked by
-the share of the template's shingles that the window holds.
+the share of the template's shingles that the window holds.  Of templates that
+differ in a few words, such as two versions of a license, the best match counts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+CC_NOTICE = "This work is licensed under a Creative Commons {} License."
+
 # License notices as projects print them.
 TEMPLATES = {
     "MIT notice": "Released under the MIT License.",
@@ -21,9 +26,34 @@ TEMPLATES = {
     "Apache-2.0 terms": "Unless required by applicable law or agreed to in writing, software distributed under the License "
                         "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-3.0 header": GNU_HEADER.format("program", "General Public License", "3"),
+    "GPL-2.0 header": GNU_HEADER.format("program", "General Public License", "2"),
+    "GPL-2.0-only header": "you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                           "version 2 as published by the Free Software Foundation",
+    "LGPL-3.0 header": GNU_HEADER.format("library", "Lesser General Public License", "3"),
+    "LGPL-2.1 header": GNU_HEADER.format("library", "Lesser General Public License", "2.1"),
+    "AGPL-3.0 header": GNU_HEADER.format("program", "Affero General Public License", "3"),
+    "GPL-3.0 title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "GPL-2.0 title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-3.0 title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1 title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "AGPL-3.0 title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                      "MPL was not distributed with this file, You can obtain one at",
+    "ISC grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "BSD terms": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-4.0 license": CC_NOTICE.format("Attribution 4.0 International"),
+    "CC-BY-3.0 license": CC_NOTICE.format("Attribution 3.0 Unported"),
+    "CC-BY-SA-4.0 license": CC_NOTICE.format("Attribution-ShareAlike 4.0 International"),
+    "CC-BY-SA-3.0 license": CC_NOTICE.format("Attribution-ShareAlike 3.0 Unported"),
+    "CC-BY-NC-4.0 license": CC_NOTICE.format("Attribution-NonCommercial 4.0 International"),
 }
 SHINGLE = 5
 # A window is at most a quarter longer than the template, so a copy with 80 % of
@@ -61,7 +91,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_share: float = 0.8)
     """``doc_id, license, share, first_word`` for each license text found in a document.
 
     ``share`` is the part of the template's shingles found in the best place,
-    ``first_word`` where the first window with enough of them starts.  Null
+    ``first_word`` where the first window with enough of them starts.  A place
+    that holds a larger share of a similar template counts for that one only.  Null
     empty texts hold no license; repeated rows count as one document.
     """
     band = F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band")
@@ -70,7 +101,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_share: float = 0.8)
     # one small row for each template and function, held by every task
     anchors = F.array(*[F.lit(a) for a in sorted({m["anchor"] for m in marks})]).cast("array<bigint>")
     spark = docs.sparkSession
-    marks = F.broadcast(spark.createDataFrame(marks, "license string, template array<long>, band int, least long, anchor long"))
+    known = {m["license"]: m["template"] for m in marks}
+    rivals = {a: [r for b, r in known.items() if a != b and 2 * len({*t} & {*r}) >= len(t)] for a, t in known.items()}
+    marks = F.broadcast(spark.createDataFrame(
+        [(*m, rivals[m["license"]]) for m in marks],
+        "license string, template array<long>, band int, least long, anchor long, rivals array<array<long>>"))
 
     texts = with_shingles(docs.select("doc_id", "text").where("text is not null")).withColumnRenamed("shingles", "all")
     # a window can only match where it holds a template's smallest shingle
@@ -83,8 +118,17 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_share: float = 0.8)
     starts = F.expr("sequence(greatest(cast(floor((at - length) / step) as int) + 1, 0), cast(floor(at / step) as int))")
     windows = (hits.withColumn("step", step).withColumn("length", length).withColumn("nth", F.explode(starts))
                .withColumn("start", F.col("nth") * F.col("step"))
-               .withColumn("window", F.slice("all", F.col("start") + 1, F.col("length"))).drop("all"))
-    share = F.size(F.array_intersect("template", "window")) / F.size("template")
+               .withColumn("window", F.slice("all", F.col("start") + 1, F.col("length")))
+               # what a window cuts off may be the very word in which two templates differ
+               .withColumn("around", F.slice("all", F.greatest(F.col("start") - F.col("step"), F.lit(0)) + 1,
+                                               F.col("length") + 2 * F.col("step")))
+               .drop("all"))
+
+    def held(template: Column, words: str) -> Column:
+        return F.size(F.array_intersect(template, F.col(words))) / F.size(template)
+
+    share = held(F.col("template"), "window")
+    beaten = F.exists("rivals", lambda r: held(r, "around") > held(F.col("template"), "around"))
     matched = windows.where(_smallest(F.col("window"), F.col("band")) == F.col("least")).withColumn("share", share)
-    return (matched.where(F.col("share") >= min_share).groupBy("doc_id", "license")
+    return (matched.where(F.col("share") >= min_share).where(~beaten).groupBy("doc_id", "license")
             .agg(F.max("share").alias("share"), F.min("start").alias("first_word")))

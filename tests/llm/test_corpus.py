@@ -197,6 +197,13 @@ def test_licenses_are_found_with_small_changes(spark):
     assert set(got) == {(3, "MIT notice"), (4, "MIT grant")} and got[3, "MIT notice"] == 1 and 0.8 <= got[4, "MIT grant"] < 1
 
 
+def test_the_best_of_similar_licenses_is_reported(spark):
+    names = list(licenses.TEMPLATES)
+    texts = [f"some words before it {licenses.TEMPLATES[n]} and some words after it" for n in names]
+    found = licenses.find_licenses(docs_of(spark, texts), licenses.template_table(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(names))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     bench = spark.createDataFrame([], "item_id long, text string")
