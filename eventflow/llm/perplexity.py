@@ -183,11 +183,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, columns: list[str] | None
     """``columns`` of every row of ``docs``, its ``perplexity``, its language's ``threshold``, and ``accepted``.
 
     The threshold of a language is ``tolerance`` times the given quantile of the
-    perplexity of its held-out trusted documents; languages without any take
-    that of all languages.  A document is rejected when its perplexity is above the
+    perplexity of its held-out trusted documents; languages without any have a
+    null threshold, and all their texts are accepted.  A document is rejected when its perplexity is above the
     threshold and its text is over ``exp(margin)`` times less likely than one at
-    the threshold, which a few odd characters are not enough for.  Documents without text are not accepted.  With no
-    held-out document at all, every text is.
+    the threshold, which a few odd characters are not enough for.  Documents without text are not accepted.
     """
     held_out = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("held out")), F.lit(HELD_OUT)) == 0
     trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
@@ -197,9 +196,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, columns: list[str] | None
     language = F.coalesce("lang", F.lit("")).alias("language")
     measured = (scored.select("doc_id", language, "perplexity").join(trusted.where(held_out), "doc_id", "left_semi"))
     level = (F.percentile_approx("perplexity", quantile, 10000) * tolerance).alias("threshold")
-    overall = measured.agg(level).first()[0]
     judged = scored.withColumn("language", language).join(
         measured.groupBy("language").agg(level), "language", "left")
-    limit = F.coalesce("threshold", F.lit(overall if overall is not None else float("inf")))
-    excess = F.col("symbols") * (F.log("perplexity") - F.log(limit))
-    return judged.select(*columns, "perplexity", limit.alias("threshold"), F.coalesce(excess <= margin, F.lit(False)).alias("accepted"))
+    excess = F.col("symbols") * (F.log("perplexity") - F.log("threshold"))
+    accepted = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (excess <= margin))
+    return judged.select(*columns, "perplexity", "threshold", accepted.alias("accepted"))

@@ -73,6 +73,13 @@ def test_perplexity_separates_junk_from_text(spark):
     assert all((r.perplexity is None) == (not r.text) for r in rows)
 
 
+def test_languages_without_trusted_text_are_kept(spark):
+    good, other = sentences(300), [t.upper().replace(" ", "!! ") for t in sentences(20, 2)]
+    docs = docs_of(spark, good).union(spark.createDataFrame([(300 + i, t, "xx", 7) for i, t in enumerate(other)], DOCS))
+    rows = perplexity.judge_quality(docs, docs.where("doc_id < 300").select("doc_id")).where("lang = 'xx'").collect()
+    assert len(rows) == 20 and all(r.accepted and r.threshold is None for r in rows)
+
+
 def test_probabilities_of_a_context_sum_to_one(spark):
     from pyspark.sql import functions as F
     counts = spark.createDataFrame([(a << 16 | b, n) for a, b, n in [(5, 6, 4), (5, 7, 1), (6, 5, 2), (7, 5, 3), (7, 7, 1)]], "gram long, n long")
