@@ -131,6 +131,8 @@ def number_slots(rows: DataFrame) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
     """Write ``docs`` as Parquet with a folder ``shard=N`` for each shard, rows by slot."""
-    placed = assign_shards(docs, shards).select("doc_id", "shard", "slot").dropDuplicates(["doc_id"])
-    (docs.join(placed, "doc_id").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    placed = assign_shards(docs, shards).drop("size").dropDuplicates(["doc_id", "text_crc32"])
+    same = (docs["doc_id"].eqNullSafe(placed["doc_id"])
+            & (F.crc32(F.encode(F.coalesce(docs["text"], F.lit("")), "UTF-8")) == placed["text_crc32"]))
+    (docs.join(placed, same).drop(placed["doc_id"], placed["text_crc32"]).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))

@@ -149,6 +149,13 @@ def test_shards_are_minimal_and_slots_gapless(spark):
     assert sharding.least_cuts(groups, 3)[0] == 14
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    rows = [(i, f"text {i}", "en", 7) for i in range(20)] + [(None, "no id", "en", 7), (None, None, "en", 7), (3, "other", "en", 7), (3, "other", "en", 7)]
+    sharding.write_shards(spark.createDataFrame(rows, DOCS), f"{tmp_path}/shards", 3)
+    written = spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "text", "lang", "part").collect()
+    assert sorted(map(repr, map(tuple, written))) == sorted(map(repr, rows))
+
+
 def test_piece_ids_equal_the_library(spark):
     import os
     import sentencepiece
