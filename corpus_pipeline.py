@@ -14,7 +14,7 @@ from eventflow.llm.store import materialize
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that a model of trusted text finds too unlikely, and those without text."""
-    trusted = spark.read.parquet(f"{base}/labels.parquet").where("quality = 1")
+    trusted = spark.read.parquet(f"{base}/labels.parquet").where("quality = 1 and toxic = 0")
     return perplexity.judge_quality(docs, trusted).where("accepted").select(docs.columns)
 
 

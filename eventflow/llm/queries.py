@@ -18,7 +18,7 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Perplexity of every document and whether it passes its language's threshold, to drop junk before training."""
-    trusted = _table(spark, base, "labels").where("quality = 1")
+    trusted = _table(spark, base, "labels").where("quality = 1 and toxic = 0")
     return perplexity.judge_quality(_table(spark, base, "documents"), trusted, ["doc_id", "lang"])
 
 

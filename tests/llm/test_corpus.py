@@ -80,6 +80,15 @@ def test_languages_without_trusted_text_are_kept(spark):
     assert len(rows) == 20 and all(r.accepted and r.threshold is None for r in rows)
 
 
+def test_toxic_documents_are_not_trusted(spark, tmp_path):
+    import corpus_pipeline
+    good, toxic = sentences(300), [t.upper().replace(" ", "!! ") for t in sentences(100, 2)]
+    docs = docs_of(spark, good + toxic)
+    # made-up labels
+    docs.selectExpr("doc_id", "1 AS quality", "int(doc_id >= 300) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).where("doc_id >= 300").count() == 0
+
+
 def test_probabilities_of_a_context_sum_to_one(spark):
     from pyspark.sql import functions as F
     counts = spark.createDataFrame([(a << 16 | b, n) for a, b, n in [(5, 6, 4), (5, 7, 1), (6, 5, 2), (7, 5, 3), (7, 7, 1)]], "gram long, n long")
