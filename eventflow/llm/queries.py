@@ -1,12 +1,12 @@
-"""Jobs over the corpus tables ``documents``, ``labels``, ``benchmark`` and ``embeddings`` in folder ``base``."""
+"""Jobs over the corpus tables in folder ``base``: documents, labels, benchmark items, embeddings and web pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import (decontaminate, licenses, near_dedup, perplexity, pieces, pii, sharding, token_files,
-                           vector_search)
+from eventflow.llm import (decontaminate, fill_middle, licenses, main_text, near_dedup, perplexity, pieces, pii, sharding,
+                           token_files, vector_search, whitening)
 from eventflow.session import scratch_path
 
 END_OF_DOCUMENT = 2
@@ -78,3 +78,21 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of every document, by distinct pairs of neighbouring words."""
     return near_dedup.near_duplicate_groups(_table(spark, base, "documents"), shingle_words=2, min_percent=80)
+
+
+def article_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other parts around it."""
+    pages = _table(spark, base, "pages")
+    return main_text.extract_articles(pages, main_text.learn_weights(pages))
+
+
+def filled_middles(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged for learning to fill in a middle, as digests of the output and of the text rebuilt from it."""
+    moved = fill_middle.move_middles(_table(spark, base, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding along the four directions of most variance, scaled to unit variance."""
+    return whitening.whiten(_table(spark, base, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
