@@ -119,12 +119,15 @@ class PageReader:
                 end = RAW_ENDS[tag].search(html, at)
                 at = end.start() if end else len(html)
             elif tag and tag not in VOID and tag not in RAW:
+                part = self.in_part
                 if found[1]:
                     self._end(tag)
                 elif tag not in ("br", "hr"):
                     self._start(tag, found[3])
-                if not self.in_part or tag not in INLINE:
-                    pieces.append(Piece(None, PART if self.in_part else tag, self.in_mark > 0))
+                if tag not in INLINE:
+                    pieces.append(Piece(None, PART if part or self.in_part else tag, self.in_mark > 0))
+                elif not part and not self.in_part:
+                    pieces.append(Piece(None, tag, self.in_mark > 0))
         self._words(html[at:], pieces)
         self._close(0)
         return pieces
