@@ -181,12 +181,15 @@ class PageReader:
 
 
 def learn_weights(pages: DataFrame, most: int = 2000) -> Weights:
-    """Weights from at most ``most`` of the ``pages`` (``html``) that mark their article, picked by hash.
+    """Weights from at most ``most`` of the ``pages`` (``page_id``, ``html``) that mark their article, picked by hash.
 
-    Without such pages the usual counts decide alone.
+    They are looked for among four times as many pages.  Without such pages
+    the usual counts decide alone.
     """
-    marked = pages.where(F.lower("html").contains("<article")).select("html")
-    sample = [r.html for r in marked.orderBy(F.xxhash64("html")).limit(most).toLocalIterator()]
+    place = F.xxhash64("page_id", F.length("html"))
+    drawn = pages.where(F.pmod(place, F.lit(1 << 30)) <= (4 * most << 30) // max(pages.count(), 4 * most))
+    marked = drawn.where(F.lower("html").contains("<article"))
+    sample = [r.html for r in marked.orderBy(place, "html").limit(most).select("html").collect()]
     reader = PageReader(USUAL_PARTS)
     words = {kind: list(counts) for kind, counts in USUAL_COUNTS.items()}
     tags = defaultdict(lambda: list(ANY_TAG), {tag: list(ARTICLE_TAG) for tag in ARTICLE_TAGS})

@@ -65,14 +65,14 @@ LAYOUTS = [
 def test_other_layouts(spark, layout):
     import re
     html = layout.format(paragraph(60), paragraph(25, 1), paragraph(40, 2))
-    weights = main_text.learn_weights(spark.createDataFrame([], "html string"))
+    weights = main_text.learn_weights(spark.createDataFrame([], "page_id long, html string"))
     blocks = re.findall(r"\[\[(.*?)\]\]", re.sub(r"\]\]<br>\[\[", " ", html), re.DOTALL)
     want = [" ".join(re.sub("<[^>]*>", "", b).replace("&amp;", "&").split()) for b in blocks]
     assert main_text.article_text(re.sub(r"\[\[|\]\]", "", html), weights).split("\n\n") == want
 
 
 def test_odd_pages(spark):
-    weights = main_text.learn_weights(spark.createDataFrame([], "html string"))
+    weights = main_text.learn_weights(spark.createDataFrame([], "page_id long, html string"))
     for html in ["", "<p", "<a href='", "<!--", "<script>", "</article>", "<nav>Home</nav>"]:
         assert main_text.article_text(html, weights) == ""
     assert main_text.article_text("just some words &lt;b&gt; 1 < 2", weights) == "just some words <b> 1 < 2"
