@@ -56,10 +56,11 @@ def _combine(kind: str, before: Column, within: Column) -> Column:
     return F.least(before, within)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on equal ``cols``, where null equals null."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
                      *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
     return left.join(r, cond, "inner").drop(*[f"_r_{c}" for c in cols])
 
 
@@ -106,7 +107,7 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list[str], block: Column
         offsets = totals.select(*part_keys, *[
             _AGG[s.kind](f"_bt_{i}").over(wb).alias(f"_off_{i}") for i, s in enumerate(specs)])
     # 3. scan within the block and combine with the offset
-    joined = _null_safe_join(b, offsets, part_keys)
+    joined = null_safe_join(b, offsets, part_keys)
     w = Window.partitionBy(*part_keys).orderBy(*ordering)
     for i, s in enumerate(specs):
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)

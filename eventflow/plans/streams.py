@@ -30,6 +30,7 @@ from eventflow.sources import codecs
 from eventflow.sources.kv import TableStore, latest_writes, version_of
 from eventflow.sources.codecs import EVENT_TYPES, PURCHASE
 from eventflow.sources.tables import RECORD_KEY, TOPIC_ORDER, SCHEMAS, read_table
+from eventflow.streaming import keyed as K
 from eventflow.streaming import state as S
 from eventflow.streaming.replay import Replay
 
@@ -110,14 +111,8 @@ def unique_visitors_query(tuples: DataFrame, out: str, store: TableStore,
     Store writes carry the row's arrival position as their version, so a
     re-run batch writes nothing new.
     """
-    s = S.split_nulls(tuples.select(*_TUPLE_STATE_IN), "value")
-    out_schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
-                               T.StructField("arrival_ts", T.TimestampType()),
-                               T.StructField("distinct_so_far", T.LongType())])
-    state = T.StructType([T.StructField("seen", T.ArrayType(T.LongType()))])
-    folded = S.ordered_fold(s, ["key"], ORDER,
-                            S.distinct_count_fold("distinct_so_far", ["seq", "key", "arrival_ts"]),
-                            out_schema, state)
+    folded = K.fold_keys(_numbered(tuples), ["key"], K.DistinctCount(ORDER, ["seq", "key", "arrival_ts"]),
+                         "seq long, key string, arrival_ts timestamp, distinct_so_far long")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -145,6 +140,86 @@ def unique_visitors_stream_store(spark: SparkSession, base: str, slices: int = 3
     return store.read().select(F.col("field").alias("kv_key"), F.col("value").alias("kv_value"))
 
 
+def _numbered(tuples: DataFrame) -> DataFrame:
+    return K.numbered_values(tuples.select(*_TUPLE_STATE_IN), "value")
+
+
+def _append(rows: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+
+
+def running_frequencies_query(tuples: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
+    """Per-row counts of each value of the key so far; one state entry per value."""
+    return _append(K.fold_keys(_numbered(tuples), ["key"], K.Frequencies(ORDER, ["seq", "key"]),
+                               "seq long, key string, frequencies map<long,long>"), out, checkpoint)
+
+
+def running_frequencies_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "running-frequencies-stream", {"tuples": "arrival_ts"}, slices)
+    out = rp.output("rows")
+    rp.run(lambda: [running_frequencies_query(rp.stream("tuples"), out, rp.checkpoint("rows"))])
+    return spark.read.parquet(out)
+
+
+def running_lists_query(tuples: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
+    """Per-row list of the key's values so far; new values are appended to the stored list."""
+    return _append(K.fold_keys(_numbered(tuples), ["key"], K.ValueList(ORDER, ["seq", "key"]),
+                               "seq long, key string, values_so_far array<long>"), out, checkpoint)
+
+
+def running_value_lists_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "running-lists-stream", {"tuples": "arrival_ts"}, slices)
+    out = rp.output("rows")
+    rp.run(lambda: [running_lists_query(rp.stream("tuples"), out, rp.checkpoint("rows"))])
+    return spark.read.parquet(out)
+
+
+def expiring_sums_query(tuples: DataFrame, out: str, checkpoint: str, ttl_seconds: float = 1.0,
+                        disorder: str = "1 hour") -> DataStreamWriter:
+    """Per-row sum per key that starts anew once the key was silent for ``ttl_seconds`` of arrival time.
+
+    The state of silent keys is removed when the stream has moved on by
+    ``disorder``; a row that a later batch delivers further behind is dropped.
+    """
+    timed = _numbered(tuples).withColumn("arrival_us", F.unix_micros("arrival_ts")).withWatermark("arrival_ts", disorder)
+    return _append(K.fold_keys(timed, ["key"], K.ExpiringSum(ORDER, ["seq", "key"], round(ttl_seconds * 1_000_000)),
+                               "seq long, key string, ttl_sum long", "EventTime"), out, checkpoint)
+
+
+def ttl_running_sums_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "expiring-sums-stream", {"tuples": "arrival_ts"}, slices)
+    out = rp.output("rows")
+    rp.run(lambda: [expiring_sums_query(rp.stream("tuples"), out, rp.checkpoint("rows"))])
+    return spark.read.parquet(out)
+
+
+def sessions_query(tuples: DataFrame, log: str, checkpoint: str, gap_seconds: float = 4.0) -> DataStreamWriter:
+    """Write, per batch, the sessions of event time that it opened, changed or joined to others.
+
+    :func:`current_sessions` reads the sessions from that log.
+    """
+    timed = (K.numbered_values(tuples.where("event_ts IS NOT NULL").select("key", "value", "event_ts"), "value")
+             .withColumn("event_us", F.unix_micros("event_ts")).drop("event_ts"))
+    changes = K.fold_keys(timed, ["key"], K.Sessions(["key"], round(gap_seconds * 1_000_000)),
+                          "key string, start_us long, last_us long, rows long, total long, present long, live boolean")
+    return (changes.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, log, batch_id))
+            .option("checkpointLocation", checkpoint))
+
+
+def current_sessions(spark: SparkSession, log: str, gap_seconds: float = 4.0) -> DataFrame:
+    """The sessions that stand after the last batch, without those that have become part of others."""
+    last = latest_per_key(log, spark, ["key", "start_us"]).where("live")
+    return last.select("key", F.timestamp_micros("start_us").alias("session_start"),
+                       F.timestamp_micros(F.col("last_us") + round(gap_seconds * 1_000_000)).alias("session_end"),
+                       "rows", F.when(F.col("present") > 0, F.col("total")).alias("total"))
+
+
+def session_sums_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "session-sums-stream", {"tuples": "arrival_ts"}, slices)
+    rp.run(lambda: [sessions_query(rp.stream("tuples"), rp.output("log"), rp.checkpoint("log"))])
+    return current_sessions(spark, rp.output("log"))
+
+
 # --- topics -------------------------------------------------------------------
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -62,8 +62,7 @@ def running_value_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_frequencies(spark: SparkSession, base: str) -> DataFrame:
-    return R.running_frequencies(tuples(spark, base), KEY, ORDER, "value", _block()).select(
-        "seq", "key", "frequencies")
+    return R.running_frequencies(tuples(spark, base), KEY, ORDER, "value", _block(), keep=["seq", "key"])
 
 
 def ttl_running_sums(spark: SparkSession, base: str, ttl_seconds: float = 1.0) -> DataFrame:

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# State stores: RocksDB keeps large per-key state off the JVM heap.
+# State stores: RocksDB keeps large per-key state off the JVM heap, and a batch commits only its changes.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -113,21 +114,6 @@ def count_window_fold(size: int, keep: list[str]) -> Fold:
     return fold
 
 
-def distinct_count_fold(out: str, keep: list[str]) -> Fold:
-    """Number of distinct non-null values of the key so far; the state is the seen set."""
-    def fold(rows: pd.DataFrame, prev: tuple | None):
-        seen = set(prev[0]) if prev else set()
-        counts = np.empty(len(rows), dtype="int64")
-        for i, (v, has) in enumerate(zip(rows[VAL].tolist(), rows[HAS].tolist())):
-            if has:
-                seen.add(v)
-            counts[i] = len(seen)
-        res = rows[keep].copy()
-        res[out] = counts
-        return res, (sorted(seen),)
-    return fold
-
-
 def path_fold(type_col: str, types: tuple[str, ...], end_type: str, keep_end: list[str]) -> Fold:
     """Cut a key's rows into paths that end on ``end_type`` rows; the open path is the state.
 

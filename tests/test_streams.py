@@ -15,6 +15,10 @@ CASES = [
     ("running_sums_stream", TU.running_sums),
     ("count_window_sums_stream", TU.count_window_sums),
     ("unique_visitors_stream", TU.unique_values_running),
+    ("running_frequencies_stream", TU.running_frequencies),
+    ("running_value_lists_stream", TU.running_value_lists),
+    ("ttl_running_sums_stream", TU.ttl_running_sums),
+    ("session_sums_stream", TU.session_sums),
     ("unique_visitors_stream_store", TU.unique_visitors_to_kv),
     ("allowlist_filter_stream", TU.allowlist_filter),
     ("trending_words_stream", TX.trending_words),
