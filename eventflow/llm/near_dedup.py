@@ -7,33 +7,33 @@ of signature values; the nodes standing next to each other there share the
 longest prefixes, so how deep a prefix is compared adapts to how dense its
 region is.  Neighbours whose sketches agree enough are candidates; each node's
 most promising one is confirmed on the full sets, and links are closed to
-groups.  Copies of one text, each edited by itself, are often close to that
-text only and not to each other, so a candidate in another group is first
-compared with its neighbour's hub, the text that most links lead to, and then
-with the neighbour itself.  The nodes with candidates are sorted again by new
-sequences, now looking past members of their own group, until that adds no
-link.  Every order is sorted over all partitions, so a large group of copies
-never meets in one task.
+groups.  Then the nodes with candidates are sorted again by new sequences, now
+looking past members of their own group.  Copies of one text, each edited by
+itself, are often close to that text only and not to each other, so every group
+has a hub, the node that most links lead to, and a node is compared with the
+largest hub among its neighbours' as well as with its best neighbour.  When that
+adds no link, all candidates that still lie in different groups are compared;
+when that adds none either, the groups are complete.  Every order is sorted over
+all partitions, so a large group of copies never meets in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm import words
 from eventflow.llm.components import connected_components
-from eventflow.llm.store import materialize
+from eventflow.llm.store import GrowingTable, materialize
 
 HASHES = 96        # values in a signature
 DEPTH = 6          # signature values in a tree's sort key
-SKETCH = 48        # signature values of which four bits travel with the sort key
+SKETCH = HASHES    # signature values of which four bits travel with the sort key
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -58,23 +58,25 @@ def _per_text(size: int, with_sets: bool) -> Callable[[Iterator[pa.RecordBatch]]
                 part = batch.slice(start, end - start)
                 hashed, bounds = words.hash_words(part["text"])[:2]
                 values, bounds = words.distinct_per_text(*words.hash_shingles(hashed, bounds, size))
+                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v)]) for v in (words.mix(values), words.mix(~values))]
+                prints = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
                 if with_sets:
                     sets = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"], sets.cast(pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                    yield pa.RecordBatch.from_arrays([*prints, sets.cast(pa.list_(pa.int64()))], ["print_a", "print_b", "shingles"])
                     continue
-                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v)]) for v in (words.mix(values), words.mix(~values))]
-                prints = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
                 # the low half tells values apart; the high half of a minimum is mostly zeros
                 signed = _signatures(values, bounds).astype(np.uint16).astype(">u2")
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(np.diff(bounds)),
-                     pa.array(prints[:, 0].view(np.int64)), pa.array(prints[:, 1].copy().view(np.int64)),
-                     pa.array([row.tobytes() for row in signed], pa.binary())],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "signature"])
+                    [part["doc_id"], part["text_hash"], pa.array(np.diff(bounds)), *prints, pa.array([row.tobytes() for row in signed], pa.binary())],
+                    ["doc_id", "text_hash", "n_shingles", "print_a", "print_b", "signature"])
     return run
 
 
+def _node() -> Column:
+    """A node's id: documents with equal shingle sets share it, also if one document id stands for several texts."""
+    return F.xxhash64("print_a", "print_b")
+
+
 def _tree_rows(trees: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     orders = [np.random.default_rng(100 + turn * trees + t).permutation(HASHES)[:DEPTH] for t in range(trees)]
 
@@ -86,6 +88,7 @@ def _tree_rows(trees: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 signed = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint8).reshape(len(part), HASHES, 2)
                 low = signed[:, :SKETCH, 1] & 15
                 sketch = pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())
+                rest = [name for name in part.schema.names if name != "signature"]
                 for t, order in enumerate(orders):
                     # equal prefixes are ordered by a value of the tree's own, so that each tree pairs them anew
                     tie = words.mix(ids.view(np.uint64) + np.uint64((turn * trees + t) << 48)).astype(">u8").view(np.uint8).reshape(-1, 8)
@@ -95,23 +98,27 @@ def _tree_rows(trees: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], It
                         # nodes look back only, so every other tree is sorted the other way round
                         keys[:, 1:] ^= 0xFF
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row.tobytes() for row in keys], pa.binary()), part["node"], part["component"], sketch],
-                        ["key", "node", "component", "sketch"])
+                        [pa.array([row.tobytes() for row in keys], pa.binary()), sketch, *(part[name] for name in rest)], ["key", "sketch", *rest])
     return run
 
 
 def _neighbours(reach: int, least_equal: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pair every row with the last ``reach`` rows of other components before it, however many of its own lie between."""
+    """Pair every row with the last ``reach`` rows of other groups before it, however many of its own lie between.
+
+    Rows without a group are their own group and hub.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros((0, SKETCH // 2), np.uint8)]
+        kept = None
         for batch in batches:
             if not len(batch):
                 continue
-            new = [batch["node"].to_numpy(), batch["component"].to_numpy(),
+            node = batch["node"].to_numpy()
+            group = [batch[c].to_numpy() for c in ("component", "hub", "links")] if "hub" in batch.schema.names else [node, node, np.zeros(len(node), np.int64)]
+            new = [node, *group,
                    np.fromiter((k[0] for k in batch["key"].to_pylist()), np.uint8, len(batch)),
                    np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH // 2)]
-            at = np.arange(len(kept[0]), len(kept[0]) + len(batch))
-            ids, groups, trees, sketches = kept = [np.concatenate(both) for both in zip(kept, new)]
+            at = np.arange(len(kept[0]) if kept else 0, (len(kept[0]) if kept else 0) + len(batch))
+            ids, groups, hubs, links, trees, sketches = kept = [np.concatenate(both) for both in zip(kept, new)] if kept else new
             starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
             lengths = np.diff(np.append(starts, len(ids)))
             first = np.repeat(starts, lengths)
@@ -123,13 +130,14 @@ def _neighbours(reach: int, least_equal: int) -> Callable[[Iterator[pa.RecordBat
                 differ = sketches[at] ^ sketches[before]
                 equal = (differ < 16).sum(axis=1) + (differ & 15 == 0).sum(axis=1)
                 close = equal >= least_equal
-                a, b = ids[at[close]], ids[before[close]]
+                a, b = at[close], before[close]
+                a, b = np.where(ids[a] > ids[b], a, b), np.where(ids[a] > ids[b], b, a)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(equal[close].astype(np.int32))],
-                    ["u", "v", "equal"])
+                    [pa.array(x) for x in (ids[a], ids[b], equal[close].astype(np.int32), hubs[a], links[a], hubs[b], links[b])],
+                    ["u", "v", "equal", "u_hub", "u_links", "v_hub", "v_links"])
                 there = before > 0
                 at, before = at[there], before[there] - 1
-            # of 2 * reach runs of a component, at least every other one is not the next row's own
+            # of 2 * reach runs of a group, at least every other one is not the next row's own
             left = first + np.repeat(lengths, lengths) - np.arange(len(ids))
             last = (left <= reach) & (first >= starts[-2 * reach:][0])
             kept = [values[last] for values in kept]
@@ -137,72 +145,103 @@ def _neighbours(reach: int, least_equal: int) -> Callable[[Iterator[pa.RecordBat
 
 
 def _candidates(nodes: DataFrame, trees: int, turn: int, reach: int, min_percent: int) -> DataFrame:
-    """Pairs of nodes of different components that stand close in a tree and may be similar enough."""
-    order = nodes.select("node", "component", "signature").mapInArrow(
-        _tree_rows(trees, turn), "key binary, node long, component long, sketch binary")
-    # five standard deviations below the agreement expected at the lowest similarity; one in 16 others agrees by chance
+    """Pairs of nodes of different groups that stand close in a tree and may be similar enough."""
+    types = {"signature": "binary", "node": "long", "component": "long", "hub": "long", "links": "long"}
+    carried = ", ".join(f"{c} {types[c]}" for c in nodes.columns if c != "signature")
+    order = nodes.mapInArrow(_tree_rows(trees, turn), f"key binary, sketch binary, {carried}")
+    # four standard deviations below the agreement expected at the lowest similarity; one in 16 others agrees by chance
     share = min_percent / 100 + (1 - min_percent / 100) / 16
-    least_equal = int(SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5)
+    least_equal = int(SKETCH * share - 4 * (SKETCH * share * (1 - share)) ** 0.5)
+    ends = ["u_hub", "u_links", "v_hub", "v_links"]
     return (order.repartitionByRange("key").sortWithinPartitions("key")
-            .mapInArrow(_neighbours(reach, least_equal), "u long, v long, equal int")
-            .groupBy("u", "v").agg(F.max("equal").alias("equal")))
+            .mapInArrow(_neighbours(reach, least_equal), "u long, v long, equal int, u_hub long, u_links long, v_hub long, v_links long")
+            .groupBy("u", "v").agg(F.max("equal").alias("equal"), *[F.max(c).alias(c) for c in ends]))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    a = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
+    a = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
+    b = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
     return (pairs.select("u", "v").join(a, "u").join(b, "v")
             .where(100 * shared >= min_percent * (F.size("a") + F.size("b") - shared)).select("u", "v"))
 
 
+def _ends(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the components of both ends, ``cu`` and ``cv``."""
+    for end in "uv":
+        pairs = pairs.join(placed.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")), end)
+    return pairs
+
+
 def _merge(placed: DataFrame, links: DataFrame) -> DataFrame:
     """``placed`` (``node``, ``component``) after joining the components that ``links`` connect."""
-    ends = [placed.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")) for end in "uv"]
-    edges = links.join(ends[0], "u").join(ends[1], "v").select(F.col("cu").alias("u"), F.col("cv").alias("v"))
-    joined = connected_components(edges).select(F.col("id").alias("component"), F.col("component").alias("into"))
-    return materialize(placed.join(joined, "component", "left")
+    joined = connected_components(_ends(placed, links).select(F.col("cu").alias("u"), F.col("cv").alias("v")))
+    return materialize(placed.join(joined.select(F.col("id").alias("component"), F.col("component").alias("into")), "component", "left")
                        .select("node", F.coalesce("into", "component").alias("component")), "placed")
 
 
-def _toward_hubs(apart: DataFrame, links: DataFrame) -> DataFrame:
-    """Each end of the pairs with the other end's hub: of that node and those it is linked with, the one with most links."""
-    both = links.select("u", "v").union(links.select("v", "u"))
-    degree = both.groupBy("v").count()
-    hubs = (both.union(degree.select("v", "v")).join(degree, "v").groupBy("u")
-            .agg(F.max_by("v", F.struct("count", "v")).alias("hub")).withColumnRenamed("u", "other"))
-    return (apart.select(F.col("u").alias("id"), F.col("v").alias("other")).union(apart.select("v", "u"))
-            .join(hubs, "other").select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct())
+def _with_hubs(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` with each component's ``hub`` and that node's number of ``links``."""
+    degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").count()
+    hubs = (placed.join(degree, "node").groupBy("component").agg(F.max(F.struct("count", "node")).alias("top"))
+            .select("component", F.col("top.node").alias("hub"), F.col("top.count").alias("links")))
+    return placed.join(hubs, "component", "left").select(
+        "node", "component", F.coalesce("hub", "node").alias("hub"), F.coalesce("links", F.lit(0)).alias("links"))
+
 
+def _best_pairs(pairs: DataFrame) -> DataFrame:
+    """Every node's most promising neighbour, and the largest of its neighbours' hubs."""
+    near = pairs.groupBy("u").agg(F.max(F.struct("equal", "v")).alias("best")).select("u", F.col("best.v").alias("v"))
+    hubs = (pairs.where("v_links > 0").select("u", F.struct("v_links", "v_hub").alias("top"))
+            .union(pairs.where("u_links > 0").select("v", F.struct("u_links", "u_hub")))
+            .groupBy("u").agg(F.max("top").alias("top")).select("u", F.col("top.v_hub").alias("v")))
+    return near.union(hubs).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
-def _link_groups(nodes: DataFrame, pairs: DataFrame, sets: DataFrame, placed: DataFrame, trees: int, reach: int,
+
+def _link_groups(nodes: DataFrame, first: DataFrame, sets: DataFrame, placed: DataFrame, trees: int, reach: int,
                  min_percent: int) -> DataFrame:
-    """``node, component`` of every node in ``placed``, after following ``pairs`` and those of new orders to the end."""
-    # each node's most promising link first; the rest only where it would still join two groups
-    trial = materialize(pairs.groupBy("u").agg(F.max_by("v", F.struct("equal", "v")).alias("v")), "trial")
-    trials, links = [trial], [materialize(_confirmed(trial, sets, min_percent), "links")]
-    placed = _merge(placed, links[0])
+    """``node, component`` of every node in ``placed``, after following the candidates of ever new orders to the end."""
+    spark = nodes.sparkSession
+    pairs, tried, links = (GrowingTable(spark, name) for name in ("pairs", "tried", "links"))
+    pairs.add(first.select("u", "v"))
+    trial = _best_pairs(first)
     for turn in count(1):
-        known, by_hub = len(links), True
-        while True:
-            ends = [placed.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")) for end in "uv"]
-            apart = pairs.join(ends[0], "u").join(ends[1], "v").where("cu != cv").select("u", "v")
-            trial = _toward_hubs(apart, reduce(DataFrame.union, links)) if by_hub else apart
-            trial = materialize(trial.join(reduce(DataFrame.union, trials), ["u", "v"], "left_anti"), "trial")
-            more = None if trial.isEmpty() else materialize(_confirmed(trial, sets, min_percent), "links")
-            if more is not None:
-                trials.append(trial)
-            if more is not None and not more.isEmpty():
-                links.append(more)
-                placed, by_hub = _merge(placed, more), True
-            elif by_hub:
-                by_hub = False
-            else:
-                break
-        if turn > 1 and len(links) == known:
-            return placed
-        pairs = materialize(_candidates(nodes.join(placed, "node"), trees, turn, reach, min_percent), "pairs")
+        trial = tried.add(trial)
+        more = links.add(_confirmed(trial, sets, min_percent))
+        if turn > 1 and more.isEmpty():
+            # the rest of all orders' candidates, as far as it would still join two groups
+            rest = _ends(placed, pairs.read().distinct()).where("cu != cv").select("u", "v")
+            more = links.add(_confirmed(tried.add(rest.join(tried.read(), ["u", "v"], "left_anti")), sets, min_percent))
+            if more.isEmpty():
+                return placed
+        placed = _merge(placed, more)
+        fresh = materialize(_candidates(nodes.join(_with_hubs(placed, links.read()), "node"), trees, turn, reach, min_percent), "fresh")
+        pairs.add(fresh.select("u", "v"))
+        trial = _best_pairs(fresh).join(tried.read(), ["u", "v"], "left_anti")
+
+
+def _grouped_texts(docs: DataFrame, shingle_words: int, min_percent: int, trees: int, reach: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component`` per row; ``component`` is null for texts without words."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = materialize(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _per_text(shingle_words, with_sets=False),
+        "doc_id long, text_hash long, n_shingles long, print_a long, print_b long, signature binary")
+        .withColumn("node", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), _node()))
+        .drop("print_a", "print_b"), "signatures")
+    nodes = signed.where("node is not null").groupBy("node").agg(F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
+    first = materialize(_candidates(nodes.select("node", "signature"), trees, 0, reach, min_percent), "first")
+
+    # written first, so that Spark knows its size before it chooses how to join the texts with it
+    ends = materialize(first.select(F.explode(F.array("u", "v")).alias("node")).distinct().join(nodes.drop("signature"), "node"), "candidates")
+    sets = materialize(docs.join(ends.select("doc_id").distinct(), "doc_id", "left_semi")
+                       .mapInArrow(_per_text(shingle_words, with_sets=True), "print_a long, print_b long, shingles array<long>")
+                       .select(_node().alias("node"), "shingles").dropDuplicates(["node"]), "sets")
+    placed = ends.select("node", F.col("node").alias("component"))
+    near = signed.where("node is not null").select("node", "signature").join(ends.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    group = _link_groups(materialize(near, "nodes"), first, sets, placed, trees, reach, min_percent)
+    return (signed.drop("signature").join(group, "node", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
@@ -215,36 +254,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     component and kept.  Repeated rows are returned as often as they occur.
     Other columns of ``docs`` play no part.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialize(docs.mapInArrow(
-        _per_text(shingle_words, with_sets=False),
-        "doc_id long, n_shingles long, print_a long, print_b long, signature binary"), "signatures")
-    known = signed.where("doc_id is not null and n_shingles > 0")
-    nodes = known.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
-    pairs = materialize(_candidates(nodes.withColumn("component", F.col("node")), trees, 0, reach, min_percent), "pairs")
+    found = materialize(_grouped_texts(docs, shingle_words, min_percent, trees, reach), "grouped")
+    least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return (found.join(least, "component", "left")
+            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
-    # written first, so that Spark knows its size before it chooses how to join the texts with it
-    ends = materialize(pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct(), "candidates")
-    sets = materialize(docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        _per_text(shingle_words, with_sets=True), "doc_id long, shingles array<long>"), "sets")
-    placed = ends.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    group = _link_groups(nodes, pairs, sets, placed, trees, reach, min_percent)
-
-    members = (nodes.select("print_a", "print_b", "node")
-               .join(group, "node", "left")
-               .select("print_a", "print_b", F.coalesce("component", "node").alias("component")))
-    found = (signed.select("doc_id", "n_shingles", "print_a", "print_b")
-             .join(members, ["print_a", "print_b"], "left"))
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")
-                        ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
-
-
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
+                         trees: int = 24, reach: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, in its own columns.
 
-    Rows repeating a ``doc_id`` count as copies; rows without one all stay.
+    Repeated rows are copies.  If an id stands for several texts, each of them
+    is judged by itself.  Rows without an id all stay, and so do texts without
+    words, once per id.
     """
-    copies = near_duplicate_groups(docs, **options).where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    found = materialize(_grouped_texts(docs, shingle_words, min_percent, trees, reach), "grouped").where("doc_id is not null")
+    group = F.coalesce("component", F.xxhash64("doc_id"))
+    first = found.groupBy(group.alias("group"), F.col("component").isNull().alias("alone")).agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count(F.lit(1)).alias("rows"))
+    # only groups of several rows lose any; their first text may itself be repeated
+    several = materialize(first.where("rows > 1").select("group", "alone", "first"), "several")
+    shared = found.withColumn("group", group).withColumn("alone", F.col("component").isNull()).join(several, ["group", "alone"])
+    stays = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
+    listed = materialize(shared.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).agg(F.max(stays).alias("_stays")), "listed")
+    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    others = docs.join(listed, same, "left_anti")
+    kept = docs.join(listed.where("_stays"), same, "left_semi")
+    return others.unionByName(kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text"))

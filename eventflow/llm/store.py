@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.session import scratch_path
 
@@ -16,3 +16,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class GrowingTable:
+    """Rows that several steps add to, in one folder, so that reading all of them stays one scan."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.parts, self.schema = spark, scratch_path(spark, name), 0, None
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Write the rows of ``df`` and return just these."""
+        path = f"{self.path}/part={self.parts}"
+        df.write.parquet(path)
+        self.parts, self.schema = self.parts + 1, df.schema
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/part=*")

@@ -235,3 +235,12 @@ def test_empty_tables_give_empty_results(spark):
                    pii.mask_pii(none, pii.learn_spans(none)), sharding.assign_shards(none), licenses.find_licenses(none, licenses.template_table(spark)),
                    vector_search.nearest_vectors(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_every_text_of_a_repeated_id_is_judged_by_itself(spark):
+    a, b, c = sentences(3, 12)
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c + " more"), (None, a), (None, a), (4, None), (4, None), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(i, t, "en", 7) for i, t in rows], DOCS)
+    left = [(r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(docs).collect()]
+    assert sorted((i or 0, t or "") for i, t in left if i != 3) == sorted([(1, a), (2, b), (0, a), (0, a), (4, ""), (5, ""), (6, "")])
+    assert len([t for i, t in left if i == 3]) == 1
