@@ -12,8 +12,8 @@ looking past members of their own group.  Copies of one text, each edited by
 itself, are often close to that text only and not to each other, so every group
 has a hub, the node that most links lead to, and a node is compared with the
 largest hub among its neighbours' as well as with its best neighbour.  When that
-adds no link, all candidates that still lie in different groups are compared;
-when that adds none either, the groups are complete.  Every order is sorted over
+adds few links, all other candidates of the orders are compared too; when none is
+added, the groups are complete.  Every order is sorted over
 all partitions, so a large group of copies never meets in one task.
 """
 
@@ -167,27 +167,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
             .where(100 * shared >= min_percent * (F.size("a") + F.size("b") - shared)).select("u", "v"))
 
 
-def _ends(placed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` with the components of both ends, ``cu`` and ``cv``."""
-    for end in "uv":
-        pairs = pairs.join(placed.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")), end)
-    return pairs
-
-
-def _merge(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``placed`` (``node``, ``component``) after joining the components that ``links`` connect."""
-    joined = connected_components(_ends(placed, links).select(F.col("cu").alias("u"), F.col("cv").alias("v")))
-    return materialize(placed.join(joined.select(F.col("id").alias("component"), F.col("component").alias("into")), "component", "left")
-                       .select("node", F.coalesce("into", "component").alias("component")), "placed")
-
-
-def _with_hubs(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``placed`` with each component's ``hub`` and that node's number of ``links``."""
-    degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").count()
-    hubs = (placed.join(degree, "node").groupBy("component").agg(F.max(F.struct("count", "node")).alias("top"))
-            .select("component", F.col("top.node").alias("hub"), F.col("top.count").alias("links")))
-    return placed.join(hubs, "component", "left").select(
-        "node", "component", F.coalesce("hub", "node").alias("hub"), F.coalesce("links", F.lit(0)).alias("links"))
+def _with_hubs(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with each one's ``component``, its ``hub``, and the hub's number of ``links``."""
+    placed = materialize(connected_components(links).withColumnRenamed("id", "node"), "placed")
+    degree = links.select(F.col("u").alias("node")).union(links.select("v")).groupBy("node").count()
+    hubs = placed.join(degree, "node").groupBy("component").agg(F.max(F.struct("count", "node")).alias("top"))
+    return (nodes.join(placed.join(hubs, "component"), "node", "left")
+            .select("node", "signature", F.coalesce("component", "node").alias("component"),
+                    F.coalesce("top.node", "node").alias("hub"), F.coalesce("top.count", F.lit(0)).alias("links")))
 
 
 def _best_pairs(pairs: DataFrame) -> DataFrame:
@@ -199,26 +186,28 @@ def _best_pairs(pairs: DataFrame) -> DataFrame:
     return near.union(hubs).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _link_groups(nodes: DataFrame, first: DataFrame, sets: DataFrame, placed: DataFrame, trees: int, reach: int,
-                 min_percent: int) -> DataFrame:
-    """``node, component`` of every node in ``placed``, after following the candidates of ever new orders to the end."""
+def _find_links(nodes: DataFrame, fresh: DataFrame, sets: DataFrame, trees: int, reach: int, min_percent: int) -> DataFrame:
+    """Links that join all ``nodes`` that belong together, after following the candidates of ever new orders to the end."""
     spark = nodes.sparkSession
-    pairs, tried, links = (GrowingTable(spark, name) for name in ("pairs", "tried", "links"))
-    pairs.add(first.select("u", "v"))
-    trial = _best_pairs(first)
+    tried, links = GrowingTable(spark, "tried"), GrowingTable(spark, "links")
+    links.add(_confirmed(tried.add(_best_pairs(fresh)), sets, min_percent))
+    size, all_pairs = nodes.count(), False
     for turn in count(1):
-        trial = tried.add(trial)
-        more = links.add(_confirmed(trial, sets, min_percent))
-        if turn > 1 and more.isEmpty():
-            # the rest of all orders' candidates, as far as it would still join two groups
-            rest = _ends(placed, pairs.read().distinct()).where("cu != cv").select("u", "v")
-            more = links.add(_confirmed(tried.add(rest.join(tried.read(), ["u", "v"], "left_anti")), sets, min_percent))
-            if more.isEmpty():
-                return placed
-        placed = _merge(placed, more)
-        fresh = materialize(_candidates(nodes.join(_with_hubs(placed, links.read()), "node"), trees, turn, reach, min_percent), "fresh")
-        pairs.add(fresh.select("u", "v"))
-        trial = _best_pairs(fresh).join(tried.read(), ["u", "v"], "left_anti")
+        grouped = materialize(_with_hubs(nodes, links.read()), "grouped")
+        fresh = materialize(_candidates(grouped, trees, turn, reach, min_percent), "fresh")
+        new = _best_pairs(fresh)
+        if all_pairs:
+            new = new.union(fresh.select("u", "v")).distinct()
+        found = links.add(_confirmed(tried.add(new.join(tried.read(), ["u", "v"], "left_anti")), sets, min_percent)).count()
+        if 50 * found < size and not all_pairs:
+            # few links are left to find: from now on compare all candidates, each of which may join two groups
+            rest = fresh.select("u", "v").join(tried.read(), ["u", "v"], "left_anti")
+            found += links.add(_confirmed(tried.add(rest), sets, min_percent)).count()
+            all_pairs = True
+        if not found:
+            return links.read()
+        # rows of a node's own group no longer stand between it and others
+        reach = max(reach // 2, 1)
 
 
 def _grouped_texts(docs: DataFrame, shingle_words: int, min_percent: int, trees: int, reach: int) -> DataFrame:
@@ -233,13 +222,13 @@ def _grouped_texts(docs: DataFrame, shingle_words: int, min_percent: int, trees:
     first = materialize(_candidates(nodes.select("node", "signature"), trees, 0, reach, min_percent), "first")
 
     # written first, so that Spark knows its size before it chooses how to join the texts with it
-    ends = materialize(first.select(F.explode(F.array("u", "v")).alias("node")).distinct().join(nodes.drop("signature"), "node"), "candidates")
-    sets = materialize(docs.join(ends.select("doc_id").distinct(), "doc_id", "left_semi")
+    ends = first.select(F.col("u").alias("node")).distinct().union(first.select("v").distinct()).distinct()
+    near = materialize(nodes.join(ends, "node", "left_semi"), "nodes")
+    sets = materialize(docs.join(near.select("doc_id"), "doc_id", "left_semi")
                        .mapInArrow(_per_text(shingle_words, with_sets=True), "print_a long, print_b long, shingles array<long>")
                        .select(_node().alias("node"), "shingles").dropDuplicates(["node"]), "sets")
-    placed = ends.select("node", F.col("node").alias("component"))
-    near = signed.where("node is not null").select("node", "signature").join(ends.select("node"), "node", "left_semi").dropDuplicates(["node"])
-    group = _link_groups(materialize(near, "nodes"), first, sets, placed, trees, reach, min_percent)
+    group = connected_components(_find_links(near.drop("doc_id"), first, sets, trees, reach, min_percent))
+    group = group.select(F.col("id").alias("node"), "component")
     return (signed.drop("signature").join(group, "node", "left")
             .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")))
 

@@ -244,3 +244,12 @@ def test_every_text_of_a_repeated_id_is_judged_by_itself(spark):
     left = [(r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(docs).collect()]
     assert sorted((i or 0, t or "") for i, t in left if i != 3) == sorted([(1, a), (2, b), (0, a), (0, a), (4, ""), (5, ""), (6, "")])
     assert len([t for i, t in left if i == 3]) == 1
+
+
+@pytest.mark.parametrize("most_in_task", [0, 1000])
+def test_components_hold_all_connected_ids(spark, most_in_task):
+    from eventflow.llm.components import connected_components
+    edges = [(i, i + 1) for i in range(30)] + [(100, 50), (50, 70), (70, 100), (70, 70), (200, 200), (-5, 300), (300, -5), (None, 1), (1, None)]
+    found = connected_components(spark.createDataFrame(edges, "u long, v long"), most_in_task).collect()
+    want = {i: 0 for i in range(31)} | dict.fromkeys((50, 70, 100), 50) | dict.fromkeys((-5, 300), -5)
+    assert len(found) == len(want) and {r.id: r.component for r in found} == want
