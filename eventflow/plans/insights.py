@@ -1,4 +1,4 @@
-"""Reports that build on the decoded topics: funnels, carts, late producers, path limits and silent hosts."""
+"""Reports that build on the decoded topics: funnels, carts, late producers, path limits, silent hosts, anomalies and related products."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.blocks import Prefix, keyed_prefix, time_block
+from eventflow.operators.history import trailing_stats
+from eventflow.operators.ranking import top_n
+from eventflow.operators.together import shared_groups
 from eventflow.operators.windows import sessionize
 from eventflow.plans import events as E
 from eventflow.plans import metrics as M
@@ -118,3 +121,24 @@ def topic_quality_report(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), (F.sum("rows") - F.count(F.lit(1))).alias("copies"),
                  F.count_if("empty").alias("null_payloads"), F.count_if("invalid").alias("invalid"))
             .withColumn("invalid_share", F.col("invalid") / F.col("records")))
+
+
+def related_products(spark: SparkSession, base: str, gap_minutes: int = 30, most: int = 10) -> DataFrame:
+    """For every product, those that most often occur in the same user session, for recommendations."""
+    ev = E.events(spark, base).select("user_id", "product_id", "event_time", *TOPIC_ORDER)
+    s = sessionize(ev, ["user_id"], "event_time", gap_minutes * 60, TOPIC_ORDER)
+    pairs = shared_groups(s, ["user_id", "session_no"], "product_id")
+    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_id"), "shared"),
+                                          F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_id"), "shared"))).alias("p"))
+    ranked = top_n(both.select("p.*"), ["product_id"], [F.desc("shared"), F.asc("related_id")], most)
+    return ranked.select("product_id", F.col("rank").cast("int").alias("rank"), "related_id", F.col("shared").alias("shared_sessions"))
+
+
+def metric_host_anomalies(spark: SparkSession, base: str, hours: int = 1, deviations: float = 3.0) -> DataFrame:
+    """Samples far from their host's mean over the hour before, per metric field, to alert on."""
+    fv = M.field_values(M.metrics(spark, base)).drop("ingest_ts")
+    seen = trailing_stats(fv, M.GROUP, "ts", "value", hours * 3600)
+    away = F.abs(F.col("value") - F.col("mean"))
+    # a difference of a billionth is rounding
+    return seen.where((F.col("samples") >= 2) & (away * (1 - 1e-9) > deviations * F.col("stddev"))).select(
+        "kafka_partition", "kafka_offset", "field", "name", "host_ip", "ts", "value", "samples", "mean", "stddev")

@@ -57,3 +57,21 @@ SELECT topic, kafka_partition, CAST(landed AS DATE) AS day, count(*) AS records,
        count(*) FILTER (v.topic_name IS NULL) / count(*) AS invalid_share
 FROM d LEFT JOIN valid v ON v.topic_name = topic AND v.part = kafka_partition AND v.pos = kafka_offset GROUP BY ALL
 """
+
+RELATED_PRODUCTS = """
+WITH t AS (SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS before FROM ev),
+s AS (SELECT *, count(*) FILTER (event_time - before > INTERVAL 30 MINUTE)
+                OVER (PARTITION BY user_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS n FROM t),
+p AS (SELECT DISTINCT user_id, n, product_id FROM s WHERE product_id IS NOT NULL),
+c AS (SELECT a.product_id, b.product_id AS related_id, count(*) AS shared_sessions
+      FROM p a JOIN p b ON a.user_id = b.user_id AND a.n = b.n AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY shared_sessions DESC, related_id) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 10
+"""
+
+METRIC_HOST_ANOMALIES = """
+WITH h AS (SELECT *, count(*) OVER w AS samples, avg(value) OVER w AS mean, coalesce(stddev_samp(value) OVER w, 0) AS stddev
+           FROM fields WINDOW w AS (PARTITION BY name, host_ip, field ORDER BY ts
+                                    RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP))
+SELECT * FROM h WHERE samples >= 2 AND abs(value - mean) * (1 - 1e-9) > 3 * stddev
+"""

@@ -12,6 +12,8 @@ CASES = [
     ("abandoned_carts", ["user_id", "product_id"]),
     ("path_limit_what_if", ["channel", "path_limit"]),
     ("host_silences", ["host_ip", "silent_from"]),
+    ("related_products", ["product_id", "rank"]),
+    ("metric_host_anomalies", ["kafka_partition", "kafka_offset", "field"]),
     ("topic_quality_report", ["topic", "kafka_partition", "day"]),
 ]
 
@@ -25,6 +27,7 @@ def decoded(spark, request, tmp_path_factory):
     ev, cfg, met = events.events(spark, base), events.configs(spark, base), metrics.metrics(spark, base)
     valid = [df.selectExpr(f"'{t}' AS topic_name", *place) for t, df in (("event_msgs", ev), ("config_msgs", cfg), ("metric_msgs", met))]
     views = {"ev": ev, "paths": events.purchase_paths(spark, base), "metrics": met.select("host_ip", "ingest_ts"),
+             "fields": metrics.field_values(met).where("ts IS NOT NULL"),
              "valid": valid[0].union(valid[1]).union(valid[2])}
     for name, df in views.items():
         df.write.parquet(f"{out}/{name}")
@@ -41,3 +44,32 @@ def test_matches_sql(spark, decoded, name, key):
     sql = getattr(Q, name.upper())
     columns = ", ".join(getattr(insights, name)(spark, base).columns)
     assert_same(getattr(insights, name)(spark, base), con, f"SELECT {columns} FROM ({sql})", key)
+
+
+def test_pairs_of_one_large_group_are_all_counted(spark):
+    from eventflow.operators.together import shared_groups
+    rows = [(None, i % 1000) for i in range(2000)] + [("b", 5), ("b", 7), ("c", 5), ("c", None)]
+    got = shared_groups(spark.createDataFrame(rows, "g string, item int"), ["g"], "item", block_items=64)
+    assert got.count() == got.distinct().count() == 1000 * 999 // 2
+    assert [tuple(r) for r in got.where("shared > 1 OR a >= b").collect()] == [(5, 7, 2)]
+
+
+def test_history_before_each_row(spark):
+    import datetime as dt
+    import random
+    import statistics
+
+    from eventflow.operators.history import trailing_stats
+    start, rng = dt.datetime(2026, 11, 2), random.Random(3)
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    rows = [(0, "a", at(0), 10.0), (1, "a", at(1), 12.0), (2, "a", at(3599), 14.0), (3, "a", at(3600), 18.0), (4, "a", at(3600), 18.5)]
+    rows += [(5 + i, rng.choice([None, "b"]), at(rng.randrange(0, 20_000, 40)), 1e9 + rng.choice([0.1, 0.1, 0.3])) for i in range(800)]
+    rows += [(900, "c", None, 1.0), (901, "c", at(0), None)]
+    got = {r.id: r for r in trailing_stats(spark.createDataFrame(rows, "id int, key string, ts timestamp, value double"), ["key"], "ts", "value", 3600).collect()}
+    assert len(got) == 805
+    for i, key, ts, _ in rows[:805]:
+        past = [v for _, k, t, v in rows[:805] if k == key and dt.timedelta(0) < ts - t <= dt.timedelta(hours=1)]
+        assert got[i].samples == len(past)
+        assert got[i].mean == (None if not past else past[0] if len(set(past)) == 1 else pytest.approx(statistics.fmean(past), rel=1e-14))
+        assert got[i].stddev == (None if len(past) < 2 else pytest.approx(statistics.stdev(past), rel=1e-6, abs=0))
+    assert (got[3].mean, got[3].stddev) == (12, 2) == (got[4].mean, got[4].stddev)
