@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm import words
 from eventflow.llm.components import connected_components
-from eventflow.llm.store import GrowingTable, materialize
+from eventflow.llm.store import GrowingTable, broadcast_ids, materialize
 
 HASHES = 96        # values in a signature
 DEPTH = 6          # signature values in a tree's sort key
@@ -159,11 +159,11 @@ def _candidates(nodes: DataFrame, trees: int, turn: int, reach: int, min_percent
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The written ``pairs`` whose full shingle sets are similar enough."""
     a = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
     b = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
-    return (pairs.select("u", "v").join(a, "u").join(b, "v")
+    return (a.join(broadcast_ids(pairs.select("u", "v")), "u").join(b, "v")
             .where(100 * shared >= min_percent * (F.size("a") + F.size("b") - shared)).select("u", "v"))
 
 
@@ -221,10 +221,9 @@ def _grouped_texts(docs: DataFrame, shingle_words: int, min_percent: int, trees:
     nodes = signed.where("node is not null").groupBy("node").agg(F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
     first = materialize(_candidates(nodes.select("node", "signature"), trees, 0, reach, min_percent), "first")
 
-    # written first, so that Spark knows its size before it chooses how to join the texts with it
-    ends = first.select(F.col("u").alias("node")).distinct().union(first.select("v").distinct()).distinct()
-    near = materialize(nodes.join(ends, "node", "left_semi"), "nodes")
-    sets = materialize(docs.join(near.select("doc_id"), "doc_id", "left_semi")
+    ends = materialize(first.select(F.col("u").alias("node")).distinct().union(first.select("v").distinct()).distinct(), "candidates")
+    near = materialize(nodes.join(broadcast_ids(ends), "node", "left_semi"), "nodes")
+    sets = materialize(docs.join(broadcast_ids(near.select("doc_id")), "doc_id", "left_semi")
                        .mapInArrow(_per_text(shingle_words, with_sets=True), "print_a long, print_b long, shingles array<long>")
                        .select(_node().alias("node"), "shingles").dropDuplicates(["node"]), "sets")
     group = connected_components(_find_links(near.drop("doc_id"), first, sets, trees, reach, min_percent))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.session import scratch_path
 
@@ -18,6 +19,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_ids(df: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A written table of ids, sent to every executor if it has at most ``most`` rows, so that the other side need not move."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 class GrowingTable:
     """Rows that several steps add to, in one folder, so that reading all of them stays one scan."""
 
