@@ -42,10 +42,15 @@ def _search_cell(k: int, width: int):
             for start in range(0, len(q), 512):
                 part = q[start:start + 512]
                 near = part @ v.T
-                top = np.argpartition(-near, min(k, len(v)) - 1, axis=1)[:, :k]
+                # all down to the k-th, equal ones included; the margin covers rounding of the product
+                least = -np.partition(-near, min(k, len(v)) - 1, axis=1)[:, min(k, len(v)) - 1]
+                row, column = np.nonzero(near >= (least - 1e-12 * (1 + np.abs(near).max(axis=1)))[:, None])
                 # one pair gives the same number in every page: multiplied and summed by itself
-                score = np.stack([(part * v[top[:, j]]).sum(axis=1) for j in range(top.shape[1])], axis=1)
-                out.append((np.repeat(asked[start:start + 512], top.shape[1]), known[top].ravel(), score.ravel()))
+                score = (part[row] * v[column]).sum(axis=1)
+                order = np.lexsort([known[column], -score, row])
+                row, column, score = row[order], column[order], score[order]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < k
+                out.append((asked[start:start + 512][row[first]], known[column[first]], score[first]))
         a, b, c = (np.concatenate(x) for x in zip(*out)) if out else (asked[:0], known[:0], np.zeros(0))
         return pa.table({"query": a, "node": b, "score": c})
     return run

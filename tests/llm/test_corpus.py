@@ -253,3 +253,11 @@ def test_components_hold_all_connected_ids(spark, most_in_task):
     found = connected_components(spark.createDataFrame(edges, "u long, v long"), most_in_task).collect()
     want = {i: 0 for i in range(31)} | dict.fromkeys((50, 70, 100), 50) | dict.fromkeys((-5, 300), -5)
     assert len(found) == len(want) and {r.id: r.component for r in found} == want
+
+
+def test_equal_scores_at_the_cut_go_to_smaller_ids(spark):
+    # different vectors with the same inner product with the query
+    data = [(0, [1.0, 0.0])] + [(i, [0.5, float(i)]) for i in range(1, 61)]
+    table = spark.createDataFrame(data[::-1], "vec_id long, embedding array<float>")
+    got = vector_search.nearest_vectors(table, table.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 0.5) for i in range(1, 6)]
