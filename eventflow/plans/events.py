@@ -223,16 +223,19 @@ def user_event_watermarks(spark: SparkSession, base: str, delay_hours: int = 24)
 
 # --- purchase paths ---------------------------------------------------------
 
-def path_rows(ev: DataFrame) -> DataFrame:
-    """Valid events with ``path_no``: purchases of the same (user, channel) before them."""
-    return annotate_paths(ev, USER, TOPIC_ORDER, _is(PURCHASE),
-                          time_block("ingest_ts", PATH_BLOCK_SECONDS))
+def path_rows(ev: DataFrame, by: str = "ingest_ts") -> DataFrame:
+    """Valid events with ``path_no``: purchases of the same (user, channel) before them.
+
+    Events are ordered by the time ``by``, equal times in arrival order.
+    """
+    order = [by, *[c for c in TOPIC_ORDER if c != by]]
+    return annotate_paths(ev, USER, order, _is(PURCHASE), time_block(by, PATH_BLOCK_SECONDS))
 
 
-def closed_paths(ev: DataFrame) -> DataFrame:
-    """One row per purchase: the path it closes, with length and counts by type."""
+def closed_paths(ev: DataFrame, by: str = "ingest_ts") -> DataFrame:
+    """One row per purchase: the path it closes in the order of ``by``, with length and counts by type."""
     s = summarize_paths(
-        path_rows(ev), USER,
+        path_rows(ev, by), USER,
         [F.count(F.lit(1)).cast("int").alias("path_length"),
          F.count_if(_is("VIEW_PRODUCT")).cast("int").alias("view_count"),
          F.count_if(_is("ADD_TO_CART")).cast("int").alias("add_count"),
@@ -295,12 +298,16 @@ def events_with_config(spark: SparkSession, base: str) -> DataFrame:
         "history_purchase_times", "max_purchase_path_length", "is_default")
 
 
+def judge_paths(paths: DataFrame, cfg: DataFrame, at: str = "purchase_arrival") -> DataFrame:
+    """Add ``reported``: longer than the limit in force at the time ``at`` (history below 10)."""
+    return with_config(paths, cfg, at).withColumn(
+        "reported", (F.col("path_length") > F.col("max_purchase_path_length"))
+        & (F.col("history_purchase_times") < HISTORY_LIMIT))
+
+
 def report_long_paths(paths: DataFrame, cfg: DataFrame) -> DataFrame:
     """Closed paths longer than the limit in force at the purchase (history below 10)."""
-    j = with_config(paths, cfg, "purchase_arrival")
-    reported = j.where((F.col("path_length") > F.col("max_purchase_path_length"))
-                       & (F.col("history_purchase_times") < HISTORY_LIMIT))
-    return reported.select("purchase_partition", "purchase_offset", *USER, "config_channel",
+    return judge_paths(paths, cfg).where("reported").select("purchase_partition", "purchase_offset", *USER, "config_channel",
                            F.col("path_length").alias("purchase_path_length"), "event_type_counts")
 
 

@@ -1,12 +1,14 @@
-"""Reports that build on the decoded topics: funnels, carts, late producers, path limits, silent hosts, anomalies and related products."""
+"""Reports that build on the decoded topics: funnels, carts, late producers, path limits, config changes, restated paths,
+silent hosts, anomalies and related products."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.blocks import Prefix, keyed_prefix, time_block
 from eventflow.operators.history import trailing_stats
+from eventflow.operators.joins import asof_join
 from eventflow.operators.ranking import top_n
 from eventflow.operators.together import shared_groups
 from eventflow.operators.windows import sessionize
@@ -78,6 +80,57 @@ def path_limit_what_if(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("reported_share", F.col("reported") / F.col("paths")))
 
 
+def path_report_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases that late events made the live report miss (``missed``) or report wrongly (``false_alarm``).
+
+    Paths are cut twice, in arrival order and in the order of event time; each
+    purchase is judged with the config in force when it arrived and when it happened.
+    """
+    ev, cfg = E.events(spark, base), E.configs(spark, base)
+    purchase = ["purchase_partition", "purchase_offset"]
+    live = E.judge_paths(E.closed_paths(ev), cfg).select(
+        *purchase, *E.USER, F.col("path_length").alias("live_length"), F.col("reported").alias("live"))
+    restated = E.judge_paths(E.closed_paths(ev, "event_time"), cfg, "purchase_time").select(
+        *purchase, F.col("path_length").alias("restated_length"), F.col("reported").alias("restated"))
+    verdict = F.when(F.col("restated"), "missed").otherwise("false_alarm").alias("verdict")
+    return (live.join(restated, purchase).where("live != restated")
+            .select(*purchase, *E.USER, verdict, "live_length", "restated_length"))
+
+
+def config_changes(cfg: DataFrame) -> DataFrame:
+    """Configs that change their channel's limit or history, numbered from 1; repeated configs are left out."""
+    by_arrival = Window.partitionBy("channel").orderBy("ingest_ts", "kafka_offset", "kafka_partition")
+    limit, history = "max_purchase_path_length", "history_purchase_times"
+    before = [F.lag(c, 1, codecs.DEFAULT_CONFIG[c]).over(by_arrival).alias(f"old_{n}") for n, c in (("limit", limit), ("history", history))]
+    steps = cfg.select(*RECORD_KEY, "ingest_ts", "channel", *before, F.col(limit).alias("new_limit"), F.col(history).alias("new_history"))
+    return (steps.where("old_limit != new_limit OR old_history != new_history")
+            .withColumn("change_no", F.row_number().over(by_arrival)))
+
+
+def config_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases and reported paths of a channel before and after each change of its config.
+
+    Every purchase is counted once, in the period that its arrival falls into;
+    a period follows one change and precedes the next.
+    """
+    cfg = E.configs(spark, base)
+    changes = config_changes(cfg)
+    paths = E.judge_paths(E.closed_paths(E.events(spark, base)), cfg).select("channel", "purchase_arrival", "reported")
+    placed = asof_join(paths, changes, ["channel"], "purchase_arrival", ["change_no"], "ingest_ts", ["change_no"])
+    counts = (placed.groupBy("channel", F.coalesce("change_no", F.lit(0)).alias("period"))
+              .agg(F.count(F.lit(1)).alias("purchases"), F.count_if("reported").alias("reported")))
+
+    def around(side: str, period: Column) -> DataFrame:
+        return counts.select("channel", period.alias("change_no"), F.col("purchases").alias(f"purchases_{side}"),
+                             F.col("reported").alias(f"reported_{side}"))
+
+    numbers = ["purchases_before", "reported_before", "purchases_after", "reported_after"]
+    return (changes.join(around("before", F.col("period") + 1), ["channel", "change_no"], "left")
+            .join(around("after", F.col("period")), ["channel", "change_no"], "left").fillna(0, numbers)
+            .select(*RECORD_KEY, "channel", F.col("ingest_ts").alias("changed_at"), "old_limit", "new_limit",
+                    "old_history", "new_history", *numbers))
+
+
 def host_silences(spark: SparkSession, base: str, silent_minutes: int = 10) -> DataFrame:
     """Spans without a message from a host; one that lasts until the newest arrival has no end.
 
