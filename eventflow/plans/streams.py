@@ -25,7 +25,7 @@ from eventflow.operators.joins import allowlist_filter
 from eventflow.operators.ranking import windowed_top_n
 from eventflow.plans.events import USER, encode_results, report_long_paths, revenue_by_window
 from eventflow.plans.text import tokenize
-from eventflow.session import scratch_path
+from eventflow.session import check_settings, scratch_path
 from eventflow.sources import codecs
 from eventflow.sources.kv import TableStore, latest_writes, version_of
 from eventflow.sources.codecs import EVENT_TYPES, PURCHASE
@@ -244,11 +244,15 @@ def new_records(batch: DataFrame, marks: str, batch_id: int) -> DataFrame:
     seen = spark.createDataFrame([], "kafka_partition int, top long")
     if batch_id:
         seen = spark.read.schema(seen.schema).parquet(f"{marks}/batch_id={batch_id - 1}")
-    write_batch(batch.groupBy(key).agg(top).unionByName(seen).groupBy(key).agg(F.max("top").alias("top")), marks, batch_id)
+    # the rows of each partition are counted on the way
+    held = batch.groupBy(key).agg(top, F.count(F.lit(1)).alias("rows")).unionByName(seen.withColumn("rows", F.lit(0).cast("long")))
+    write_batch(held.groupBy(key).agg(F.max("top").alias("top"), F.sum("rows").alias("rows")), marks, batch_id)
     return (batch.dropDuplicates(RECORD_KEY).join(seen, key, "left")
             .where("top IS NULL OR kafka_offset > top").drop("top"))
 
 
+# Consecutive records of one topic partition that share a file of the landed table.
+LANDED_FILE_ROWS = 1_000_000
 LANDED_EVENTS = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
     T.StructField("ingest_ts", T.TimestampType()), T.StructField("user_id", T.StringType()),
@@ -263,19 +267,65 @@ def land_events_query(records: DataFrame, table: str, quarantine: str, checkpoin
     """Land valid typed events partitioned by event date, and invalid records in quarantine, in one pass.
 
     Each batch writes a folder of its own in both tables; a batch that runs
-    again replaces its folders.
+    again replaces its folders.  As it ends, it reports what it read, accepted,
+    rejected and skipped (:func:`landing_counts`).
     """
     def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         new = codecs.events_with_reason(new_records(batch, f"{checkpoint}/offsets", batch_id)).persist()
         valid = codecs.valid_events(new).withColumn("event_date", F.to_date("event_time"))
-        (valid.repartition("event_date").write.mode("overwrite").partitionBy("event_date")
+        # a live batch lies almost within one day, so a day is split further, by runs of offsets
+        run = F.floor(F.col("kafka_offset") / F.lit(LANDED_FILE_ROWS))
+        (valid.repartition("event_date", "kafka_partition", run).write.mode("overwrite").partitionBy("event_date")
          .parquet(f"{table}/batch_id={batch_id}"))
         write_batch(codecs.invalid_events(new), quarantine, batch_id)
         new.unpersist()
+        # Rows read were counted with the offsets, and written rows stand in the files' footers,
+        # so no row is read again and a repeated task counts once.
+        read = spark.read.schema("rows long").parquet(f"{checkpoint}/offsets/batch_id={batch_id}")
+        good, bad = (spark.read.schema("kafka_offset long").parquet(f"{path}/batch_id={batch_id}").agg(F.count(F.lit(1)).alias(name))
+                     for path, name in ((table, "valid"), (quarantine, "invalid")))
+        counts = read.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read")).join(good).join(bad)
+        write_batch(counts.withColumn("replayed", F.expr("rows_read - valid - invalid")), f"{checkpoint}/counts", batch_id)
 
     return records.writeStream.foreachBatch(land).option("checkpointLocation", f"{checkpoint}/events")
 
 
+def landing_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What each batch of :func:`land_events_query` read, accepted, rejected and skipped as already landed."""
+    return spark.read.parquet(f"{checkpoint}/counts").select(
+        F.col("batch_id").cast("long").alias("batch_id"), "rows_read", "valid", "invalid", "replayed")
+
+
+def landing_batch_counts(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    """Land the user-event topic and return the counts of every batch."""
+    rp = _replay(spark, base, "landing-counts", {"event_msgs": "ingest_ts"}, slices)
+    rp.run(lambda: [land_events_query(rp.stream("event_msgs"), rp.output("user_events"), rp.output("quarantine"),
+                                      rp.checkpoint("land"))])
+    return landing_counts(spark, rp.checkpoint("land"))
+
+
+def with_arrival_time(stream: DataFrame, column: str = "ingested_at") -> DataFrame:
+    """Stamp each row of a stream with the time at which its batch was taken in.
+
+    Spark stores that time with the batch's offsets, so a batch that runs again
+    after a stop keeps it.  The clock is that of the driver.
+    """
+    return stream.withColumn(column, F.current_timestamp())
+
+
+def land_lines_query(lines: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+    """Land text lines with their arrival time; later jobs read the stamps instead of the clock."""
+    return land_query(with_arrival_time(lines.select("line_id", "source", "line", "event_ms")), table, checkpoint)
+
+
+def land_text_lines(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    rp = _replay(spark, base, "land-text-lines", {"text_lines": "arrival_ts"}, slices)
+    table = rp.output("text_lines")
+    rp.run(lambda: [land_lines_query(rp.stream("text_lines"), table, rp.checkpoint("lines"))])
+    return spark.read.parquet(table)
+
+
 def land_user_events(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
     rp = _replay(spark, base, "land-user-events", {"event_msgs": "ingest_ts"}, slices)
     table, quarantine = rp.output("user_events"), rp.output("quarantine")
@@ -466,35 +516,48 @@ def closed_paths_query(events: DataFrame) -> DataFrame:
                          F.col("ingest_ts").alias("purchase_arrival"), counts.alias("event_type_counts"))
 
 
-def path_tracker_queries(events: DataFrame, configs: DataFrame, config_path: str, topic: str,
-                         checkpoint: str) -> list[DataStreamWriter]:
-    """The flagship job as two queries: land valid configs, then report long paths.
+def path_tracker_queries(events: DataFrame, configs: DataFrame, config_path: str, topic: str, quarantine: str,
+                         checkpoint: str, sink_format: str = "parquet",
+                         options: dict[str, str] | None = None) -> list[DataStreamWriter]:
+    """The flagship job: land valid configs, report long paths, quarantine invalid events and configs.
 
     Each batch of closed paths is joined as-of with the landed configs (a
     config applies from its arrival on) and written as JSON messages to the
-    output topic, at least once.
+    output topic, at least once.  ``topic`` is a folder, or with
+    ``sink_format="kafka"`` a Kafka topic, written with the producer's
+    ``options`` (see :func:`eventflow.sources.topics.topic_writer_options`).
+    Invalid records go to ``events`` and ``configs`` below ``quarantine``.
     """
+    if sink_format == "kafka" and "kafka.bootstrap.servers" not in (options or {}):
+        raise ValueError("writing to Kafka needs the option kafka.bootstrap.servers")
     spark = events.sparkSession
     valid_cfg = codecs.decode_configs(distinct_records(configs), dedupe=False).where("valid").drop("valid")
     paths = closed_paths_query(codecs.decode_user_events(distinct_records(events), dedupe=False))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cfg = spark.read.schema(valid_cfg.schema).parquet(config_path)
-        reported = report_long_paths(batch, cfg)
-        write_batch(encode_results(reported), topic, batch_id)
-
+        messages = encode_results(report_long_paths(batch, cfg))
+        if sink_format == "parquet":
+            write_batch(messages, topic, batch_id)
+        else:
+            (messages.select(F.col("msg_key").alias("key"), "value").write.format(sink_format)
+             .options(**{"topic": topic, **(options or {})}).save())
+
+    rejected = {"events": codecs.rejected_user_events(events, dedupe=False), "configs": codecs.rejected_configs(configs)}
     return [land_query(valid_cfg, config_path, f"{checkpoint}/configs"),
-            paths.writeStream.foreachBatch(step).option("checkpointLocation", f"{checkpoint}/paths")]
+            paths.writeStream.foreachBatch(step).option("checkpointLocation", f"{checkpoint}/paths"),
+            *[land_query(distinct_records(rows), f"{quarantine}/{name}", f"{checkpoint}/rejected-{name}")
+              for name, rows in rejected.items()]]
 
 
-def purchase_path_tracker_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
-    from eventflow.session import check_settings
+def purchase_path_tracker_stream(spark: SparkSession, base: str, slices: int = 3,
+                                 quarantine: str | None = None) -> DataFrame:
     check_settings(spark)
     rp = _replay(spark, base, "purchase-path-tracker-stream",
                  {"event_msgs": "ingest_ts", "config_msgs": "ingest_ts"}, slices)
     cfg, topic = rp.output("configs"), rp.output("reported")
     rp.run(lambda: path_tracker_queries(rp.stream("event_msgs"), rp.stream("config_msgs"), cfg, topic,
-                                        rp.checkpoint("tracker")))
+                                        quarantine or rp.output("quarantine"), rp.checkpoint("tracker")))
     msgs = spark.read.parquet(topic).dropDuplicates(["purchase_partition", "purchase_offset"])
     body = F.from_json("value", "userId string, channel string, configChannel string, "
                                 "purchasePathLength int, eventTypeCounts map<string,int>")
@@ -557,10 +620,9 @@ _MARKS = T.StructType([T.StructField("max_ms", T.LongType())])
 
 def _carried_max(spark: SparkSession, marks: str, below: int | None = None) -> int | None:
     """Greatest event time (ms) of all batches before ``below`` (all when None); one number."""
-    try:
-        m = spark.read.parquet(marks)
-    except Exception:  # no batch has landed yet
+    if below == 0:
         return None
+    m = spark.read.parquet(marks)
     if below is not None:
         m = m.where(F.col("batch_id") < below)
     return m.agg(F.max("max_ms")).first()[0]

@@ -8,11 +8,13 @@ instead of failing the job.  Parsing uses the VARIANT type (see
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
-from eventflow.sources.tables import dedupe_records
+from eventflow.sources.tables import RECORD_KEY, dedupe_records
 
 # The four user-event types, matched exactly (case and spaces matter).
 EVENT_TYPES = ("VIEW_PRODUCT", "ADD_TO_CART", "REMOVE_FROM_CART", "PURCHASE")
@@ -162,6 +164,11 @@ def decode_configs(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return dedupe_records(out) if dedupe else evaluate_once(out)
 
 
+def rejected_configs(records: DataFrame) -> DataFrame:
+    """Config records that cannot serve as a config, with their payload."""
+    return evaluate_once(config_fields(records).select(*RECORD_KEY, "ingest_ts", "valid", "payload")).where("NOT valid").drop("valid")
+
+
 def valid_configs(records: DataFrame) -> DataFrame:
     return decode_configs(records).where("valid").drop("valid")
 
@@ -217,11 +224,15 @@ def encode_json(df: DataFrame, fields: dict[str, Column], key: Column | None = N
     return df.select(*cols, value.alias("value"))
 
 
+# Milliseconds beyond any timestamp: a message with them is valid and its time decodes to null.
+NO_TIME = Decimal(10) ** 20
+
+
 def encode_metrics(metrics: DataFrame) -> DataFrame:
-    """Metric rows back to JSON messages that decode to the same rows."""
+    """Metric rows back to JSON messages that decode to the same rows, also where ``ts`` is null."""
     return encode_json(metrics, {
         "name": F.col("name"),
-        "timeStamp": F.unix_millis("ts"),
+        "timeStamp": F.coalesce(F.unix_millis("ts").cast("decimal(21,0)"), F.lit(NO_TIME)),
         "fields": F.col("fields"),
         "tags": F.col("tags"),
     }, keep=["kafka_partition", "kafka_offset"])

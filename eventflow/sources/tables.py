@@ -86,6 +86,8 @@ SCHEMAS: dict[str, T.StructType] = {
 # Record identity on a topic table, and the arrival order of its records.
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 TOPIC_ORDER = ["ingest_ts", "kafka_partition", "kafka_offset"]
+# Tables of fewer splits are small enough to be dealt out again before they are parsed.
+SPREAD = 16
 
 
 def table_path(base: str, name: str) -> str:
@@ -95,21 +97,18 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landed table with its explicit schema (no inference).
 
-    With ``spread``, a table stored in fewer splits than the session can run
-    at once (for example one large row group) is dealt round-robin over that
-    many partitions, so per-row work such as JSON parsing runs in parallel.
-    Tables already split finer are returned as scanned, with no shuffle.
+    With ``spread``, a table stored in fewer than :data:`SPREAD` splits (for
+    example one large row group) is dealt round-robin over that many
+    partitions, so per-row work such as JSON parsing runs in parallel.  Larger
+    tables are returned as scanned, with no shuffle, whatever the cluster.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
     return spread_input(df) if spread else df
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Repartition round-robin when the input has fewer partitions than available cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Repartition round-robin when the input has fewer than :data:`SPREAD` partitions."""
+    return df.repartition(SPREAD) if df.rdd.getNumPartitions() < SPREAD else df
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
