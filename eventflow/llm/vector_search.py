@@ -1,16 +1,16 @@
 """Approximate nearest neighbours by inner product, with a forest of hash prefixes.
 
-Every tree gives a vector a string of hash bits and keeps the vectors sorted by
-it, in pages that share a prefix.  A query descends to its longest prefix in
-all trees, then ascends bit by bit in all of them together until they hold
-enough candidates.  Candidates are ranked by their exact inner product.  Equal
-vectors are indexed once, and both pages and the queries that visit a page are
-split, so no vector and no region is handled by one task alone.
+The index is dealt into blocks.  In each block, every tree gives a vector a long
+string of hash bits and keeps the strings sorted.  A query descends to its
+longest matching prefix in all trees, then ascends bit by bit in all of them
+together until they hold enough candidates, which are ranked by their exact
+inner product.  Every query visits every block; equal vectors are indexed once,
+and the queries of a block are split, so no task grows with the data.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.store import materialize
 
-SAMPLE = 4096        # vectors that set where each hash bit divides the data
-PAGE = 16384
+TREES, BITS = 64, 20
+BLOCK = 1 << 20      # numbers of all vectors of a block
+CROWD = 2048         # queries that one task takes through a block
 
 
 def _first(rows: DataFrame, key: list[str], order: list, k: int) -> DataFrame:
@@ -32,32 +33,61 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def _search_cell(k: int, width: int):
-    """The ``k`` best candidates of one page part for each query that visits it."""
+def forest_candidates(vectors: np.ndarray, queries: np.ndarray, effort: float, least: int) -> Iterator[np.ndarray]:
+    """For each query, the rows of ``vectors`` that share a long enough hash prefix with it in some tree.
+
+    The prefix is the longest for which the trees hold ``effort`` times the
+    number of vectors together, and ``least`` different ones (or all there are).
+    """
+    rng, weights = np.random.default_rng(5), 1 << np.arange(BITS)[::-1]
+    sorted_rows = np.empty((TREES, len(vectors)), np.int32)
+    # where the vectors under the query's prefix of each length start and end
+    low, high = np.empty((2, BITS + 1, len(queries), TREES), np.int32)
+    for tree in range(TREES):
+        planes = rng.normal(size=(vectors.shape[1], BITS))
+        sides = vectors @ planes
+        middle = np.median(sides, axis=0)
+        strings, asked = (sides > middle) @ weights, (queries @ planes > middle) @ weights
+        sorted_rows[tree] = np.argsort(strings, kind="stable")
+        strings = strings[sorted_rows[tree]]
+        for length in range(BITS + 1):
+            rest = BITS - length
+            prefix = asked >> rest
+            low[length, :, tree] = np.searchsorted(strings, prefix << rest)
+            high[length, :, tree] = np.searchsorted(strings, prefix + 1 << rest)
+    held = (high - low).sum(axis=2)
+    for i, length in enumerate((held >= effort * len(vectors)).sum(axis=0) - 1):
+        found = np.zeros(len(vectors), bool)
+        for length in range(max(length, 0), -1, -1):
+            for rows, a, b in zip(sorted_rows, low[length, i], high[length, i]):
+                found[rows[a:b]] = True
+            if np.count_nonzero(found) >= min(least, len(vectors)):
+                break
+        yield np.flatnonzero(found)
+
+
+def _search_block(k: int, width: int, effort: float, least: int):
+    """The ``k`` best candidates of one block for each query."""
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         asked, known = queries["query"].to_numpy(), vectors["node"].to_numpy()
         out = []
         if len(asked) and len(known):
             q, v = (_matrix(t["vector"].combine_chunks(), width) for t in (queries, vectors))
-            for start in range(0, len(q), 512):
-                part = q[start:start + 512]
-                near = part @ v.T
-                # all down to the k-th, equal ones included; the margin covers rounding of the product
-                least = -np.partition(-near, min(k, len(v)) - 1, axis=1)[:, min(k, len(v)) - 1]
-                row, column = np.nonzero(near >= (least - 1e-12 * (1 + np.abs(near).max(axis=1)))[:, None])
-                # one pair gives the same number in every page: multiplied and summed by itself
-                score = (part[row] * v[column]).sum(axis=1)
-                order = np.lexsort([known[column], -score, row])
-                row, column, score = row[order], column[order], score[order]
-                first = np.arange(len(row)) - np.searchsorted(row, row) < k
-                out.append((asked[start:start + 512][row[first]], known[column[first]], score[first]))
+            for query, one, rows in zip(asked, q, forest_candidates(v, q, effort, least)):
+                # summed by itself, one pair gives the same number in every block
+                score = (v[rows] * one).sum(axis=1)
+                # all down to the k-th, equal ones included, then the smaller ids among them
+                cut = min(k, len(rows)) - 1
+                near = np.flatnonzero(score >= -np.partition(-score, cut)[cut])
+                near = near[np.lexsort([known[rows[near]], -score[near]])[:k]]
+                out.append((np.full(len(near), query), known[rows[near]], score[near]))
         a, b, c = (np.concatenate(x) for x in zip(*out)) if out else (asked[:0], known[:0], np.zeros(0))
         return pa.table({"query": a, "node": b, "score": c})
     return run
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 10,
-                    effort: float = 1.1) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, effort: float = 0.75,
+                    least: int = 512) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows of ``vectors`` to each row of ``queries``.
 
     Both tables have ``vec_id`` and ``embedding``.  A row is no neighbour of the
@@ -65,7 +95,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, trees:
     that are null, zero, of another length than most, or hold null or non-finite
     components take no part.  ``effort`` is the number of candidates that the
     trees must hold together, as a share of the index: high for vectors without
-    clear neighbourhoods, low for clustered ones.
+    clear neighbourhoods, low for clustered ones.  At least ``least`` different
+    candidates are compared in each block.
     """
     spark = vectors.sparkSession
     sound = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) \
@@ -83,48 +114,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, trees:
     asked_nodes = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
     nodes, asked_nodes = materialize(nodes, "nodes"), materialize(asked_nodes, "queries")
 
-    size = nodes.count()
-    depth = min(20, max(0, math.ceil(math.log2(max(size, 1) / (PAGE / 2)))))
-    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    planes = np.random.default_rng(5).normal(size=(width, trees * max(depth, 1)))
-    middle = np.median(np.stack(sample.to_list()) @ planes, axis=0) if len(sample) else np.zeros(planes.shape[1])
-
-    def hashed(rows: DataFrame, key: str) -> DataFrame:
-        def run(batches):
-            for batch in batches:
-                bits = (_matrix(batch["embedding"], width) @ planes > middle).reshape(len(batch), trees, -1)[:, :, :depth]
-                codes = bits @ (1 << np.arange(depth)[::-1]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch[key], batch["embedding"], pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, codes.size + 1, trees), pa.int32()), pa.array(codes.ravel().astype(np.int32)))],
-                    [key, "vector", "codes"])
-        return (rows.select(key, "embedding").mapInArrow(run, f"{key} long, vector array<float>, codes array<int>")
-                .select(key, "vector", F.posexplode("codes").alias("tree", "page")))
-
-    index, wanted = hashed(nodes.withColumn("embedding", F.col("embedding").cast("array<float>")), "node"), \
-        hashed(asked_nodes.withColumn("embedding", F.col("embedding").cast("array<float>")), "query")
-    pages = materialize(index.groupBy("tree", "page").agg(F.count(F.lit(1)).alias("rows")), "pages")
-    # how much each tree holds under every prefix
-    up = F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("up")
-    prefixes = (pages.select("tree", "page", "rows", up).groupBy("tree", "up", F.expr("shiftright(page, up)").alias("prefix"))
-                .agg(F.sum("rows").alias("rows")))
-    levels = (wanted.select("query", "tree", "page", up).withColumn("prefix", F.expr("shiftright(page, up)"))
-              .join(prefixes, ["tree", "up", "prefix"]).groupBy("query", "up").agg(F.sum("rows").alias("rows")))
-    level = levels.groupBy("query").agg(F.coalesce(F.min(F.when(F.col("rows") >= effort * size, F.col("up"))), F.lit(depth)).alias("up"))
-    visits = (wanted.join(level, "query")
-              .withColumn("page", F.explode(F.expr("sequence(shiftleft(shiftright(page, up), up), shiftleft(shiftright(page, up) + 1, up) - 1)"))))
-    visits = materialize(visits.join(pages, ["tree", "page"]), "visits")
-    # page parts times query parts: each cell is small however crowded the page is
-    crowds = visits.groupBy("tree", "page").agg(F.ceil(F.count(F.lit(1)) / PAGE).cast("int").alias("crowds"))
-    parts = F.ceil(F.col("rows") / PAGE).cast("int")
-    cells_q = (visits.join(crowds, ["tree", "page"]).withColumn("crowd", F.pmod(F.hash("query"), F.col("crowds")))
-               .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))))
-    cells_v = (index.join(pages, ["tree", "page"]).join(crowds, ["tree", "page"]).withColumn("part", F.pmod(F.hash("node"), parts))
-               .withColumn("crowd", F.explode(F.sequence(F.lit(0), F.col("crowds") - 1))))
-    cell = ["tree", "page", "part", "crowd"]
-    near = (cells_q.select(*cell, "query", "vector").groupBy(*cell).cogroup(cells_v.select(*cell, "node", "vector").groupBy(*cell))
-            .applyInArrow(_search_cell(k + 1, width), "query long, node long, score double"))
-    near = _first(near.distinct(), ["query"], [F.desc("score"), "node"], k + 1).select("query", "node", "score")
+    def dealt(rows: DataFrame, key: str, part: str, parts: int, other: str, others: int) -> DataFrame:
+        """Each row in one of ``parts``, and repeated for every part of the other side."""
+        return rows.select(F.col(key), F.col("embedding").alias("vector"), F.pmod(F.xxhash64(key), F.lit(parts)).alias(part),
+                           F.explode(F.expr(f"sequence(0L, {others - 1}L)")).alias(other))
+
+    blocks = -(-nodes.count() * width // BLOCK) or 1
+    crowds = -(-asked_nodes.count() // CROWD) or 1
+    cell = ["block", "crowd"]
+    near = (dealt(asked_nodes, "query", "crowd", crowds, "block", blocks).groupBy(*cell)
+            .cogroup(dealt(nodes, "node", "block", blocks, "crowd", crowds).groupBy(*cell))
+            .applyInArrow(_search_block(k + 1, width, effort, least), "query long, node long, score double"))
+    near = _first(near, ["query"], [F.desc("score"), "node"], k + 1).select("query", "node", "score")
 
     found = (near.join(nodes.select("node", "members"), "node").select("query", "score", F.explode("members").alias("vec_id")))
     found = _first(found, ["query"], [F.desc("score"), "vec_id"], k + 1).select("query", "score", "vec_id")
