@@ -1,15 +1,17 @@
 """Find benchmark passages in training documents, edited copies included.
 
-Runs of a few words that a benchmark item shares with a document are seeds.  The
-words around them are aligned with every item that shares a seed
-(Smith-Waterman), which tolerates replaced, missing and added words.
+The runs of a few words that are rarest among the benchmark's items are seeds.
+The words around a seed in a document are aligned with every item that holds it
+(Smith-Waterman), which tolerates replaced, missing and added words.  Runs that
+many items share, such as a common instruction, are no seeds of theirs, so they
+do not bring every document together with every item.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm import words
@@ -71,9 +73,9 @@ def _regions(seed_words: int, margin: int, seen: bytes):
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(doc[first])), pa.array(low[first] - bounds[doc[first]]),
                      pa.array([hashed[low[i]:high[j]].view(np.int64) for i, j in zip(first, last)], pa.list_(pa.int64())),
-                     pa.array([np.unique(grams[hits[i:j + 1]]).view(np.int64) for i, j in zip(first, last)],
-                              pa.list_(pa.int64()))],
-                    ["doc_id", "start", "region", "grams"])
+                     pa.array([grams[hits[i:j + 1]].view(np.int64) for i, j in zip(first, last)], pa.list_(pa.int64())),
+                     pa.array([(at[i:j + 1] - low[i]).astype(np.int32) for i, j in zip(first, last)], pa.list_(pa.int32()))],
+                    ["doc_id", "start", "region", "grams", "places"])
     return run
 
 
@@ -114,6 +116,17 @@ def _align_batches(batches):
              pa.array(batch["start"].to_numpy() + where)], ["doc_id", "item_id", "score", "item_words", "end_word"])
 
 
+def rare_seeds(items: DataFrame) -> DataFrame:
+    """``item, gram``: the runs of each item that are in no more items than its median run is.
+
+    These are at least half of an item's runs, and all of them where items share none.
+    """
+    held = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
+    spread = held.groupBy("gram").agg(F.count(F.lit(1)).alias("items"))
+    usual = F.percentile("items", F.lit(0.5)).over(Window.partitionBy("item"))
+    return held.join(spread, "gram").withColumn("usual", usual).where("items <= usual").select("item", "gram")
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, min_share: float = 0.5) -> DataFrame:
     """``doc_id, item_id, share, end_word`` for every document (``doc_id``, ``text``) that holds a benchmark item.
 
@@ -123,22 +136,32 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, seed_words: int =
     texts and items match nothing.  Items shorter than ``seed_words`` are found
     where a text consists of them alone.
     """
-    items = materialize(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
+    named = materialize(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
         _runs(seed_words), "item_id long, item array<long>, grams array<long>")
         .where("size(item) > 0").dropDuplicates(["item_id", "item"]), "items")
-    grams = items.select("item_id", F.explode("grams").alias("gram")).distinct()
-    margin = items.agg(F.max(F.size("item"))).first()[0] or 0
+    # items of equal text are aligned once, under the smallest id
+    texts = materialize(named.groupBy("item").agg(F.min("item_id").alias("text_id"), F.first("grams").alias("grams"))
+                        .withColumn("item_key", F.xxhash64("text_id", "item")), "item-texts")
+    seeds = materialize(rare_seeds(texts.select(F.col("item_key").alias("item"), "grams"))
+                        .select(F.col("item").alias("item_key"), "gram"), "seeds")
+    margin = texts.agg(F.max(F.size("item"))).first()[0] or 0
     found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _regions(seed_words, margin, _fill_filter(grams.select("gram"))),
-        "doc_id long, start long, region array<long>, grams array<long>"))
+        _regions(seed_words, margin, _fill_filter(seeds.select("gram").distinct())),
+        "doc_id long, start long, region array<long>, grams array<long>, places array<int>"))
     found = materialize(found.withColumn("key", F.xxhash64("doc_id", "start", "region")), "regions")
-    shared = found.select("key", F.explode("grams").alias("gram"))
-    pairs = shared.join(grams, "gram").select("key", "item_id").distinct()
-    aligned = (pairs.join(found.drop("grams").dropDuplicates(["key"]), "key").join(items.select("item_id", "item"), "item_id")
-               .select("doc_id", "item_id", "start", "region", "item")
+    shared = found.select("key", F.explode(F.arrays_zip("grams", "places")).alias("hit")).select("key", "hit.grams", "hit.places")
+    pairs = (shared.join(seeds, F.col("grams") == F.col("gram")).groupBy("key", "item_key")
+             .agg(F.min("places").alias("first"), F.max("places").alias("last")))
+    # an item is compared with no more words around its seeds than it has itself
+    low = F.greatest(F.col("first") - F.size("item"), F.lit(0))
+    around = F.slice("region", low + 1, F.col("last") + seed_words + F.size("item") - low)
+    aligned = (pairs.join(found.drop("grams", "places").dropDuplicates(["key"]), "key").join(texts.select("item_key", "item"), "item_key")
+               .select("doc_id", F.col("item_key").alias("item_id"), (F.col("start") + low).alias("start"), around.alias("region"), "item")
                .mapInArrow(_align_batches, "doc_id long, item_id long, score int, item_words int, end_word long"))
     share = F.col("score") / (F.col("item_words") * MATCH)
-    return (aligned.withColumn("share", share).where(F.col("share") >= min_share).groupBy("doc_id", "item_id")
+    ids = named.join(texts.select("item", "item_key"), "item").select("item_key", "item_id")
+    close = aligned.withColumn("share", share).where(F.col("share") >= min_share).withColumnRenamed("item_id", "item_key")
+    return (close.join(ids, "item_key").groupBy("doc_id", "item_id")
             .agg(F.max("share").alias("share"), F.max_by("end_word", F.struct("share", "end_word")).alias("end_word")))
 
 
