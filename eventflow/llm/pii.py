@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from itertools import product
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
@@ -179,12 +179,14 @@ def spans_of(text: str, learned: frozenset[tuple[int, ...]]) -> list[Candidate]:
     """Strict spans and the accepted candidates that touch no other span, by start and kind."""
     found = candidates(text)
     out = sorted((c for c in found if c.base), key=lambda c: (c.start, c.kind))
-    taken = sorted((c.start, c.end) for c in out)
+    # how far the strict spans up to each one reach; added spans never overlap, so there the nearest one tells
+    starts, reach = [c.start for c in out], [0, *accumulate((c.end for c in out), max)]
+    added: list[tuple[int, int]] = []
     for c in found:
         if not c.base and (c.kind, *c.votes) in learned:
-            at = bisect_left(taken, (c.end, 0))
-            if not any(end > c.start for _, end in taken[:at]):
-                taken.insert(at, (c.start, c.end))
+            at = bisect_left(added, (c.end, 0))
+            if reach[bisect_left(starts, c.end)] <= c.start and (not at or added[at - 1][1] <= c.start):
+                added.insert(at, (c.start, c.end))
                 out.append(c)
     return sorted(out, key=lambda c: (c.start, c.kind))
 
