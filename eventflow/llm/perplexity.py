@@ -72,7 +72,7 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_chunk(docs: pa.Table, trusted: pa.Table) -> pa.Table:
     """Every n-gram of a chunk with its count in the chunk's trusted documents."""
-    texts, known = _unpack(docs["body"]), pc.is_in(docs["doc_id"], trusted["doc_id"].combine_chunks())
+    texts, known = _unpack(docs["_body"]), pc.is_in(docs["doc_id"], trusted["doc_id"].combine_chunks())
     known = pc.fill_null(known, False).to_numpy(zero_copy_only=False)
     keys, counts = [], []
     for start, end in words.text_slices(texts):
@@ -83,13 +83,13 @@ def _count_chunk(docs: pa.Table, trusted: pa.Table) -> pa.Table:
         counts.append(np.bincount(where, weight, len(found)).astype(np.int64))
     found, where = np.unique(np.concatenate(keys), return_inverse=True) if keys else (np.zeros(0, np.int64),) * 2
     total = np.bincount(where, np.concatenate(counts), len(found)).astype(np.int64) if keys else found
-    chunk = docs["chunk"][0].as_py() if len(docs) else 0
-    return pa.table({"chunk": pa.array(np.full(len(found), chunk, np.int32)), "gram": found, "n": total})
+    chunk = docs["_chunk"][0].as_py() if len(docs) else 0
+    return pa.table({"_chunk": pa.array(np.full(len(found), chunk, np.int32)), "gram": found, "n": total})
 
 
 def _score_chunk(columns: list[str]):
     def run(docs: pa.Table, scores: pa.Table) -> pa.Table:
-        texts = _unpack(docs["body"])
+        texts = _unpack(docs["_body"])
         grams, order = scores["gram"].to_numpy(), np.argsort(scores["gram"].to_numpy())
         grams, logs = grams[order], scores["log_p"].to_numpy()[order]
         out, symbols = np.full(len(texts), np.nan), np.zeros(len(texts), np.int64)
@@ -154,28 +154,28 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame, columns: list[str]
     chunks = -(-size // CHUNK_BYTES) or 1
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
     moved = docs.select(*{*columns, "doc_id", "text"})
-    packed_schema = T.StructType([f for f in moved.schema if f.name != "text"] + [T.StructField("body", T.BinaryType())])
+    packed_schema = T.StructType([f for f in moved.schema if f.name != "text"] + [T.StructField("_body", T.BinaryType())])
 
     def pack(batches):
         for batch in batches:
             rest = [f.name for f in packed_schema][:-1]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), _pack(batch["text"])], [*rest, "body"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), _pack(batch["text"])], [*rest, "_body"])
 
     packed = moved.mapInArrow(pack, packed_schema)
     # rows without an id are spread by their text
-    spread = F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("body"), F.lit(chunks)).cast("int")).otherwise(chunk)
-    packed = packed.withColumn("chunk", spread)
-    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("chunk", chunk)
-    grams = (packed.select("doc_id", "body", "chunk").groupBy("chunk").cogroup(known.groupBy("chunk"))
-             .applyInArrow(_count_chunk, "chunk int, gram long, n long"))
+    spread = F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("_body"), F.lit(chunks)).cast("int")).otherwise(chunk)
+    packed = packed.withColumn("_chunk", spread)
+    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("_chunk", chunk)
+    grams = (packed.select("doc_id", "_body", "_chunk").groupBy("_chunk").cogroup(known.groupBy("_chunk"))
+             .applyInArrow(_count_chunk, "_chunk int, gram long, n long"))
     grams = materialize(grams, "grams")
     counts = grams.groupBy("gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "counts")
     scores = _probabilities(counts.select("gram"), counts.where("n > 0"), ORDER)
-    scores = grams.select("chunk", "gram").join(scores, "gram").select("chunk", "gram", F.log("p").cast("float").alias("log_p"))
+    scores = grams.select("_chunk", "gram").join(scores, "gram").select("_chunk", "gram", F.log("p").cast("float").alias("log_p"))
     schema = T.StructType([docs.schema[c] for c in columns] + [
         T.StructField("perplexity", T.DoubleType()), T.StructField("symbols", T.LongType())])
-    return packed.groupBy("chunk").cogroup(scores.groupBy("chunk")).applyInArrow(_score_chunk(columns), schema)
+    return packed.groupBy("_chunk").cogroup(scores.groupBy("_chunk")).applyInArrow(_score_chunk(columns), schema)
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, columns: list[str] | None = None,
@@ -193,11 +193,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, columns: list[str] | None
     columns = columns or docs.columns
     scored = document_perplexity(docs, trusted.where(~held_out), [*dict.fromkeys([*columns, "doc_id", "lang"])])
     scored = materialize(scored, "perplexity")
-    language = F.coalesce("lang", F.lit("")).alias("language")
+    language = F.coalesce("lang", F.lit("")).alias("_language")
     measured = (scored.select("doc_id", language, "perplexity").join(trusted.where(held_out), "doc_id", "left_semi"))
     level = (F.percentile_approx("perplexity", quantile, 10000) * tolerance).alias("threshold")
-    judged = scored.withColumn("language", language).join(
-        measured.groupBy("language").agg(level), "language", "left")
+    judged = scored.withColumn("_language", language).join(
+        measured.groupBy("_language").agg(level), "_language", "left")
     excess = F.col("symbols") * (F.log("perplexity") - F.log("threshold"))
     accepted = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (excess <= margin))
     return judged.select(*columns, "perplexity", "threshold", accepted.alias("accepted"))
