@@ -43,6 +43,12 @@ TEMPLATES = {
                       "MPL was not distributed with this file, You can obtain one at",
     "ISC grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Apache-2.0 grant": "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, "
+                        "worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare "
+                        "Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work",
+    "GPL-2.0 preamble": "The licenses for most software are designed to take away your freedom to share and change it. By contrast, "
+                        "the GNU General Public License is intended to guarantee your freedom to share and change free software",
+    "GPL-3.0 preamble": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "BSD terms": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met",
@@ -87,48 +93,65 @@ def template_table(spark: SparkSession, templates: dict[str, str] | None = None)
     return with_shingles(rows).select("license", F.array_distinct("shingles").alias("template")).where("size(template) > 0")
 
 
+def _rivals(templates: DataFrame) -> DataFrame:
+    """``license, rivals``: the templates that hold at least half of a template's shingles, found by the shingles they share."""
+    each = templates.select("license", F.explode("template").alias("shingle"))
+    other = each.select(F.col("license").alias("rival"), "shingle")
+    shared = each.join(other, "shingle").where("license != rival").groupBy("license", "rival").agg(F.count(F.lit(1)).alias("shared"))
+    return (shared.join(templates.select("license", F.size("template").alias("held")), "license").where("2 * shared >= held")
+            .join(templates.select(F.col("license").alias("rival"), "template"), "rival")
+            .groupBy("license").agg(F.collect_list("template").alias("rivals")))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, min_share: float = 0.8) -> DataFrame:
     """``doc_id, license, share, first_word`` for each license text found in a document.
 
     ``share`` is the part of the template's shingles found in the best place,
     ``first_word`` where the first window with enough of them starts.  A place
     that holds a larger share of a similar template counts for that one only.  Null
-    empty texts hold no license; repeated rows count as one document.
+    and empty texts hold no license; repeated rows count as one document.
+    Templates may be whole licenses; tasks hold a few numbers for each until a window matches.
     """
     band = F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band")
     marks = templates.select("license", "template", band).withColumn("least", _smallest(F.col("template"), F.col("band")))
-    marks = marks.withColumn("anchor", F.expr("filter(template, x -> xxhash64(x, band) = least)[0]")).collect()
+    anchor = F.expr("filter(template, x -> xxhash64(x, band) = least)[0]").alias("anchor")
+    marks = marks.select("license", F.size("template").alias("size"), "band", "least", anchor).collect()
     # one small row for each template and function, held by every task
     anchors = F.array(*[F.lit(a) for a in sorted({m["anchor"] for m in marks})]).cast("array<bigint>")
-    spark = docs.sparkSession
-    known = {m["license"]: m["template"] for m in marks}
-    rivals = {a: [r for b, r in known.items() if a != b and 2 * len({*t} & {*r}) >= len(t)] for a, t in known.items()}
-    marks = F.broadcast(spark.createDataFrame(
-        [(*m, rivals[m["license"]]) for m in marks],
-        "license string, template array<long>, band int, least long, anchor long, rivals array<array<long>>"))
+    reach = 2 * max((m["size"] for m in marks), default=0) + 4
+    marks = F.broadcast(docs.sparkSession.createDataFrame(marks, "license string, size int, band int, least long, anchor long"))
 
     texts = with_shingles(docs.select("doc_id", "text").where("text is not null")).withColumnRenamed("shingles", "all")
     # a window can only match where it holds a template's smallest shingle
     texts = texts.where(F.arrays_overlap("all", anchors))
-    spots = F.filter(F.transform("all", lambda x, i: F.struct(x.alias("anchor"), i.alias("at"))),
-                     lambda s: F.array_contains(anchors, s["anchor"]))
-    hits = texts.select("doc_id", "all", F.explode(spots).alias("spot")).select("doc_id", "all", "spot.*").join(marks, "anchor")
-    step = F.greatest(F.floor(F.size("template") / 4), F.lit(1)).cast("int")
-    length = F.size("template") + F.when(F.size("template") >= 4, step).otherwise(0)
+    # every hit takes along its part of the text, which holds all windows around it, never the whole text
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("all") - 1) / reach).cast("int")), lambda n: F.struct(
+        (n * reach).alias("core"), F.greatest(n * reach - reach, F.lit(0)).alias("offset"),
+        F.slice("all", F.greatest(n * reach - reach, F.lit(0)) + 1, F.lit(3 * reach)).alias("part")))
+    texts = texts.select("doc_id", F.explode(parts).alias("p")).select("doc_id", "p.*")
+    spots = F.filter(F.transform("part", lambda x, i: F.struct(x.alias("anchor"), (i + F.col("offset")).alias("at"))),
+                     lambda s: (s["at"] >= F.col("core")) & (s["at"] < F.col("core") + reach) & F.array_contains(anchors, s["anchor"]))
+    hits = (texts.select("doc_id", "offset", "part", F.explode(spots).alias("spot"))
+            .select("doc_id", "offset", "part", "spot.*").join(marks, "anchor"))
+    step = F.greatest(F.floor(F.col("size") / 4), F.lit(1)).cast("int")
+    length = F.col("size") + F.when(F.col("size") >= 4, step).otherwise(0)
     starts = F.expr("sequence(greatest(cast(floor((at - length) / step) as int) + 1, 0), cast(floor(at / step) as int))")
+
+    def words(start: Column, length: Column) -> Column:
+        return F.slice("part", start - F.col("offset") + 1, length)
+
     windows = (hits.withColumn("step", step).withColumn("length", length).withColumn("nth", F.explode(starts))
                .withColumn("start", F.col("nth") * F.col("step"))
-               .withColumn("window", F.slice("all", F.col("start") + 1, F.col("length")))
+               .withColumn("window", words(F.col("start"), F.col("length")))
                # what a window cuts off may be the very word in which two templates differ
-               .withColumn("around", F.slice("all", F.greatest(F.col("start") - F.col("step"), F.lit(0)) + 1,
-                                               F.col("length") + 2 * F.col("step")))
-               .drop("all"))
+               .withColumn("around", words(F.greatest(F.col("start") - F.col("step"), F.lit(0)), F.col("length") + 2 * F.col("step")))
+               .drop("part"))
 
     def held(template: Column, words: str) -> Column:
         return F.size(F.array_intersect(template, F.col(words))) / F.size(template)
 
-    share = held(F.col("template"), "window")
+    matched = windows.where(_smallest(F.col("window"), F.col("band")) == F.col("least")).join(templates, "license")
+    matched = matched.withColumn("share", held(F.col("template"), "window")).where(F.col("share") >= min_share)
     beaten = F.exists("rivals", lambda r: held(r, "around") > held(F.col("template"), "around"))
-    matched = windows.where(_smallest(F.col("window"), F.col("band")) == F.col("least")).withColumn("share", share)
-    return (matched.where(F.col("share") >= min_share).where(~beaten).groupBy("doc_id", "license")
-            .agg(F.max("share").alias("share"), F.min("start").alias("first_word")))
+    return (matched.join(_rivals(templates), "license", "left").where(~F.coalesce(beaten, F.lit(False)))
+            .groupBy("doc_id", "license").agg(F.max("share").alias("share"), F.min("start").alias("first_word")))

@@ -276,6 +276,20 @@ def test_the_best_of_similar_licenses_is_reported(spark):
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(names))
 
 
+def test_whole_licenses_and_texts_full_of_notices(spark):
+    rng = random.Random(21)
+    # two made-up licenses of 2,000 words that differ in every 40th word
+    first = [f"clause{rng.randrange(900)}" for _ in range(2000)]
+    second = [w if i % 40 else f"version{i}" for i, w in enumerate(first)]
+    known = {"first": " ".join(first), "second": " ".join(second), "short": "this file is free for all who wish to read it"}
+    edited = " ".join(w for i, w in enumerate(second) if i % 100 != 7)
+    texts = ["intro words " * 900 + known["first"] + " and more", edited, (known["short"] + " more. ") * 5000, " ".join(first[:900])]
+    start = time.monotonic()
+    found = licenses.find_licenses(docs_of(spark, texts), licenses.template_table(spark, known)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "first"), (1, "second"), (2, "short")]
+    assert time.monotonic() - start < 60
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     bench = spark.createDataFrame([], "item_id long, text string")
