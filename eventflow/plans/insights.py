@@ -1,5 +1,6 @@
 """Reports that build on the decoded topics: funnels, carts, late producers, path limits, config changes, restated paths,
-silent hosts, anomalies and related products."""
+silent hosts, anomalies, related products, returning users, peaks of open sessions, routes to a purchase, channels that
+sell for others and memory of clusters."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.blocks import Prefix, keyed_prefix, time_block
 from eventflow.operators.history import trailing_stats
 from eventflow.operators.joins import asof_join
+from eventflow.operators.overlaps import hourly_peaks
 from eventflow.operators.ranking import top_n
 from eventflow.operators.together import shared_groups
 from eventflow.operators.windows import sessionize
@@ -195,3 +197,68 @@ def metric_host_anomalies(spark: SparkSession, base: str, hours: int = 1, deviat
     # a difference of a billionth is rounding
     return seen.where((F.col("samples") >= 2) & (away * (1 - 1e-9) > deviations * F.col("stddev"))).select(
         "kafka_partition", "kafka_offset", "field", "name", "host_ip", "ts", "value", "samples", "mean", "stddev")
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of the users first seen on a day who are active again on each later day."""
+    days = E.events(spark, base).select("user_id", F.to_date("event_time").alias("day")).distinct()
+    first = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    active = (first.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # on its first day, all of a cohort is active
+    users = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return (active.withColumn("cohort_users", users)
+            .select("cohort_day", "days_later", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
+def hourly_peak_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The greatest number of user sessions open at the same moment in every hour, to size the shop for its peaks."""
+    return hourly_peaks(E.user_sessions(spark, base), "session_start", "session_end")
+
+
+def cross_channel_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases by the channel where the user last viewed the product, to see which channels sell for others.
+
+    The last view is a running maximum taken in time blocks, so a user who
+    looks at one product all the time does not gather in one task.
+    """
+    order = ["event_time", *TOPIC_ORDER]
+    ev = (E.events(spark, base).where(F.col("event_type").isin("VIEW_PRODUCT", codecs.PURCHASE))
+          .select("user_id", "product_id", "channel", "event_type", "price", "amount", *order))
+    view = F.when((F.col("event_type") == "VIEW_PRODUCT") & F.col("product_id").isNotNull(), F.struct(*order, "channel"))
+    seen = keyed_prefix(ev, ["user_id", "product_id"], order, time_block("event_time", 86_400), [Prefix("seen", view, "max", inclusive=False)])
+    bought = seen.where(F.col("event_type") == codecs.PURCHASE).withColumn("view_channel", F.col("seen.channel"))
+    per_user = (bought.groupBy("channel", "view_channel", "user_id")
+                .agg(F.count(F.lit(1)).alias("purchases"), F.sum(F.col("price") * F.col("amount")).alias("revenue")))
+    return (per_user.groupBy("channel", "view_channel")
+            .agg(F.sum("purchases").alias("purchases"), F.count(F.lit(1)).alias("buyers"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+
+
+def common_purchase_routes(spark: SparkSession, base: str, most: int = 10) -> DataFrame:
+    """Per channel, the sequences of steps that most often lead to a purchase."""
+    paths = E.ordered_path_events(spark, base).select(*E.USER, F.array_join("event_types", " > ").alias("route"))
+    per_user = paths.groupBy("channel", "route", "user_id").agg(F.count(F.lit(1)).alias("paths"))
+    routes = per_user.groupBy("channel", "route").agg(F.sum("paths").alias("paths"), F.count(F.lit(1)).alias("users"))
+    every = routes.groupBy("channel").agg(F.sum("paths").alias("every"))
+    ranked = top_n(routes, ["channel"], [F.desc("paths"), F.asc("route")], most)
+    return ranked.join(every, "channel").select("channel", F.col("rank").cast("int").alias("rank"), "route", "paths", "users",
+                                                (F.col("paths") / F.col("every")).alias("share"))
+
+
+def cluster_memory_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Memory in use and available per cluster at the end of every hour, from the latest message of each host.
+
+    A host's last message of an hour counts in all hours up to its next one.
+    Hours are numbered first, so that those without any message take no room.
+    """
+    m = M.metrics(spark, base).where("name = 'mem' AND host_ip IS NOT NULL AND cluster IS NOT NULL")
+    m = m.select("host_ip", "cluster", *TOPIC_ORDER, F.col("fields")["used"].alias("used"), F.col("fields")["max"].alias("max"))
+    last = F.max_by(F.struct("cluster", "used", "max"), F.struct(*TOPIC_ORDER)).alias("m")
+    states = m.where("used IS NOT NULL AND max IS NOT NULL").groupBy("host_ip", F.date_trunc("hour", "ingest_ts").alias("hour")).agg(last)
+    hours = states.select("hour").distinct().withColumn("no", F.row_number().over(Window.orderBy("hour")))
+    until = F.lead("no").over(Window.partitionBy("host_ip").orderBy("no"))
+    spans = states.join(hours, "hour").select("m.*", "no", until.alias("next")).join(hours.agg(F.max("no").alias("newest")))
+    held = spans.select("cluster", "used", "max", F.explode(F.sequence("no", F.coalesce(F.col("next") - 1, "newest"))).alias("no"))
+    sums = held.groupBy("no", "cluster").agg(F.count(F.lit(1)).alias("hosts"), F.sum("used").alias("used"), F.sum("max").alias("max"))
+    return sums.join(hours, "no").select("cluster", "hour", "hosts", "used", "max",
+                                         F.when(F.col("max") != 0, F.col("used") / F.col("max")).alias("used_share"))

@@ -75,3 +75,46 @@ WITH h AS (SELECT *, count(*) OVER w AS samples, avg(value) OVER w AS mean, coal
                                     RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP))
 SELECT * FROM h WHERE samples >= 2 AND abs(value - mean) * (1 - 1e-9) > 3 * stddev
 """
+
+USER_RETENTION = """
+WITH c AS (SELECT user_id, CAST(min(event_time) AS DATE) AS cohort_day FROM ev GROUP BY user_id),
+n AS (SELECT cohort_day, count(*) AS cohort_users FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(CAST(event_time AS DATE) - cohort_day AS INTEGER) AS days_later, max(cohort_users) AS cohort_users,
+       count(DISTINCT user_id) AS active_users, count(DISTINCT user_id) / max(cohort_users) AS retention
+FROM ev JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY ALL
+"""
+
+HOURLY_PEAK_SESSIONS = """
+WITH h AS (SELECT unnest(range(date_trunc('hour', min(session_start)), max(session_end), INTERVAL 1 HOUR)) AS hour FROM sessions),
+m AS (SELECT hour, hour AS moment FROM h UNION SELECT date_trunc('hour', session_start), session_start FROM sessions),
+o AS (SELECT hour, moment, count(*) AS open FROM m JOIN sessions ON session_start <= moment AND session_end > moment GROUP BY ALL)
+SELECT hour, (SELECT count(*) FROM sessions WHERE date_trunc('hour', session_start) = hour) AS started,
+       max(open) AS peak, min(moment) FILTER (open = top) AS peak_at
+FROM (SELECT *, max(open) OVER (PARTITION BY hour) AS top FROM o) GROUP BY hour
+"""
+
+CROSS_CHANNEL_PURCHASES = """
+WITH a AS (SELECT *, row_number() OVER (ORDER BY event_time, ingest_ts, kafka_partition, kafka_offset) AS n FROM ev),
+b AS (SELECT p.n, p.channel, p.user_id, p.price * p.amount AS paid, arg_max(v.channel, v.n) AS view_channel
+      FROM a p LEFT JOIN a v ON v.user_id = p.user_id AND v.product_id = p.product_id AND v.n < p.n AND v.event_type = 'VIEW_PRODUCT'
+      WHERE p.event_type = 'PURCHASE' GROUP BY ALL)
+SELECT channel, view_channel, count(*) AS purchases, count(DISTINCT user_id) AS buyers, coalesce(sum(paid), 0.0) AS revenue
+FROM b GROUP BY channel, view_channel
+"""
+
+COMMON_PURCHASE_ROUTES = """
+WITH r AS (SELECT channel, array_to_string(event_types, ' > ') AS route, count(*) AS paths, count(DISTINCT user_id) AS users
+           FROM ordered GROUP BY ALL)
+SELECT *, paths / sum(paths) OVER (PARTITION BY channel) AS share,
+       CAST(row_number() OVER (PARTITION BY channel ORDER BY paths DESC, route) AS INTEGER) AS rank
+FROM r QUALIFY rank <= 10
+"""
+
+CLUSTER_MEMORY_USAGE = """
+WITH h AS (SELECT DISTINCT date_trunc('hour', ingest_ts) AS hour FROM memory),
+l AS (SELECT hour, memory.* FROM h JOIN memory ON ingest_ts < hour + INTERVAL 1 HOUR
+      QUALIFY row_number() OVER (PARTITION BY hour, host_ip ORDER BY ingest_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT cluster, hour, count(*) AS hosts, sum(used) AS used, sum(max) AS max,
+       CASE WHEN sum(max) <> 0 THEN sum(used) / sum(max) END AS used_share
+FROM l GROUP BY cluster, hour
+"""

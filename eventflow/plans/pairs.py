@@ -10,24 +10,22 @@ from eventflow.operators.patterns import followed_by
 from eventflow.sources.tables import read_table
 
 
-def _grades_salaries(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    g = read_table(spark, base, "grades").withColumnRenamed("seq", "grade_seq").withColumnRenamed("ts", "g_ts")
-    s = (read_table(spark, base, "salaries").withColumnRenamed("seq", "salary_seq")
-         .withColumnRenamed("ts", "s_ts"))
-    return g, s
+def paired_in_windows(grades: DataFrame, salaries: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+    """Every grade with every salary of the same name, once for each window that holds both; tables or streams."""
+    g = grades.withColumnRenamed("seq", "grade_seq").withColumnRenamed("ts", "g_ts")
+    s = salaries.withColumnRenamed("seq", "salary_seq").withColumnRenamed("ts", "s_ts")
+    return window_join(g, s, ["name"], "g_ts", "s_ts", size, slide).select(
+        "grade_seq", "salary_seq", "name", "window_start", "grade", "salary")
 
 
 def tumbling_window_join(spark: SparkSession, base: str, size: str = "2 seconds") -> DataFrame:
-    g, s = _grades_salaries(spark, base)
-    return window_join(g, s, ["name"], "g_ts", "s_ts", size).select(
-        "grade_seq", "salary_seq", "name", "window_start", "grade", "salary")
+    return paired_in_windows(read_table(spark, base, "grades"), read_table(spark, base, "salaries"), size)
 
 
 def sliding_window_join(spark: SparkSession, base: str, size: str = "10 seconds",
                         slide: str = "3 seconds") -> DataFrame:
-    g, s = _grades_salaries(spark, base)
-    return window_join(g, s, ["name"], "g_ts", "s_ts", size, slide).select(
-        "grade_seq", "salary_seq", "window_start", "name", "grade", "salary")
+    pairs = paired_in_windows(read_table(spark, base, "grades"), read_table(spark, base, "salaries"), size, slide)
+    return pairs.select("grade_seq", "salary_seq", "window_start", "name", "grade", "salary")
 
 
 def pattern_pairs(spark: SparkSession, base: str, first_id: int = 42, then_above: int = 15,

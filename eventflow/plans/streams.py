@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventflow.operators.joins import allowlist_filter
 from eventflow.operators.ranking import windowed_top_n
 from eventflow.plans.events import USER, encode_results, report_long_paths, revenue_by_window
+from eventflow.plans.pairs import paired_in_windows
 from eventflow.plans.text import tokenize
 from eventflow.session import check_settings, scratch_path
 from eventflow.sources import codecs
@@ -612,6 +613,37 @@ def pattern_pairs_stream(spark: SparkSession, base: str, slices: int = 3) -> Dat
     return spark.read.parquet(out).select("first_seq", "then_seq", "name", "first_ts", "then_ts", "then_id")
 
 
+# --- window joins -------------------------------------------------------------------
+
+def window_join_query(grades: DataFrame, salaries: DataFrame, out: str, checkpoint: str, size: str = "2 seconds",
+                      slide: str | None = None, lateness: str | None = None) -> DataStreamWriter:
+    """Pairs of two streams' rows of the same name, once for each window that holds both, as soon as both are there.
+
+    Rows wait in the join state, keyed by name and window, however far one
+    stream runs ahead.  With ``lateness``, windows that lie further back than
+    that are removed from the state, and rows that come later are dropped.
+    """
+    if lateness:
+        grades, salaries = (side.withWatermark("ts", lateness) for side in (grades, salaries))
+    return _append(paired_in_windows(grades, salaries, size, slide), out, checkpoint)
+
+
+def _joined_streams(spark: SparkSession, base: str, slices: int, size: str, slide: str | None = None) -> DataFrame:
+    rp = _replay(spark, base, "window-join-stream", {"grades": "ts", "salaries": "ts"}, slices)
+    out = rp.output("pairs")
+    rp.run(lambda: [window_join_query(rp.stream("grades"), rp.stream("salaries"), out, rp.checkpoint("pairs"), size, slide)])
+    return spark.read.parquet(out)
+
+
+def tumbling_window_join_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    return _joined_streams(spark, base, slices, "2 seconds")
+
+
+def sliding_window_join_stream(spark: SparkSession, base: str, slices: int = 3) -> DataFrame:
+    return _joined_streams(spark, base, slices, "10 seconds", "3 seconds").select(
+        "grade_seq", "salary_seq", "window_start", "name", "grade", "salary")
+
+
 # --- event-time word count under a watermark -------------------------------------------
 
 WC_SIZE, WC_SLIDE, WC_DELAY_MS = "10 seconds", "5 seconds", 1000

@@ -15,6 +15,11 @@ CASES = [
     ("related_products", ["product_id", "rank"]),
     ("metric_host_anomalies", ["kafka_partition", "kafka_offset", "field"]),
     ("topic_quality_report", ["topic", "kafka_partition", "day"]),
+    ("user_retention", ["cohort_day", "days_later"]),
+    ("hourly_peak_sessions", ["hour"]),
+    ("cross_channel_purchases", ["channel", "view_channel"]),
+    ("common_purchase_routes", ["channel", "rank"]),
+    ("cluster_memory_usage", ["cluster", "hour"]),
 ]
 
 
@@ -27,6 +32,10 @@ def decoded(spark, request, tmp_path_factory):
     ev, cfg, met = events.events(spark, base), events.configs(spark, base), metrics.metrics(spark, base)
     valid = [df.selectExpr(f"'{t}' AS topic_name", *place) for t, df in (("event_msgs", ev), ("config_msgs", cfg), ("metric_msgs", met))]
     views = {"ev": ev, "paths": events.purchase_paths(spark, base), "metrics": met.select("host_ip", "ingest_ts"),
+             "sessions": events.user_sessions(spark, base), "ordered": events.ordered_path_events(spark, base),
+             "memory": met.where("name = 'mem' AND host_ip IS NOT NULL AND cluster IS NOT NULL").selectExpr(
+                 "host_ip", "cluster", "ingest_ts", "kafka_partition", "kafka_offset", "fields['used'] AS used", "fields['max'] AS max"
+             ).where("used IS NOT NULL AND max IS NOT NULL"),
              "fields": metrics.field_values(met).where("ts IS NOT NULL"),
              "valid": valid[0].union(valid[1]).union(valid[2])}
     for name, df in views.items():
@@ -46,6 +55,17 @@ def test_matches_sql(spark, decoded, name, key):
     assert_same(getattr(insights, name)(spark, base), con, f"SELECT {columns} FROM ({sql})", key)
 
 
+def test_most_open_sessions_of_each_hour(spark):
+    import datetime as dt
+
+    from eventflow.operators.overlaps import hourly_peaks
+    at = lambda hour, minute=0: dt.datetime(2026, 3, 1, hour, minute)
+    spans = [(at(9, 50), at(10, 30)), (at(10, 10), at(10, 40)), (at(10, 30), at(11)), (at(14, 20), at(17)), (at(20), at(20)), (None, at(9))]
+    got = hourly_peaks(spark.createDataFrame(spans, "a timestamp, b timestamp"), "a", "b").orderBy("hour").collect()
+    assert [tuple(r) for r in got] == [(at(9), 1, 1, at(9, 50)), (at(10), 2, 2, at(10, 10)), (at(14), 1, 1, at(14, 20)),
+                                       (at(15), 0, 1, at(15)), (at(16), 0, 1, at(16))]
+
+
 def test_pairs_of_one_large_group_are_all_counted(spark):
     from eventflow.operators.together import shared_groups
     rows = [(None, i % 1000) for i in range(2000)] + [("b", 5), ("b", 7), ("c", 5), ("c", None)]

@@ -26,6 +26,8 @@ CASES = [
     ("hourly_revenue_stream", EV.hourly_channel_revenue),
     ("purchase_path_tracker_stream", EV.purchase_path_tracker),
     ("pattern_pairs_stream", PA.pattern_pairs),
+    ("tumbling_window_join_stream", PA.tumbling_window_join),
+    ("sliding_window_join_stream", PA.sliding_window_join),
     ("late_data_stream", TU.late_data_window_sums),
     ("late_data_stream_side_output", TU.late_rows_side_output),
 ]
@@ -68,6 +70,23 @@ def test_relay_copies_every_payload_once_per_position(spark, small_dir):
     assert _rows(got, src.columns) == _rows(src, src.columns)
 
 
+def test_streams_that_run_ahead_of_each_other_lose_no_pair(spark, small_dir, tmp_path):
+    from eventflow.sources.tables import read_table
+    from eventflow.streaming.replay import run_available
+    grades, salaries = (read_table(spark, small_dir, t) for t in ("grades", "salaries"))
+    # all grades come first, then the salaries from the last to the first
+    latest = salaries.agg({"seq": "max"}).first()[0]
+    batches = [("grades", grades), ("salaries", salaries.where(f"seq > {latest // 2}")), ("salaries", salaries.where(f"seq <= {latest // 2}"))]
+    for name, rows in batches:
+        grades.limit(0).write.mode("append").parquet(f"{tmp_path}/grades")
+        salaries.limit(0).write.mode("append").parquet(f"{tmp_path}/salaries")
+        rows.write.mode("append").parquet(f"{tmp_path}/{name}")
+        both = [spark.readStream.schema(df.schema).parquet(f"{tmp_path}/{n}") for n, df in (("grades", grades), ("salaries", salaries))]
+        run_available(ST.window_join_query(*both, f"{tmp_path}/pairs", f"{tmp_path}/checkpoint"))
+    expected = PA.tumbling_window_join(spark, small_dir)
+    assert _rows(spark.read.parquet(f"{tmp_path}/pairs"), expected.columns) == _rows(expected, expected.columns)
+
+
 def test_relay_refuses_its_own_topic(spark, small_dir):
     stream = spark.readStream.schema("kafka_partition int, kafka_offset bigint, payload string, "
                                      "ingest_ts timestamp").parquet(f"{small_dir}/metric_msgs.parquet")
