@@ -104,3 +104,15 @@ def test_a_batch_writes_only_the_counts_it_changes(spark, tmp_path):
     assert changes.where("batch_id = 1").count() == 1
     last = spark.read.parquet(f"{tmp_path}/out").where("seq = 50").first()
     assert last.frequencies == {i: 1 + (i == 7) for i in range(50)}
+
+
+def test_frequencies_of_many_blocks_at_once(spark):
+    # more partitions than blocks of most keys, so that counts and rows of a block must be brought together
+    rows = [(i, f"k{i % 40}", i % 7, at(i * 97), at(i * 97)) for i in range(6000)]
+    df = spark.createDataFrame(rows, TUPLES).repartition(16)
+    got = R.running_frequencies(df, ["key"], ["arrival_ts", "seq"], "value", F.date_trunc("hour", "arrival_ts").cast("long"), keep=["seq"])
+    counts, want = defaultdict(Counter), {}
+    for seq, key, value, *_ in rows:
+        counts[key][value] += 1
+        want[seq] = dict(counts[key])
+    assert {r.seq: r.frequencies for r in got.collect()} == want
