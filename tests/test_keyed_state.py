@@ -106,6 +106,14 @@ def test_a_batch_writes_only_the_counts_it_changes(spark, tmp_path):
     assert last.frequencies == {i: 1 + (i == 7) for i in range(50)}
 
 
+def test_lists_are_widened_after_the_last_shuffle_and_sort(spark):
+    df = spark.createDataFrame(random_rows(60), TUPLES)
+    lists = R.running_list(df, ["key"], ["arrival_ts", "seq"], "value", F.date_trunc("hour", "arrival_ts").cast("long"))
+    plan = lists._jdf.queryExecution().sparkPlan().toString().splitlines()
+    above = plan[:next(i for i, line in enumerate(plan) if "MapInArrow" in line)]
+    assert not [line for line in above if "Exchange" in line or "Sort" in line or "Window" in line or "Join" in line]
+
+
 def test_frequencies_of_many_blocks_at_once(spark):
     # more partitions than blocks of most keys, so that counts and rows of a block must be brought together
     rows = [(i, f"k{i % 40}", i % 7, at(i * 97), at(i * 97)) for i in range(6000)]
