@@ -4,12 +4,14 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators import running as R
 from eventflow.operators.windows import session_agg
 from eventflow.plans import streams as ST
+from eventflow.streaming import keyed as K
 from eventflow.streaming import state as S
 from eventflow.streaming.replay import run_available
 
@@ -106,6 +108,34 @@ def test_a_batch_writes_only_the_counts_it_changes(spark, tmp_path):
     assert last.frequencies == {i: 1 + (i == 7) for i in range(50)}
 
 
+class Stored:
+    """The state of one key, kept in memory, for processors that run without a stream."""
+
+    def __init__(self):
+        self.entries = {}
+
+    def getMapState(self, *_):
+        return self
+
+    def iterator(self):
+        return iter([((k[0],), v) for k, v in self.entries.items()])
+
+    def updateValue(self, key, value):
+        self.entries[key] = value
+
+
+def test_counts_of_a_long_key_leave_in_pieces():
+    n = 3000
+    processor = K.Frequencies(["seq"], ["seq"])
+    processor.init(Stored())
+    rows = pd.DataFrame({"seq": range(n), "number": range(n), "present": True})
+    pieces = list(processor.handleInputRows(("a",), iter([rows]), None))
+    assert max(sum(map(len, p["frequencies"])) for p in pieces) <= K.MAP_ENTRIES + n
+    every = pd.concat(pieces)
+    assert every["seq"].tolist() == list(range(n))
+    assert all(f == dict.fromkeys(range(i + 1), 1) for i, f in zip(every["seq"], every["frequencies"]))
+
+
 def test_lists_are_widened_after_the_last_shuffle_and_sort(spark):
     df = spark.createDataFrame(random_rows(60), TUPLES)
     lists = R.running_list(df, ["key"], ["arrival_ts", "seq"], "value", F.date_trunc("hour", "arrival_ts").cast("long"))
