@@ -136,6 +136,17 @@ def test_counts_of_a_long_key_leave_in_pieces():
     assert all(f == dict.fromkeys(range(i + 1), 1) for i, f in zip(every["seq"], every["frequencies"]))
 
 
+def test_streamed_lists_grow_with_the_rows_not_their_square(spark, tmp_path):
+    feed, n = Feed(spark, tmp_path), 9000
+    for first, last in ((0, 5000), (5000, n)):
+        feed.add([(i, "a", None if i % 3 == 0 else i, None, at(i)) for i in range(first, last)], ST.running_lists_query)
+    written = spark.read.parquet(f"{tmp_path}/out").agg(F.sum(F.size("values"))).first()[0]
+    assert written < 4 * n
+    lists = ST.value_lists(spark, f"{tmp_path}/out")
+    seen = lists.select("seq", F.size("values_so_far").alias("n"), F.element_at("values_so_far", -1).alias("last")).where("seq > 0").collect()
+    assert sorted((r.seq, r.n, r.last) for r in seen) == [(i, i - i // 3, i - (i % 3 == 0)) for i in range(1, n)]
+
+
 def test_lists_are_widened_after_the_last_shuffle_and_sort(spark):
     df = spark.createDataFrame(random_rows(60), TUPLES)
     lists = R.running_list(df, ["key"], ["arrival_ts", "seq"], "value", F.date_trunc("hour", "arrival_ts").cast("long"))
