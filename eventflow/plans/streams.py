@@ -22,16 +22,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.operators.joins import allowlist_filter
+from eventflow.operators.paths import PATH_NO
 from eventflow.operators.ranking import windowed_top_n
 from eventflow.operators.running import own_lists
-from eventflow.plans.events import USER, encode_results, report_long_paths, revenue_by_window
+from eventflow.plans.events import USER, encode_results, path_rows, report_long_paths, revenue_by_window
 from eventflow.plans.pairs import paired_in_windows
 from eventflow.plans.text import tokenize
 from eventflow.session import check_settings, scratch_path
 from eventflow.sources import codecs
 from eventflow.sources.kv import TableStore, latest_writes, version_of
 from eventflow.sources.codecs import EVENT_TYPES, PURCHASE
-from eventflow.sources.tables import RECORD_KEY, TOPIC_ORDER, SCHEMAS, read_table
+from eventflow.sources.tables import RECORD_KEY, SCHEMAS, read_table
 from eventflow.streaming import keyed as K
 from eventflow.streaming import state as S
 from eventflow.streaming.replay import Replay
@@ -502,30 +503,33 @@ def trending_words_stream(spark: SparkSession, base: str, slices: int = 3) -> Da
 
 # --- purchase paths -------------------------------------------------------------
 
-PATH_KEEP = ["kafka_partition", "kafka_offset", "user_id", "channel", "ingest_ts"]
+# Batches after which the open paths of all users are written again, also those of users without new events.
+ALL_PATHS_EVERY = 32
+PATH_LOG = ("user_id string, channel string, path_no long, changed boolean, purchase_partition int, purchase_offset long, "
+            "purchase_arrival timestamp, " + ", ".join(f"{t} long" for t in EVENT_TYPES))
 
 
-def closed_paths_query(events: DataFrame) -> DataFrame:
-    """Closed purchase paths from a stream of valid events; open paths stay in state per user."""
-    ev = events.select(*PATH_KEEP, "event_type")
-    out_schema = T.StructType(
-        [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
-         T.StructField("user_id", T.StringType()), T.StructField("channel", T.StringType()),
-         T.StructField("ingest_ts", T.TimestampType())]
-        + [T.StructField(f"n_{t}", T.IntegerType()) for t in EVENT_TYPES])
-    state = T.StructType([T.StructField("counts", T.ArrayType(T.LongType()))])
-    folded = S.ordered_fold(ev, USER, TOPIC_ORDER, S.path_fold("event_type", EVENT_TYPES, PURCHASE, PATH_KEEP),
-                            out_schema, state)
-    n = [F.col(f"n_{t}") for t in EVENT_TYPES]
-    counts = F.map_filter(F.map_from_arrays(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.array(*n)),
-                          lambda k, v: v > 0)
-    total = n[0]
-    for c in n[1:]:
-        total = total + c
-    return folded.select(F.col("kafka_partition").alias("purchase_partition"),
-                         F.col("kafka_offset").alias("purchase_offset"), *USER,
-                         total.cast("int").alias("path_length"),
-                         F.col("ingest_ts").alias("purchase_arrival"), counts.alias("event_type_counts"))
+def open_paths(spark: SparkSession, log: str, batch_id: int) -> DataFrame:
+    """Event counts of every path that the batches before ``batch_id`` left open, out of the folder ``log``."""
+    before = range((batch_id - 1) // ALL_PATHS_EVERY * ALL_PATHS_EVERY, batch_id) if batch_id else []
+    rows = (spark.read.schema(f"{PATH_LOG}, batch_id int").option("basePath", log).parquet(*[f"{log}/batch_id={i}" for i in before])
+            if before else spark.createDataFrame([], f"{PATH_LOG}, batch_id int"))
+    last = rows.groupBy(*USER).agg(F.max_by(F.struct("purchase_offset", *EVENT_TYPES), F.struct("batch_id", PATH_NO)).alias("last"))
+    return last.where("last.purchase_offset IS NULL").select(*USER, *[f"last.{t}" for t in EVENT_TYPES])
+
+
+def continued_paths(events: DataFrame, carried: DataFrame) -> DataFrame:
+    """The paths of a batch of valid events, each user's first one continuing the path that was ``carried`` over.
+
+    Paths without a purchase are still open; ``changed`` tells whether the batch holds events of the path.
+    """
+    ends = {"purchase_partition": "kafka_partition", "purchase_offset": "kafka_offset", "purchase_arrival": "ingest_ts"}
+    found = path_rows(events).groupBy(*USER, PATH_NO).agg(
+        F.lit(True).alias("changed"), *[F.count_if(F.col("event_type") == t).alias(t) for t in EVENT_TYPES],
+        *[F.max(F.when(F.col("event_type") == PURCHASE, F.col(c))).alias(name) for name, c in ends.items()])
+    carried = carried.select(*USER, F.lit(0).cast("long").alias(PATH_NO), F.lit(False).alias("changed"), *EVENT_TYPES)
+    return found.unionByName(carried, allowMissingColumns=True).groupBy(*USER, PATH_NO).agg(
+        F.max("changed").alias("changed"), *[F.max(name).alias(name) for name in ends], *[F.sum(t).alias(t) for t in EVENT_TYPES])
 
 
 def path_tracker_queries(events: DataFrame, configs: DataFrame, config_path: str, topic: str, quarantine: str,
@@ -533,33 +537,50 @@ def path_tracker_queries(events: DataFrame, configs: DataFrame, config_path: str
                          options: dict[str, str] | None = None) -> list[DataStreamWriter]:
     """The flagship job: land valid configs, report long paths, quarantine invalid events and configs.
 
-    Each batch of closed paths is joined as-of with the landed configs (a
-    config applies from its arrival on) and written as JSON messages to the
-    output topic, at least once.  ``topic`` is a folder, or with
-    ``sink_format="kafka"`` a Kafka topic, written with the producer's
-    ``options`` (see :func:`eventflow.sources.topics.topic_writer_options`).
+    Each batch of events is parsed once and writes its paths, closed and open,
+    under its batch id; the next batch continues the open ones.  Closed paths
+    are joined as-of with the landed configs (a config applies from its arrival
+    on) and written as JSON messages to the output topic, at least once.
+    ``topic`` is a folder, or with ``sink_format="kafka"`` a Kafka topic,
+    written with the producer's ``options`` (see
+    :func:`eventflow.sources.topics.topic_writer_options`).
     Invalid records go to ``events`` and ``configs`` below ``quarantine``.
     """
     if sink_format == "kafka" and "kafka.bootstrap.servers" not in (options or {}):
         raise ValueError("writing to Kafka needs the option kafka.bootstrap.servers")
-    spark = events.sparkSession
-    valid_cfg = codecs.decode_configs(distinct_records(configs), dedupe=False).where("valid").drop("valid")
-    paths = closed_paths_query(codecs.decode_user_events(distinct_records(events), dedupe=False))
+    valid_cfg = codecs.decode_configs(configs, dedupe=False).where("valid").drop("valid")
+    log = f"{checkpoint}/open-paths"
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        cfg = spark.read.schema(valid_cfg.schema).parquet(config_path)
-        messages = encode_results(report_long_paths(batch, cfg))
+    def track(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = codecs.events_with_reason(new_records(batch, f"{checkpoint}/offsets", batch_id)).select(
+            *RECORD_KEY, "ingest_ts", "reason", "payload", *USER, "event_type").persist()
+        write_batch(codecs.invalid_events(new), f"{quarantine}/events", batch_id)
+        paths = continued_paths(new.where("reason IS NULL").drop("reason", "payload"), open_paths(spark, log, batch_id))
+        write_batch(paths if batch_id % ALL_PATHS_EVERY == 0 else paths.where("changed"), log, batch_id)
+        new.unpersist()
+
+        counts = F.map_from_arrays(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.array(*[F.col(t).cast("int") for t in EVENT_TYPES]))
+        closed = spark.read.schema(PATH_LOG).parquet(f"{log}/batch_id={batch_id}").where("purchase_offset IS NOT NULL").select(
+            "purchase_partition", "purchase_offset", "purchase_arrival", *USER,
+            F.expr(" + ".join(EVENT_TYPES)).cast("int").alias("path_length"),
+            F.map_filter(counts, lambda k, v: v > 0).alias("event_type_counts"))
+        # replayed copies of a config are landed too
+        landed = distinct_records(spark.read.schema(valid_cfg.schema).parquet(config_path))
+        messages = encode_results(report_long_paths(closed, landed))
         if sink_format == "parquet":
             write_batch(messages, topic, batch_id)
         else:
             (messages.select(F.col("msg_key").alias("key"), "value").write.format(sink_format)
              .options(**{"topic": topic, **(options or {})}).save())
 
-    rejected = {"events": codecs.rejected_user_events(events, dedupe=False), "configs": codecs.rejected_configs(configs)}
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        new = new_records(batch, f"{checkpoint}/config-offsets", batch_id)
+        write_batch(codecs.rejected_configs(new), f"{quarantine}/configs", batch_id)
+
     return [land_query(valid_cfg, config_path, f"{checkpoint}/configs"),
-            paths.writeStream.foreachBatch(step).option("checkpointLocation", f"{checkpoint}/paths"),
-            *[land_query(distinct_records(rows), f"{quarantine}/{name}", f"{checkpoint}/rejected-{name}")
-              for name, rows in rejected.items()]]
+            events.writeStream.foreachBatch(track).option("checkpointLocation", f"{checkpoint}/paths"),
+            configs.writeStream.foreachBatch(reject).option("checkpointLocation", f"{checkpoint}/rejected-configs")]
 
 
 def purchase_path_tracker_stream(spark: SparkSession, base: str, slices: int = 3,

@@ -112,32 +112,3 @@ def count_window_fold(size: int, keep: list[str]) -> Fold:
         tail_m = mask[len(mask) - k:].tolist() if k else []
         return res, (tail_v, tail_m)
     return fold
-
-
-def path_fold(type_col: str, types: tuple[str, ...], end_type: str, keep_end: list[str]) -> Fold:
-    """Cut a key's rows into paths that end on ``end_type`` rows; the open path is the state.
-
-    Emits one row per ending row with the ``keep_end`` columns of that row and
-    the path's count of each type (``n_<type>``, the ending row included).
-    The state holds the counts of the path still open after the batch.
-    """
-    k = len(types)
-    names = np.array(types, dtype=object)
-
-    def fold(rows: pd.DataFrame, prev: tuple | None):
-        carried = np.array(prev[0] if prev else [0] * k, dtype="int64")
-        values = rows[type_col].to_numpy(dtype=object)
-        t = np.argmax(values[:, None] == names[None, :], axis=1)
-        ends = values == end_type
-        path = np.concatenate([[0], np.cumsum(ends)[:-1]])  # ends strictly before each row
-        n_paths = int(path[-1]) + 1 if len(path) else 1
-        counts = np.zeros((n_paths, k), dtype="int64")
-        np.add.at(counts, (path, t), 1)
-        counts[0] += carried
-        closed = int(ends.sum())
-        res = rows.loc[ends, keep_end].reset_index(drop=True)
-        for i, name in enumerate(types):
-            res[f"n_{name}"] = counts[:closed, i].astype("int32")
-        still_open = counts[closed] if closed < n_paths else np.zeros(k, dtype="int64")
-        return res, (still_open.tolist(),)
-    return fold

@@ -82,3 +82,18 @@ def test_path_tracker_names_the_missing_kafka_setting(spark, small_dir):
     topic = read_table(spark, small_dir, "event_msgs")
     with pytest.raises(ValueError, match="bootstrap"):
         streams.path_tracker_queries(topic, topic, "/none", "paths", "/none", "/none", "kafka")
+
+
+def test_paths_stay_open_over_many_batches(spark, tmp_path, monkeypatch):
+    # made-up events, one batch each: a user who is silent for long, and one who buys again and again
+    monkeypatch.setattr(streams, "ALL_PATHS_EVERY", 2)
+    log, got = str(tmp_path / "log"), []
+    steps = ["a VIEW_PRODUCT", "b PURCHASE", "b VIEW_PRODUCT", "b PURCHASE", "b ADD_TO_CART", "a PURCHASE", "b PURCHASE", "a PURCHASE"]
+    for i, step in enumerate(steps):
+        user, kind = step.split()
+        event = spark.createDataFrame([(0, i, dt.datetime(2026, 11, 2, 0, i), user, "APP", kind)],
+                                      "kafka_partition int, kafka_offset long, ingest_ts timestamp, user_id string, channel string, event_type string")
+        paths = streams.continued_paths(event, streams.open_paths(spark, log, i)).persist()
+        streams.write_batch(paths if i % 2 == 0 else paths.where("changed"), log, i)
+        got += [(r.purchase_offset, sum(r[t] for t in codecs.EVENT_TYPES)) for r in paths.where("purchase_offset IS NOT NULL").collect()]
+    assert got == [(1, 1), (3, 2), (5, 2), (6, 2), (7, 1)]
