@@ -6,7 +6,9 @@ Ids are run-length encoded integers.  Row indexes and Bloom filters on
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -28,6 +30,78 @@ def _load(definition: str):
     return Tokenizer.from_str(definition)
 
 
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+KNOWN_WORDS = 800_000      # words whose ids a process remembers
+KNOWN_LENGTH = 40          # characters of the longest of them
+
+
+def _ends_tokens_at_spaces(definition: str) -> bool:
+    """Whether no token reaches from a word into the white space after it, or depends on what follows there."""
+    parts = json.loads(definition)
+    split = parts.get("pre_tokenizer") or {}
+    return (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+            and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding")
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in parts.get("added_tokens", [])))
+
+
+class TextEncoder:
+    """The ids of whole texts, as the tokenizer gives them.
+
+    Where its tokens end at white space, each distinct word, with the space
+    before it, is encoded once and its ids are used wherever it occurs.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = _load(definition)
+        self.by_word = _ends_tokens_at_spaces(definition)
+        self.known: dict[str, bytes] = {}
+        # bytes of text in each token: a model's token has a character for each byte
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(sizes) + 1, np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of ``words``; those after a space are encoded in one text, which is faster, and told apart by their bytes."""
+        joined = [word for word in words if word[0] == " " and not word.isspace()]
+        if joined:
+            data = self._ids(["".join(joined)])[0]
+            token_ends = np.cumsum(self.sizes[np.frombuffer(data, np.int32)])
+            word_ends = np.cumsum([len(word.encode()) for word in joined])
+            cuts = np.searchsorted(token_ends, word_ends)
+            if cuts[-1] == len(token_ends) - 1 and (token_ends[cuts] == word_ends).all():
+                ends = [0, *((cuts + 1) * 4).tolist()]
+                found = {word: data[a:b] for word, a, b in zip(joined, ends, ends[1:])}
+                alone = [word for word in words if word not in found]
+                return found | dict(zip(alone, self._ids(alone)))
+        return dict(zip(words, self._ids(words)))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's bounds in them."""
+        if self.by_word:
+            parts = [_WORDS.findall(text) for text in texts]
+            if len(self.known) > KNOWN_WORDS:
+                self.known = {}
+            new = list(set().union(*parts).difference(self.known))
+            self.known |= self._learn(new)
+            coded = [b"".join(map(self.known.__getitem__, part)) for part in parts]
+            for word in new:
+                if len(word) > KNOWN_LENGTH:
+                    del self.known[word]
+        else:
+            coded = self._ids(texts)
+        return np.frombuffer(b"".join(coded), np.int32), np.cumsum([0, *(len(ids) // 4 for ids in coded)])
+
+
+@lru_cache(2)
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(definition)
+
+
 def read_tokenizer(file: str | None = None) -> str:
     """A tokenizer's definition; the default file lies in the folder that TOKENIZER_DIR names."""
     with open(file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -43,18 +117,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
     def run(batches):
         from pyspark import TaskContext
-        encoder, part, row = _load(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, row = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start, end in text_slices(batch["text"], 1 << 20):
                 some = batch.slice(start, end - start)
                 texts = [t or "" for t in some["text"].to_pylist()]
-                ids = [np.array([*e.ids, end_id], np.int32) for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
-                bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
+                ids, bounds = encoder.encode(texts)
+                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.array(np.full(len(ids), part, np.int32)), pa.array(np.arange(row, row + len(ids))),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(ids)))],
+                    [some["doc_id"], pa.array(np.full(len(texts), part, np.int32)), pa.array(np.arange(row, row + len(texts))),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))],
                     ["doc_id", "part", "row", "ids"])
-                row += len(ids)
+                row += len(texts)
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -84,7 +158,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     rows = read_token_files(spark, path).mapInArrow(run, "doc_id long, part int, row long, n_tokens long, ids_crc32 long")
     # one row per file, then each file by itself
-    files = rows.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
+    files = read_token_files(spark, path).groupBy("part").agg(F.sum(F.size("ids")).alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
     inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("row"))
