@@ -8,8 +8,8 @@ import pytest
 from eventflow.llm import token_files
 
 # white space of all kinds, control characters that are none, and what a tokenizer joins or splits
-PIECES = [*" \t\n\r\x0b\x0c\x85\xa0       　", "  ", "\x1c", "\x1f", "᠎", "​", "﻿", "\0",
-          "a", "word", "'s", "'", "7", "\xe9", "é", "漢字", "\U0001f642", "!?", "<|endoftext|>", "<|endof"]
+PIECES = [*" \t\n\r\x0b\x0c\x85\xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000", "  ", "\x1c", "\x1f", "\u180e", "\u200b", "\ufeff", "\0",
+          "a", "word", "'s", "'", "7", "\xe9", "e\u0301", "\u6f22\u5b57", "\U0001f642", "!?", "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
