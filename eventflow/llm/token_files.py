@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import text_slices
+from eventflow.llm.words import IS_SPACE, bytes_of, text_slices
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(32 << 20), "compression": "zstd"}
@@ -30,10 +30,34 @@ def _load(definition: str):
     return Tokenizer.from_str(definition)
 
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 KNOWN_WORDS = 800_000      # words whose ids a process remembers
-KNOWN_LENGTH = 40          # characters of the longest of them
+KNOWN_LENGTH = 40          # bytes of the longest of them
+# last two bytes of white space beyond ASCII; some letters end in the same ones
+_WIDE_SPACE = np.zeros(1 << 16, bool)
+_WIDE_SPACE[[0xC285, 0xC2A0, 0x9A80, *range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F]] = True
+_LETTER = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+_MARK = np.array([32 < i < 127 and not chr(i).isalnum() for i in range(256)])
+
+
+def _split(column: pa.Array, whole: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut after words and between a letter and a punctuation mark, and each text's bounds in the parts.
+
+    White space belongs to the word after it.  If a string of ``whole`` occurs, words stay in one part.
+    """
+    data, bounds = bytes_of(column)
+    space = IS_SPACE[data]
+    cut = space[1:] & ~space[:-1]
+    # white space that goes on after a wide space is one run
+    wide = np.flatnonzero(cut & (data[:-1] >= 0x80))
+    cut[wide[_WIDE_SPACE[data[wide - 1].astype(np.int64) << 8 | data[wide]]]] = False
+    text = data.tobytes()
+    if not any(string in text for string in whole):
+        cut |= _LETTER[data[:-1]] & _MARK[data[1:]]
+    cut = np.concatenate([[False], cut, [False]])[:len(data) + 1]
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(text)])
+    return parts, np.searchsorted(cuts, bounds)
 
 
 def _ends_tokens_at_spaces(definition: str) -> bool:
@@ -49,13 +73,15 @@ class TextEncoder:
     """The ids of whole texts, as the tokenizer gives them.
 
     Where its tokens end at white space, each distinct word, with the space
-    before it, is encoded once and its ids are used wherever it occurs.
+    before it, is encoded once and its ids are used wherever it occurs.  So are
+    punctuation marks and what follows them in a word.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = _load(definition)
         self.by_word = _ends_tokens_at_spaces(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.whole = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         # bytes of text in each token: a model's token has a character for each byte
         sizes = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
         sizes |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
@@ -65,36 +91,45 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of ``words``; those after a space are encoded in one text, which is faster, and told apart by their bytes."""
-        joined = [word for word in words if word[0] == " " and not word.isspace()]
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of ``words``; those after white space are encoded in one text, which is faster, and told apart by their bytes."""
+        joined = [word for word in words if word[0] in b" \t\n\r" and not word.decode().isspace()]
         if joined:
-            data = self._ids(["".join(joined)])[0]
+            data = self._ids([b"".join(joined).decode()])[0]
             token_ends = np.cumsum(self.sizes[np.frombuffer(data, np.int32)])
-            word_ends = np.cumsum([len(word.encode()) for word in joined])
+            word_ends = np.cumsum([len(word) for word in joined])
             cuts = np.searchsorted(token_ends, word_ends)
             if cuts[-1] == len(token_ends) - 1 and (token_ends[cuts] == word_ends).all():
                 ends = [0, *((cuts + 1) * 4).tolist()]
                 found = {word: data[a:b] for word, a, b in zip(joined, ends, ends[1:])}
                 alone = [word for word in words if word not in found]
-                return found | dict(zip(alone, self._ids(alone)))
-        return dict(zip(words, self._ids(words)))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and each text's bounds in them."""
-        if self.by_word:
-            parts = [_WORDS.findall(text) for text in texts]
-            if len(self.known) > KNOWN_WORDS:
-                self.known = {}
-            new = list(set().union(*parts).difference(self.known))
-            self.known |= self._learn(new)
-            coded = [b"".join(map(self.known.__getitem__, part)) for part in parts]
-            for word in new:
-                if len(word) > KNOWN_LENGTH:
-                    del self.known[word]
-        else:
-            coded = self._ids(texts)
-        return np.frombuffer(b"".join(coded), np.int32), np.cumsum([0, *(len(ids) // 4 for ids in coded)])
+                return found | dict(zip(alone, self._ids([word.decode() for word in alone])))
+        return dict(zip(words, self._ids([word.decode() for word in words])))
+
+    def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's bounds in them; null texts have none."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        if not self.by_word:
+            coded = self._ids([text or "" for text in texts.to_pylist()])
+            return np.frombuffer(b"".join(coded), np.int32), np.cumsum([0, *(len(ids) // 4 for ids in coded)])
+        parts, bounds = _split(texts, self.whole)
+        parts = parts.dictionary_encode()
+        words = parts.dictionary.to_pylist()
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        new = [word for word in words if word not in self.known]
+        self.known.update(self._learn(new))
+        coded = [self.known[word] for word in words]
+        for word in new:
+            if len(word) > KNOWN_LENGTH:
+                del self.known[word]
+        # every part takes its word's ids
+        ends = np.cumsum([0, *map(len, coded)]) // 4
+        word = parts.indices.to_numpy()
+        counts = np.diff(ends)[word]
+        starts = np.concatenate([[0], np.cumsum(counts)])
+        source = np.repeat(ends[word] - starts[:-1], counts) + np.arange(starts[-1])
+        return np.frombuffer(b"".join(coded), np.int32)[source], starts[bounds]
 
 
 @lru_cache(2)
@@ -119,16 +154,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         from pyspark import TaskContext
         encoder, part, row = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start, end in text_slices(batch["text"], 1 << 20):
+            for start, end in text_slices(batch["text"], 4 << 20):
                 some = batch.slice(start, end - start)
-                texts = [t or "" for t in some["text"].to_pylist()]
-                ids, bounds = encoder.encode(texts)
+                ids, bounds = encoder.encode(some["text"])
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.array(np.full(len(texts), part, np.int32)), pa.array(np.arange(row, row + len(texts))),
+                    [some["doc_id"], pa.array(np.full(len(some), part, np.int32)), pa.array(np.arange(row, row + len(some))),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))],
                     ["doc_id", "part", "row", "ids"])
-                row += len(texts)
+                row += len(some)
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")

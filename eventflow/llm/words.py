@@ -18,8 +18,8 @@ BLOCK_BYTES = 1 << 20
 _rng = np.random.default_rng(7)
 _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,7 +69,7 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end byte of every word; words end where their text ends."""
-    inside = ~_IS_SPACE[data]
+    inside = ~IS_SPACE[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]

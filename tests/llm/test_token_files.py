@@ -28,6 +28,24 @@ def test_ids_equal_those_of_whole_texts(definition):
         assert ids[a:b].tolist() == expected.ids, repr(text)
 
 
+def test_words_cut_at_punctuation_keep_their_ids(definition):
+    rng = random.Random(6)
+    marks = [p for p in PIECES if "<" not in p] + ["'ll", "...", "_", "-", "(x)", "\xb2", "\xdf", "Z9"]
+    texts = ["", *marks, *("".join(rng.choices(marks, k=rng.randrange(1, 12))) for _ in range(20_000))]
+    encoder = token_files.TextEncoder(definition)
+    ids, bounds = encoder.encode(texts)
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for text, expected, a, b in zip(texts, whole, bounds[:-1], bounds[1:]):
+        assert ids[a:b].tolist() == expected.ids, repr(text)
+    assert encoder.encode(["", ""])[1].tolist() == encoder.encode([None, None])[1].tolist() == [0, 0, 0]
+
+
+def test_a_word_before_different_marks_is_encoded_once(definition):
+    encoder = token_files.TextEncoder(definition)
+    encoder.encode(["one two, two. two; two!"])
+    assert sorted(encoder.known) == [b" two", b"!", b",", b".", b";", b"one"]
+
+
 def test_repeated_words_are_encoded_once(definition):
     encoder, asked = token_files.TextEncoder(definition), []
 
