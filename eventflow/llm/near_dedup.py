@@ -159,9 +159,10 @@ def _candidates(nodes: DataFrame, trees: int, turn: int, reach: int, min_percent
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The written ``pairs`` whose full shingle sets are similar enough."""
+    """The written ``pairs`` whose full shingle sets are similar enough; only the sets that occur in them are moved."""
     a = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
+    b = (sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
+         .join(broadcast_ids(pairs.select("v")), "v", "left_semi"))
     shared = F.size(F.array_intersect("a", "b"))
     return (a.join(broadcast_ids(pairs.select("u", "v")), "u").join(b, "v")
             .where(100 * shared >= min_percent * (F.size("a") + F.size("b") - shared)).select("u", "v"))

@@ -11,6 +11,7 @@ import pytest
 
 from eventflow.llm import (chat, decontaminate, licenses, near_dedup, perplexity, pieces, pii, sharding, token_files,
                            vector_search)
+from eventflow.llm.store import materialize
 
 DOCS = "doc_id long, text string, lang string, part int"
 ODD = [None, "", " \n\t ", "word", "Word", "a b", "x " * 30000]
@@ -66,6 +67,15 @@ def test_copies_close_to_their_original_only_form_one_group(spark):
     assert [tuple(g) for g in groups] == [(0, 50000)]
 
 
+def test_only_sets_of_candidates_are_moved(spark, capsys):
+    sets = materialize(spark.createDataFrame([(i, list(range(i // 2, i // 2 + 10))) for i in range(100)], "node long, shingles array<long>"), "sets")
+    pairs = materialize(spark.createDataFrame([(3, 2), (9, 1)], "u long, v long"), "pairs")
+    links = near_dedup._confirmed(pairs, sets, 80)
+    assert [tuple(r) for r in links.collect()] == [(3, 2)]
+    links.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_perplexity_separates_junk_from_text(spark):
     good, junk = sentences(400), [t.upper().replace(" ", "!! ") for t in sentences(20, 2)] + ["bridge " * 60] * 5
     docs = docs_of(spark, good + junk + [None, ""])
