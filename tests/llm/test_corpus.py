@@ -7,8 +7,10 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from eventflow.llm import (chat, decontaminate, licenses, near_dedup, perplexity, pieces, pii, sharding, token_files,
                            vector_search)
 from eventflow.llm.store import materialize
@@ -76,6 +78,18 @@ def test_only_sets_of_candidates_are_moved(spark, capsys):
     assert "LeftSemi" in capsys.readouterr().out
 
 
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    corpus_pipeline.encode_pieces(spark, docs, "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    assert max(r.bytes for r in docs.mapInArrow(sizes, "bytes long").collect()) < 8 << 20
+
+
 def test_perplexity_separates_junk_from_text(spark):
     good, junk = sentences(400), [t.upper().replace(" ", "!! ") for t in sentences(20, 2)] + ["bridge " * 60] * 5
     docs = docs_of(spark, good + junk + [None, ""])
