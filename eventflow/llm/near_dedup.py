@@ -34,6 +34,8 @@ from eventflow.llm.store import GrowingTable, broadcast_ids, materialize
 HASHES = 96        # values in a signature
 DEPTH = 6          # signature values in a tree's sort key
 SKETCH = HASHES    # signature values of which four bits travel with the sort key
+PARITY_WORDS = 16  # 64-bit words in which every shingle of a set turns over one bit
+TASK_NODES = 2048  # nodes that are worth a task of their own
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -51,6 +53,18 @@ def _signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parities(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of bits per text, each set if an odd number of its shingles fall on it."""
+    bits, sizes = PARITY_WORDS * 64, np.diff(bounds)
+    out = np.empty((len(sizes), PARITY_WORDS), np.int64)
+    for start in range(0, len(sizes), 512):
+        some = sizes[start:start + 512]
+        at = np.repeat(np.arange(len(some)) * bits, some) + (values[bounds[start]:bounds[start + len(some)]] % np.uint64(bits)).astype(np.int64)
+        odd = np.bincount(at, minlength=len(some) * bits).astype(np.uint8) & 1
+        out[start:start + 512] = np.packbits(odd).view(np.int64).reshape(-1, PARITY_WORDS)
+    return out
+
+
 def _per_text(size: int, with_sets: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +76,9 @@ def _per_text(size: int, with_sets: bool) -> Callable[[Iterator[pa.RecordBatch]]
                 prints = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
                 if with_sets:
                     sets = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
-                    yield pa.RecordBatch.from_arrays([*prints, sets.cast(pa.list_(pa.int64()))], ["print_a", "print_b", "shingles"])
+                    parity = pa.FixedSizeListArray.from_arrays(pa.array(_parities(values, bounds).ravel()), PARITY_WORDS)
+                    yield pa.RecordBatch.from_arrays([*prints, sets.cast(pa.list_(pa.int64())), parity.cast(pa.list_(pa.int64()))],
+                                                     ["print_a", "print_b", "shingles", "parity"])
                     continue
                 # the low half tells values apart; the high half of a minimum is mostly zeros
                 signed = _signatures(values, bounds).astype(np.uint16).astype(">u2")
@@ -144,8 +160,11 @@ def _neighbours(reach: int, least_equal: int) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-def _candidates(nodes: DataFrame, trees: int, turn: int, reach: int, min_percent: int) -> DataFrame:
-    """Pairs of nodes of different groups that stand close in a tree and may be similar enough."""
+def _candidates(nodes: DataFrame, trees: int, turn: int, reach: int, min_percent: int, tasks: int) -> DataFrame:
+    """Pairs of nodes of different groups that stand close in a tree and may be similar enough.
+
+    At most ``tasks`` tasks sort the trees, as rows on both sides of a task's end do not meet.
+    """
     types = {"signature": "binary", "node": "long", "component": "long", "hub": "long", "links": "long"}
     carried = ", ".join(f"{c} {types[c]}" for c in nodes.columns if c != "signature")
     order = nodes.mapInArrow(_tree_rows(trees, turn), f"key binary, sketch binary, {carried}")
@@ -153,9 +172,26 @@ def _candidates(nodes: DataFrame, trees: int, turn: int, reach: int, min_percent
     share = min_percent / 100 + (1 - min_percent / 100) / 16
     least_equal = int(SKETCH * share - 4 * (SKETCH * share * (1 - share)) ** 0.5)
     ends = ["u_hub", "u_links", "v_hub", "v_links"]
-    return (order.repartitionByRange("key").sortWithinPartitions("key")
+    return (order.repartitionByRange("key").coalesce(tasks).sortWithinPartitions("key")
             .mapInArrow(_neighbours(reach, least_equal), "u long, v long, equal int, u_hub long, u_links long, v_hub long, v_links long")
-            .groupBy("u", "v").agg(F.max("equal").alias("equal"), *[F.max(c).alias(c) for c in ends]))
+            .groupBy("u", "v").agg(F.max("equal").alias("equal"), *[F.max(c).alias(c) for c in ends]).coalesce(tasks))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """``pairs`` without those that are surely not similar enough.
+
+    Two sets differ in at least as many shingles as their parity bits do, and in
+    at least as many as their sizes do.  So no similar pair is lost, and most
+    others need not move their full sets.
+    """
+    bits = broadcast_ids(sets.select("node", "parity", F.size("shingles").alias("size")), most=50_000)
+    a, b = (bits.select(F.col("node").alias(end), F.col("parity").alias(f"{end}_parity"), F.col("size").alias(f"{end}_size")) for end in "uv")
+    apart = sum((F.bit_count(F.col("u_parity")[i].bitwiseXOR(F.col("v_parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    differ = F.greatest(apart, F.abs(F.col("u_size") - F.col("v_size")))
+    # with d differing shingles the sets share (sizes - d) / 2 of (sizes + d) / 2
+    sizes = F.col("u_size") + F.col("v_size")
+    return (pairs.join(a, "u").join(b, "v")
+            .where(100 * (sizes - differ) >= min_percent * (sizes + differ)).select("u", "v"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -191,19 +227,28 @@ def _find_links(nodes: DataFrame, fresh: DataFrame, sets: DataFrame, trees: int,
     """Links that join all ``nodes`` that belong together, after following the candidates of ever new orders to the end."""
     spark = nodes.sparkSession
     tried, links = GrowingTable(spark, "tried"), GrowingTable(spark, "links")
-    links.add(_confirmed(tried.add(_best_pairs(fresh)), sets, min_percent))
-    size, all_pairs = nodes.count(), False
+    size = nodes.count()
+    tasks = _tasks(size)
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        """Add the links among ``pairs`` that are not tried yet."""
+        if tried.parts:
+            pairs = pairs.join(broadcast_ids(tried.read()), ["u", "v"], "left_anti")
+        possible = tried.add(_possible(pairs, sets, min_percent).coalesce(tasks))
+        return links.add(_confirmed(possible, sets, min_percent).coalesce(tasks))
+
+    compare(_best_pairs(fresh))
+    all_pairs = False
     for turn in count(1):
-        grouped = materialize(_with_hubs(nodes, links.read()), "grouped")
-        fresh = materialize(_candidates(grouped, trees, turn, reach, min_percent), "fresh")
+        grouped = materialize(_with_hubs(nodes, links.read()).coalesce(tasks), "grouped")
+        fresh = materialize(_candidates(grouped, trees, turn, reach, min_percent, tasks), "fresh")
         new = _best_pairs(fresh)
         if all_pairs:
             new = new.union(fresh.select("u", "v")).distinct()
-        found = links.add(_confirmed(tried.add(new.join(tried.read(), ["u", "v"], "left_anti")), sets, min_percent)).count()
+        found = compare(new).count()
         if 50 * found < size and not all_pairs:
             # few links are left to find: from now on compare all candidates, each of which may join two groups
-            rest = fresh.select("u", "v").join(tried.read(), ["u", "v"], "left_anti")
-            found += links.add(_confirmed(tried.add(rest), sets, min_percent)).count()
+            found += compare(fresh.select("u", "v")).count()
             all_pairs = True
         if not found:
             return links.read()
@@ -211,6 +256,10 @@ def _find_links(nodes: DataFrame, fresh: DataFrame, sets: DataFrame, trees: int,
         reach = max(reach // 2, 1)
 
 
+def _tasks(nodes: int) -> int:
+    return -(-nodes // TASK_NODES) or 1
+
+
 def _grouped_texts(docs: DataFrame, shingle_words: int, min_percent: int, trees: int, reach: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, component`` per row; ``component`` is null for texts without words."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -219,18 +268,20 @@ def _grouped_texts(docs: DataFrame, shingle_words: int, min_percent: int, trees:
         "doc_id long, text_hash long, n_shingles long, print_a long, print_b long, signature binary")
         .withColumn("node", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), _node()))
         .drop("print_a", "print_b"), "signatures")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
-    first = materialize(_candidates(nodes.select("node", "signature"), trees, 0, reach, min_percent), "first")
+    tasks = _tasks(signed.count())
+    nodes = materialize(signed.where("node is not null").groupBy("node")
+                        .agg(F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id")).coalesce(tasks), "distinct")
+    first = materialize(_candidates(nodes.select("node", "signature"), trees, 0, reach, min_percent, tasks), "first")
 
-    ends = materialize(first.select(F.col("u").alias("node")).distinct().union(first.select("v").distinct()).distinct(), "candidates")
-    near = materialize(nodes.join(broadcast_ids(ends), "node", "left_semi"), "nodes")
+    ends = materialize(first.select(F.col("u").alias("node")).union(first.select("v")).distinct().coalesce(tasks), "candidates")
+    near = materialize(nodes.join(broadcast_ids(ends), "node", "left_semi").coalesce(tasks), "nodes")
     sets = materialize(docs.join(broadcast_ids(near.select("doc_id")), "doc_id", "left_semi")
-                       .mapInArrow(_per_text(shingle_words, with_sets=True), "print_a long, print_b long, shingles array<long>")
-                       .select(_node().alias("node"), "shingles").dropDuplicates(["node"]), "sets")
+                       .mapInArrow(_per_text(shingle_words, with_sets=True), "print_a long, print_b long, shingles array<long>, parity array<long>")
+                       .select(_node().alias("node"), "shingles", "parity").dropDuplicates(["node"]).coalesce(tasks), "sets")
     group = connected_components(_find_links(near.drop("doc_id"), first, sets, trees, reach, min_percent))
     group = group.select(F.col("id").alias("node"), "component")
     return (signed.drop("signature").join(group, "node", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")))
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")).coalesce(tasks))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,

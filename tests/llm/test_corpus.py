@@ -78,6 +78,20 @@ def test_only_sets_of_candidates_are_moved(spark, capsys):
     assert "LeftSemi" in capsys.readouterr().out
 
 
+def test_pairs_that_cannot_be_similar_do_not_move_their_sets(spark):
+    rng = np.random.default_rng(3)
+    whole = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    sets = [whole] + [np.concatenate([whole[n:], rng.integers(0, 2**63, n, dtype=np.uint64)]) for n in range(20, 101, 2)] + [whole[:n] for n in (200, 319, 320, 399)]
+    parity = near_dedup._parities(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets]))
+    rows = [(i, s.view(np.int64).tolist(), p.tolist()) for i, (s, p) in enumerate(zip(sets, parity))]
+    table = materialize(spark.createDataFrame(rows, "node long, shingles array<long>, parity array<long>"), "sets")
+    pairs = spark.createDataFrame([(i, 0) for i in range(1, len(sets))], "u long, v long")
+    left = {r.u for r in near_dedup._possible(pairs, table, 80).collect()}
+    alike = {i: len(np.intersect1d(s, whole)) / len(np.union1d(s, whole)) for i, s in enumerate(sets) if i}
+    assert {i for i, share in alike.items() if share >= 0.8} <= left
+    assert not {i for i, share in alike.items() if share < 0.7} & left
+
+
 def test_stages_hand_texts_to_python_in_small_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
